@@ -201,3 +201,28 @@ def approx_hot_keys(
         F.col("est_rows").cast("long").alias("est_rows"),
         (F.col("est_rows") / F.lit(float(n) if n else 1.0)).alias("est_share"),
     )
+
+
+def anti_join_split(
+    left: DataFrame,
+    right: DataFrame,
+    key: str = "customer_id",
+    hot_keys: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Rows of ``left`` whose key matches no row of ``right`` (null keys never match).
+
+    Hot keys are settled without a join: which of them occur in ``right`` is
+    one small lookup (at most ``len(hot_keys)`` rows), after which their left
+    rows are kept or dropped by a literal filter.  Only the remaining rows go
+    through the shuffled anti join, so no task receives a hot key's rows.
+    """
+    hot = list(hot_keys or {})
+    keys = right.select(key).where(F.col(key).isNotNull())
+    if not hot:
+        return left.join(keys.distinct(), key, "left_anti").select(*left.columns)
+    present = {r[key] for r in keys.where(F.col(key).isin(hot)).distinct().collect()}
+    absent = [k for k in hot if k not in present]
+    k = F.col(key)
+    hot_rows = left.where(k.isin(absent)) if absent else left.limit(0)
+    rest = left.where(k.isNull() | ~k.isin(hot)).join(keys.where(~F.col(key).isin(hot)).distinct(), key, "left_anti")
+    return rest.unionByName(hot_rows).select(*left.columns)

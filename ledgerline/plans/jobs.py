@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_BATCH_DATE, PROCESSED_TABLE, TRANSACTION_COLUMNS
-from ledgerline.operators import enrich, filters, layout, quality, skew
+from ledgerline.operators import enrich, filters, history, layout, profile, quality, reports, runlog, skew, versions
 from ledgerline.plans import batch
 from ledgerline.sources import sinks, tables
 
 
+_TXN_REST = tuple(c for c in TRANSACTION_COLUMNS if c != "customer_id")
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.read_transactions(spark, tables_dir), tables.read_customers(spark, tables_dir)
 
@@ -82,7 +85,7 @@ def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     txns, custs = _inputs(spark, tables_dir)
     hot = batch.detect_hot_keys(txns)
     joined = skew.salted_join(txns, custs, "customer_id", hot)
-    return joined.select(*TRANSACTION_COLUMNS, "customer_name", "active", "updated_at")
+    return joined.select("customer_id", *_TXN_REST, "customer_name", "active", "updated_at")
 
 
 def salted_join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def salted_join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     active = filters.scan_active_customers(custs)
     hot = batch.detect_hot_keys(txns)
     joined = skew.salted_join(txns, active, "customer_id", hot)
-    return joined.select(*TRANSACTION_COLUMNS, "customer_name")
+    return joined.select("customer_id", *_TXN_REST, "customer_name")
 
 
 # ---------------------------------------------------------------------------
@@ -223,3 +226,200 @@ def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = sinks.new_location(spark, "transaction_log_copy")
     sinks.write_parquet(tables.read_transactions(spark, tables_dir), target)
     return sinks.read_loaded(spark, target)
+
+
+# ---------------------------------------------------------------------------
+# Versions and duplicates
+# ---------------------------------------------------------------------------
+
+
+def current_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current version of every transaction (latest arrival)."""
+    return versions.dedup_transactions(tables.read_transactions(spark, tables_dir))
+
+
+def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_transactions(spark, tables_dir)
+
+
+def exact_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.exact_duplicates(tables.read_transactions(spark, tables_dir))
+
+
+def conflicting_transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.conflicting_versions(tables.read_transactions(spark, tables_dir))
+
+
+def latest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.latest_customers(tables.read_customers(spark, tables_dir))
+
+
+def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.duplicate_customers(tables.read_customers(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Profiles and key coverage
+# ---------------------------------------------------------------------------
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    txns, custs = _inputs(spark, tables_dir)
+    return profile.null_profile({"transaction_log": txns, "customers": custs})
+
+
+def customer_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.customer_activity_counts(tables.read_customers(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 86_400) -> DataFrame:
+    return profile.late_arrivals(tables.read_transactions(spark, tables_dir), max_delay_seconds)
+
+
+def orphan_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    txns, custs = _inputs(spark, tables_dir)
+    return profile.orphan_customer_ids(txns, custs)
+
+
+def near_match_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    txns, custs = _inputs(spark, tables_dir)
+    return profile.near_match_customer_ids(txns, custs)
+
+
+def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions the job's inner join drops: no active customer row with exactly their id."""
+    txns, custs = _inputs(spark, tables_dir)
+    hot = batch.detect_hot_keys(txns)
+    return skew.anti_join_split(txns, filters.filter_active(custs), "customer_id", hot)
+
+
+def check_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    txns, custs = _inputs(spark, tables_dir)
+    return quality.check_input_schema(spark, {"transaction_log": txns, "customers": custs})
+
+
+# ---------------------------------------------------------------------------
+# Quarantine
+# ---------------------------------------------------------------------------
+
+
+def classified_transactions(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    txns, custs = _inputs(spark, tables_dir)
+    hot = batch.detect_hot_keys(txns)
+    return quality.classify_transactions(txns, filters.filter_active(custs), batch_date, hot_keys=hot)
+
+
+def quarantine_invalid(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Write every transaction the job would not load, with its first broken rule, to a quarantine table."""
+    target = sinks.new_location(spark, "quarantine")
+    sinks.save(quality.quarantine_invalid(classified_transactions(spark, tables_dir, batch_date)), target, "errorifexists")
+    return sinks.read_loaded(spark, target)
+
+
+def validity_by_reason(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    return quality.validity_by_reason(classified_transactions(spark, tables_dir, batch_date))
+
+
+# ---------------------------------------------------------------------------
+# Reports on the loaded rows and on the feed
+# ---------------------------------------------------------------------------
+
+
+def loaded_rows(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """The rows the job loads for ``batch_date``, as a lazy plan (no write)."""
+    txns, custs = _inputs(spark, tables_dir)
+    extract = filters.scan_transactions(txns, batch_date)
+    hot = batch.detect_hot_keys(extract)
+    return batch.process_transactions(
+        extract, filters.scan_active_customers(custs), batch_date, run_ts=datetime.now(timezone.utc), hot_keys=hot
+    )
+
+
+def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_totals(loaded_rows(spark, tables_dir))
+
+
+def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_totals(loaded_rows(spark, tables_dir))
+
+
+def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_spend(loaded_rows(spark, tables_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_customers_by_spend(loaded_rows(spark, tables_dir), k)
+
+
+def amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.amount_percentiles(loaded_rows(spark, tables_dir))
+
+
+def category_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_daily_rollup(loaded_rows(spark, tables_dir))
+
+
+def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_active_customers(tables.read_transactions(spark, tables_dir))
+
+
+def approx_distinct_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_distinct_customers_per_day(tables.read_transactions(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_amount_quantiles(tables.read_transactions(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Run log
+# ---------------------------------------------------------------------------
+
+
+def validate_batch_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.validate_batch_dates(tables.read_job_runs(spark, tables_dir))
+
+
+def pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.pending_batches(tables.read_job_runs(spark, tables_dir))
+
+
+def job_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.job_run_stats(tables.read_job_runs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Customer history over current versions
+# ---------------------------------------------------------------------------
+
+
+def _current_with(spark: SparkSession, tables_dir: str, *required: str) -> DataFrame:
+    cur = current_transactions(spark, tables_dir)
+    for c in required:
+        cur = cur.where(F.col(c).isNotNull())
+    return cur
+
+
+def running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.running_spend(_current_with(spark, tables_dir, "customer_id", "transaction_date", "amount"))
+
+
+def previous_transaction_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.previous_transaction_gap(_current_with(spark, tables_dir, "customer_id", "transaction_date"))
+
+
+def rolling_7day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rolling_7day_spend(_current_with(spark, tables_dir, "customer_id", "transaction_date", "amount"))
+
+
+def rank_within_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rank_within_customer(_current_with(spark, tables_dir, "customer_id", "amount"))
+
+
+def first_last_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.first_last_transaction(_current_with(spark, tables_dir, "customer_id", "transaction_date"))
+
+
+def top3_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cur = _current_with(spark, tables_dir, "customer_id", "transaction_date").where(F.col("amount") > F.lit(0.0))
+    return history.top_customers_per_day(cur, 3)
