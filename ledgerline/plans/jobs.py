@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_BATCH_DATE, PROCESSED_TABLE, TRANSACTION_COLUMNS
 from ledgerline.operators import enrich, filters, history, layout, profile, quality, reports, runlog, skew, versions
-from ledgerline.plans import batch
+from ledgerline.functions.dates import parse_batch_date, utc_instant
+from ledgerline.plans import batch, loads
 from ledgerline.sources import sinks, tables
 
 
@@ -423,3 +424,60 @@ def first_last_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top3_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _current_with(spark, tables_dir, "customer_id", "transaction_date").where(F.col("amount") > F.lit(0.0))
     return history.top_customers_per_day(cur, 3)
+
+
+# ---------------------------------------------------------------------------
+# Load strategies
+# ---------------------------------------------------------------------------
+
+
+def enrich_with_latest_customer(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """The job's rows against the current version of each customer only."""
+    txns, custs = _inputs(spark, tables_dir)
+    hot = batch.detect_hot_keys(filters.scan_transactions(txns, batch_date))
+    return loads.enrich_with_latest_customer(txns, versions.latest_customers(custs), batch_date, hot_keys=hot)
+
+
+def reconcile_daily_counts(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Load the job's rows, then compare rows per day computed from the inputs with the target's."""
+    target = sinks.new_location(spark, PROCESSED_TABLE)
+    run_batch_into(spark, tables_dir, target, batch_date)
+    return loads.reconcile_daily_counts(loaded_rows(spark, tables_dir, batch_date), sinks.read_loaded(spark, target))
+
+
+def write_processed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two day-partitioned loads: 2025-01-01, then 2025-05-01 replacing only its own days."""
+    txns, custs = _inputs(spark, tables_dir)
+    hot = batch.detect_hot_keys(filters.scan_transactions(txns, "2025-01-01"))
+    target = sinks.new_location(spark, PROCESSED_TABLE)
+    loads.load_by_day(spark, txns, custs, target, "2025-01-01", hot_keys=hot)
+    loads.load_by_day(spark, txns, custs, target, "2025-05-01", hot_keys=hot)
+    return sinks.read_loaded(spark, target)
+
+
+def upsert_processed_transactions(
+    spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE, cutoff: str = "2025-03-01"
+) -> DataFrame:
+    """Merge the rows ingested before ``cutoff``, then merge all rows, into one target keyed by txn_id."""
+    txns, custs = _inputs(spark, tables_dir)
+    hot = batch.detect_hot_keys(txns)
+    target = sinks.new_location(spark, "processed_by_txn")
+    early = txns.where(F.col("ingested_at") < utc_instant(cutoff))
+    loads.merge_by_txn_id(spark, early, custs, target, batch_date, hot_keys=hot)
+    loads.merge_by_txn_id(spark, txns, custs, target, batch_date, hot_keys=hot)
+    return sinks.read_loaded(spark, target)
+
+
+def incremental_by_arrival(
+    spark: SparkSession, tables_dir: str, since: str = "2025-01-01", until: str = "2025-02-01"
+) -> DataFrame:
+    """Append the rows that landed in ``[since, until)``: two runs over adjacent windows, the second
+    starting where the first recorded its end."""
+    txns, custs = _inputs(spark, tables_dir)
+    hot = batch.detect_hot_keys(txns)
+    target = sinks.new_location(spark, "processed_by_arrival")
+    start, end = parse_batch_date(since), parse_batch_date(until)
+    middle = start + (end - start) / 2
+    loads.load_by_arrival(spark, txns, custs, target, middle, since=start, hot_keys=hot)
+    loads.load_by_arrival(spark, txns, custs, target, end, hot_keys=hot)
+    return sinks.read_loaded(spark, target)

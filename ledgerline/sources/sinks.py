@@ -13,10 +13,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists", "error", "default")
 
@@ -80,8 +82,33 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     save(df, path, mode=mode, fmt="parquet", compression="snappy")
 
 
+_STATE_SCHEMA = StructType([StructField("state", StringType()), StructField("at", TimestampType())])
+
+
+def _state_location(path: str) -> str:
+    return f"{path.rstrip('/')}/_load_state"
+
+
+def mark_load(spark: SparkSession, path: str, state: str) -> None:
+    """Record ``loading`` before and ``committed`` after a load that publishes no ``_SUCCESS``
+    marker of its own (dynamic partition overwrite).  The record lives in a hidden
+    folder of the target, which readers of the data skip."""
+    row = spark.createDataFrame([(state, datetime.now(timezone.utc))], _STATE_SCHEMA)
+    row.coalesce(1).write.mode("overwrite").json(_state_location(path))
+
+
 def is_loaded(spark: SparkSession, path: str) -> bool:
-    """True when a completed job committed ``path`` (its ``_SUCCESS`` marker exists)."""
+    """True when the last load of ``path`` completed.
+
+    A recorded load state decides when present; otherwise the ``_SUCCESS``
+    marker that Spark writes at job commit.
+    """
+    try:
+        state = spark.read.schema(_STATE_SCHEMA).json(_state_location(path)).first()
+    except AnalysisException:
+        state = None
+    if state is not None:
+        return state["state"] == "committed"
     try:
         spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
     except AnalysisException:
