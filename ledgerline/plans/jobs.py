@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_BATCH_DATE, PROCESSED_TABLE, TRANSACTION_COLUMNS
-from ledgerline.operators import enrich, filters, history, layout, profile, quality, reports, runlog, skew, versions
+from ledgerline.operators import (
+    enrich,
+    filters,
+    history,
+    layout,
+    profile,
+    quality,
+    reports,
+    runlog,
+    segments,
+    skew,
+    versions,
+)
 from ledgerline.functions.dates import parse_batch_date, utc_instant
 from ledgerline.plans import batch, loads
 from ledgerline.sources import sinks, tables
@@ -481,3 +493,15 @@ def incremental_by_arrival(
     loads.load_by_arrival(spark, txns, custs, target, middle, since=start, hot_keys=hot)
     loads.load_by_arrival(spark, txns, custs, target, end, hot_keys=hot)
     return sinks.read_loaded(spark, target)
+
+
+# ---------------------------------------------------------------------------
+# Segments
+# ---------------------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Spending segments of the customers, learned from their current transactions."""
+    txns, custs = _inputs(spark, tables_dir)
+    features = segments.customer_features(versions.dedup_transactions(txns), custs)
+    return segments.customer_segments(features, k)
