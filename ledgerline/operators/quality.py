@@ -61,19 +61,20 @@ def classify_transactions(
     active_ids: DataFrame,
     batch_date: str | date | datetime = DEFAULT_BATCH_DATE,
     key: str = "customer_id",
-    hot_keys: Mapping[str, int] | None = None,
+    hot_keys=None,
     output: str = "reason",
 ) -> DataFrame:
     """Add ``reason``: the first rule a row breaks, or ``loaded``.
 
     ``active_ids`` holds the ids of active customers (repeats allowed); it is
     reduced to distinct ids, so the membership join never multiplies rows.
-    Hot keys, when given, are spread over salt buckets.
+    ``hot_keys`` is a :class:`~ledgerline.operators.skew.JoinPlan` or a
+    ``{key: buckets}`` mapping of keys to spread over salt buckets.
     """
-    from ledgerline.operators.skew import salted_join
+    from ledgerline.operators.skew import planned_join
 
     known = active_ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__known", F.lit(True))
-    flagged = salted_join(transactions, known, key, hot_keys, how="left")
+    flagged = planned_join(transactions, known, key, hot_keys, how="left")
     start = utc_instant(batch_date)
     reason = (
         F.when(F.col(key).isNull(), F.lit("null_customer_id"))

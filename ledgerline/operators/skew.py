@@ -207,7 +207,7 @@ def anti_join_split(
     left: DataFrame,
     right: DataFrame,
     key: str = "customer_id",
-    hot_keys: Mapping[str, int] | None = None,
+    hot_keys=None,
 ) -> DataFrame:
     """Rows of ``left`` whose key matches no row of ``right`` (null keys never match).
 
@@ -216,8 +216,11 @@ def anti_join_split(
     rows are kept or dropped by a literal filter.  Only the remaining rows go
     through the shuffled anti join, so no task receives a hot key's rows.
     """
-    hot = list(hot_keys or {})
+    plan = as_plan(hot_keys)
+    hot = list(plan.hot_keys)
     keys = right.select(key).where(F.col(key).isNotNull())
+    if plan.broadcast:
+        return left.join(F.broadcast(keys.distinct()), key, "left_anti").select(*left.columns)
     if not hot:
         return left.join(keys.distinct(), key, "left_anti").select(*left.columns)
     present = {r[key] for r in keys.where(F.col(key).isin(hot)).distinct().collect()}
@@ -226,3 +229,87 @@ def anti_join_split(
     hot_rows = left.where(k.isin(absent)) if absent else left.limit(0)
     rest = left.where(k.isNull() | ~k.isin(hot)).join(keys.where(~F.col(key).isin(hot)).distinct(), key, "left_anti")
     return rest.unionByName(hot_rows).select(*left.columns)
+
+
+# ---------------------------------------------------------------------------
+# Choosing the join: size-checked broadcast, else salted shuffle join
+# ---------------------------------------------------------------------------
+
+# Bytes counted per row on top of its string lengths when sizing a broadcast.
+_ROW_OVERHEAD_BYTES = 48
+
+
+def broadcast_limit(spark, default: int = 10 * 1024 * 1024) -> int:
+    """The session's broadcast threshold in bytes (``-1`` disables broadcasting)."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(default))
+    raw = str(raw).strip().lower()
+    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(raw[: -len(suffix)]) * units[suffix]
+    return int(raw)
+
+
+def measured_size(df: DataFrame, limit_bytes: int) -> int | None:
+    """Estimated bytes of ``df`` if it fits ``limit_bytes``, else None.
+
+    First counts at most ``limit_bytes / 48 + 1`` rows (the scan stops
+    there, so a huge table costs little), then sums string lengths of the
+    rows.  The estimate is an upper-bound style size: string bytes plus a
+    fixed per-row overhead.
+    """
+    if limit_bytes <= 0:
+        return None
+    max_rows = limit_bytes // _ROW_OVERHEAD_BYTES
+    if df.limit(max_rows + 1).count() > max_rows:
+        return None
+    widths = [F.coalesce(F.length(F.col(f.name)), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() == "string"]
+    fixed = sum(8 for f in df.schema.fields if f.dataType.typeName() != "string")
+    total = F.lit(0)
+    for w in widths:
+        total = total + w
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias("chars")).first()
+    size = (row["chars"] or 0) + row["n"] * (_ROW_OVERHEAD_BYTES + fixed)
+    return size if size <= limit_bytes else None
+
+
+class JoinPlan:
+    """How to join a large side to a dimension: broadcast it, or salt hot keys in a shuffle join."""
+
+    def __init__(self, broadcast: bool, hot_keys: Mapping[str, int] | None = None):
+        self.broadcast = broadcast
+        self.hot_keys = dict(hot_keys or {})
+
+    def __repr__(self) -> str:
+        return f"JoinPlan(broadcast={self.broadcast}, hot_keys={self.hot_keys})"
+
+
+def plan_join(
+    large: DataFrame,
+    small: DataFrame,
+    key: str = "customer_id",
+    limit_bytes: int | None = None,
+    detect=None,
+) -> JoinPlan:
+    """Broadcast ``small`` when its measured size is under the limit; otherwise find hot keys of ``large``.
+
+    ``detect`` is a function of ``large`` returning ``{key: buckets}``.
+    """
+    limit = broadcast_limit(small.sparkSession) if limit_bytes is None else limit_bytes
+    if measured_size(small, limit) is not None:
+        return JoinPlan(broadcast=True)
+    hot = detect(large) if detect is not None else plan_salting(large, key)
+    return JoinPlan(broadcast=False, hot_keys=hot)
+
+
+def as_plan(hot_keys: "Mapping[str, int] | JoinPlan | None") -> JoinPlan:
+    """A join plan from a plan or from a ``{key: buckets}`` mapping of hot keys."""
+    return hot_keys if isinstance(hot_keys, JoinPlan) else JoinPlan(broadcast=False, hot_keys=hot_keys)
+
+
+def planned_join(left: DataFrame, right: DataFrame, key: str, plan, how: str = "inner") -> DataFrame:
+    """Join as planned: broadcast hash join on ``key``, or the salted join (``plan`` may be a mapping)."""
+    plan = as_plan(plan)
+    if plan.broadcast:
+        return left.join(F.broadcast(right), on=key, how=how)
+    return salted_join(left, right, key, plan.hot_keys, how=how)

@@ -9,6 +9,7 @@ written.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -23,13 +24,15 @@ from ledgerline.operators.enrich import lookup_category, project_output, run_ins
 from ledgerline.operators.filters import filter_since, scan_active_customers, scan_transactions
 from ledgerline.operators.layout import coalesce_output, repartition_salted
 from ledgerline.operators.quality import observe_validity, require_input_schema
-from ledgerline.operators.skew import approx_hot_keys, salted_join
+from ledgerline.operators.skew import JoinPlan, plan_join, planned_join
 from ledgerline.sources.sinks import count_rows, save
 
-# How the customer join treats skew: "detect" finds hot keys with a one-pass
-# sketch and salts them; "aqe" leaves skew to adaptive execution; a mapping
-# {key: buckets} salts the given keys.
-SkewPolicy = str | Mapping[str, int] | None
+# How the customer join is planned: "auto" broadcasts the customer side when
+# its measured size is under the session's broadcast threshold and otherwise
+# salts hot keys found with a one-pass sketch; "detect" always salts;
+# "aqe" leaves the choice and skew to Spark; a mapping {key: buckets} salts
+# the given keys; a JoinPlan is used as given.
+SkewPolicy = str | Mapping[str, int] | JoinPlan | None
 
 
 def detect_hot_keys(
@@ -38,23 +41,43 @@ def detect_hot_keys(
     min_share: float = 0.01,
     min_buckets: int = 10,
     rows_per_bucket: int = 2_000_000,
+    tracked_items: int = 10_000,
 ) -> dict[str, int]:
     """Hot join keys of ``transactions`` and salt buckets for each, from one bounded-memory pass.
 
-    At most ``1 / min_share`` keys qualify, so the result is small.  Each key
-    gets enough buckets for about ``rows_per_bucket`` rows per bucket.
+    One aggregation counts the rows and keeps a frequent-items sketch of the
+    key (``approx_top_k`` tracking at most ``tracked_items`` items per task).
+    At most ``1 / min_share`` keys can hold ``min_share`` of the rows, so the
+    result is small.  Each hot key gets enough buckets for about
+    ``rows_per_bucket`` rows per bucket.  Detection only decides which keys
+    are spread; the join result does not depend on it.
     """
-    rows = approx_hot_keys(transactions.select(key), key, min_share).where(F.col(key).isNotNull()).collect()
-    return {r[key]: max(min_buckets, -(-r["est_rows"] // rows_per_bucket)) for r in rows}
-
-
-def resolve_skew(transactions: DataFrame, skew: SkewPolicy, key: str = "customer_id") -> dict[str, int]:
+    top = math.ceil(1 / min_share)
+    row = transactions.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(`{key}`, {top}, {max(tracked_items, top)})").alias("top"),
+    ).first()
+    n = row["n"] or 0
+    hot = {}
+    for item in row["top"] or []:
+        if item["item"] is not None and item["count"] >= min_share * n:
+            hot[item["item"]] = max(min_buckets, -(-item["count"] // rows_per_bucket))
+    return hot
+
+
+def resolve_skew(
+    transactions: DataFrame, customers: DataFrame, skew: SkewPolicy, key: str = "customer_id"
+) -> JoinPlan:
+    if isinstance(skew, JoinPlan):
+        return skew
     if skew is None or skew == "aqe":
-        return {}
+        return JoinPlan(broadcast=False)
+    if skew == "auto":
+        return plan_join(transactions, customers, key, detect=lambda df: detect_hot_keys(df, key))
     if skew == "detect":
-        return detect_hot_keys(transactions, key)
+        return JoinPlan(broadcast=False, hot_keys=detect_hot_keys(transactions, key))
     if isinstance(skew, Mapping):
-        return dict(skew)
+        return JoinPlan(broadcast=False, hot_keys=skew)
     raise ValueError(f"unknown skew policy {skew!r}")
 
 
@@ -71,7 +94,7 @@ def process_transactions(
     customers: DataFrame,
     batch_date: str | date | datetime = DEFAULT_BATCH_DATE,
     run_ts: datetime | None = None,
-    hot_keys: Mapping[str, int] | None = None,
+    hot_keys: Mapping[str, int] | JoinPlan | None = None,
     spread_partitions: int | None = None,
     output_partitions: int | None = None,
 ) -> DataFrame:
@@ -84,14 +107,16 @@ def process_transactions(
     The date cut is written after the join as in the job's definition;
     Catalyst pushes it below the join into the transaction scan.
 
-    ``hot_keys`` spreads those keys over salt buckets in the join;
+    ``hot_keys`` spreads those keys over salt buckets in the join (a
+    :class:`JoinPlan` may instead ask for a broadcast of the customer side);
     ``spread_partitions`` adds the salted redistribution and
     ``output_partitions`` caps the number of writers, both off by default
     because at scale they cost a shuffle or limit write parallelism.
     """
     start = parse_batch_date(batch_date)
     dim = customers.select("customer_id", "customer_name")
-    joined = salted_join(transactions, dim, "customer_id", hot_keys)
+    plan = hot_keys if isinstance(hot_keys, JoinPlan) else JoinPlan(broadcast=False, hot_keys=hot_keys)
+    joined = planned_join(transactions, dim, "customer_id", plan)
     cut = filter_since(joined, start)
     out = enrich(cut, run_ts)
     if spread_partitions:
@@ -139,7 +164,7 @@ def run_batch(
     batch_date: str | date | datetime = DEFAULT_BATCH_DATE,
     mode: str = "overwrite",
     run_ts: datetime | None = None,
-    skew: SkewPolicy = "detect",
+    skew: SkewPolicy = "auto",
     spread_partitions: int | None = None,
     output_partitions: int | None = None,
     fmt: str = "parquet",
@@ -151,7 +176,10 @@ def run_batch(
     2. Extracts: transactions with ``transaction_date >= batch_date`` and
        ``amount > 0``; customers with ``active`` true.  Both filters reach the
        scan.
-    3. Transform as :func:`process_transactions`, hot keys salted.
+    3. Transform as :func:`process_transactions`.  With ``skew="auto"`` the
+       customer side is broadcast when its measured size is under the
+       session's broadcast threshold; otherwise hot keys are salted in a
+       shuffle join.
     4. Load with ``mode`` (``overwrite`` replaces the whole target), counting
        invalid and processed rows in the same pass.
     5. Count the target as read back; after an overwrite it must equal
@@ -162,7 +190,7 @@ def run_batch(
     instant = run_instant(run_ts)
     txns = scan_transactions(transactions, start)
     custs = scan_active_customers(customers)
-    hot = resolve_skew(txns, skew)
+    hot = resolve_skew(txns, custs, skew)
     out = process_transactions(
         txns,
         custs,

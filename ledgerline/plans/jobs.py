@@ -96,8 +96,8 @@ def udf_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All transactions joined to all customer rows, hot keys salted."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(txns)
-    joined = skew.salted_join(txns, custs, "customer_id", hot)
+    plan = batch.resolve_skew(txns, custs, "auto")
+    joined = skew.planned_join(txns, custs, "customer_id", plan)
     return joined.select("customer_id", *_TXN_REST, "customer_name", "active", "updated_at")
 
 
@@ -159,9 +159,10 @@ def process_transactions(
 ) -> DataFrame:
     """The transform on all transactions (no amount filter) and the active customers."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(txns)
+    active = filters.scan_active_customers(custs)
+    plan = batch.resolve_skew(txns, active, "auto")
     return batch.process_transactions(
-        txns, filters.scan_active_customers(custs), batch_date, run_ts=run_ts or datetime.now(timezone.utc), hot_keys=hot
+        txns, active, batch_date, run_ts=run_ts or datetime.now(timezone.utc), hot_keys=plan
     )
 
 
@@ -302,8 +303,9 @@ def near_match_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions the job's inner join drops: no active customer row with exactly their id."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(txns)
-    return skew.anti_join_split(txns, filters.filter_active(custs), "customer_id", hot)
+    active = filters.filter_active(custs).select("customer_id")
+    plan = batch.resolve_skew(txns, active.distinct(), "auto")
+    return skew.anti_join_split(txns, active, "customer_id", plan)
 
 
 def check_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,8 +320,9 @@ def check_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classified_transactions(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(txns)
-    return quality.classify_transactions(txns, filters.filter_active(custs), batch_date, hot_keys=hot)
+    active = filters.filter_active(custs).select("customer_id")
+    plan = batch.resolve_skew(txns, active.distinct(), "auto")
+    return quality.classify_transactions(txns, active, batch_date, hot_keys=plan)
 
 
 def quarantine_invalid(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
@@ -342,10 +345,9 @@ def loaded_rows(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_
     """The rows the job loads for ``batch_date``, as a lazy plan (no write)."""
     txns, custs = _inputs(spark, tables_dir)
     extract = filters.scan_transactions(txns, batch_date)
-    hot = batch.detect_hot_keys(extract)
-    return batch.process_transactions(
-        extract, filters.scan_active_customers(custs), batch_date, run_ts=datetime.now(timezone.utc), hot_keys=hot
-    )
+    active = filters.scan_active_customers(custs)
+    plan = batch.resolve_skew(extract, active, "auto")
+    return batch.process_transactions(extract, active, batch_date, run_ts=datetime.now(timezone.utc), hot_keys=plan)
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,8 +448,9 @@ def top3_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_with_latest_customer(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """The job's rows against the current version of each customer only."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(filters.scan_transactions(txns, batch_date))
-    return loads.enrich_with_latest_customer(txns, versions.latest_customers(custs), batch_date, hot_keys=hot)
+    latest = versions.latest_customers(custs)
+    plan = batch.resolve_skew(filters.scan_transactions(txns, batch_date), filters.scan_active_customers(latest), "auto")
+    return loads.enrich_with_latest_customer(txns, latest, batch_date, hot_keys=plan)
 
 
 def reconcile_daily_counts(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
@@ -460,7 +463,7 @@ def reconcile_daily_counts(spark: SparkSession, tables_dir: str, batch_date: str
 def write_processed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two day-partitioned loads: 2025-01-01, then 2025-05-01 replacing only its own days."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(filters.scan_transactions(txns, "2025-01-01"))
+    hot = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
     target = sinks.new_location(spark, PROCESSED_TABLE)
     loads.load_by_day(spark, txns, custs, target, "2025-01-01", hot_keys=hot)
     loads.load_by_day(spark, txns, custs, target, "2025-05-01", hot_keys=hot)
@@ -472,7 +475,7 @@ def upsert_processed_transactions(
 ) -> DataFrame:
     """Merge the rows ingested before ``cutoff``, then merge all rows, into one target keyed by txn_id."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(txns)
+    hot = batch.resolve_skew(txns, loads.latest_active_customers(custs), "auto")
     target = sinks.new_location(spark, "processed_by_txn")
     early = txns.where(F.col("ingested_at") < utc_instant(cutoff))
     loads.merge_by_txn_id(spark, early, custs, target, batch_date, hot_keys=hot)
@@ -486,7 +489,7 @@ def incremental_by_arrival(
     """Append the rows that landed in ``[since, until)``: two runs over adjacent windows, the second
     starting where the first recorded its end."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.detect_hot_keys(txns)
+    hot = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
     target = sinks.new_location(spark, "processed_by_arrival")
     start, end = parse_batch_date(since), parse_batch_date(until)
     middle = start + (end - start) / 2

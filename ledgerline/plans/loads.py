@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -29,10 +28,10 @@ from ledgerline.functions.dates import parse_batch_date, utc_date, utc_instant
 from ledgerline.operators.enrich import project_output, run_instant
 from ledgerline.operators.filters import filter_active, filter_positive_amount, scan_active_customers, scan_transactions
 from ledgerline.operators.quality import observe_validity
-from ledgerline.operators.skew import salted_join
+from ledgerline.operators.skew import planned_join
 from ledgerline.operators.versions import dedup_transactions
 from ledgerline.plans.batch import BatchReport, enrich, process_transactions
-from ledgerline.sources.sinks import count_rows, is_loaded, mark_load, read_loaded, save
+from ledgerline.sources.sinks import count_rows, is_loaded, mark_load, path_exists, read_loaded, save
 
 MERGED_COLUMNS = ("txn_id",) + OUTPUT_COLUMNS
 
@@ -149,7 +148,7 @@ def qualified_versions(
     seen = current.select("txn_id")
     start = utc_instant(batch_date)
     candidates = filter_positive_amount(current.where(F.col("transaction_date") >= start))
-    joined = salted_join(candidates, latest_active_customers(customers), "customer_id", hot_keys)
+    joined = planned_join(candidates, latest_active_customers(customers), "customer_id", hot_keys)
     enriched = enrich(joined, run_ts).select(*MERGED_COLUMNS)
     return seen, enriched
 
@@ -210,10 +209,9 @@ def progress_location(target: str) -> str:
 
 def next_window_start(spark: SparkSession, target: str) -> datetime | None:
     """End of the last loaded window, or None before the first run."""
-    try:
-        row = spark.read.schema(_PROGRESS_SCHEMA).json(progress_location(target)).agg(F.max("window_end")).first()
-    except AnalysisException:
+    if not path_exists(spark, progress_location(target)):
         return None
+    row = spark.read.schema(_PROGRESS_SCHEMA).json(progress_location(target)).agg(F.max("window_end")).first()
     return row[0] if row else None
 
 
@@ -231,7 +229,7 @@ def arrived_rows(
         & (F.col("ingested_at") < utc_instant(until))
         & F.col("transaction_date").isNotNull()
     )
-    joined = salted_join(filter_positive_amount(window), scan_active_customers(customers), "customer_id", hot_keys)
+    joined = planned_join(filter_positive_amount(window), scan_active_customers(customers), "customer_id", hot_keys)
     return project_output(enrich(joined, run_instant(run_ts)), ARRIVAL_COLUMNS)
 
 

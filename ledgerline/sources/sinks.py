@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -97,23 +96,25 @@ def mark_load(spark: SparkSession, path: str, state: str) -> None:
     row.coalesce(1).write.mode("overwrite").json(_state_location(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop filesystem of its scheme."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def is_loaded(spark: SparkSession, path: str) -> bool:
     """True when the last load of ``path`` completed.
 
     A recorded load state decides when present; otherwise the ``_SUCCESS``
     marker that Spark writes at job commit.
     """
-    try:
-        state = spark.read.schema(_STATE_SCHEMA).json(_state_location(path)).first()
-    except AnalysisException:
-        state = None
-    if state is not None:
-        return state["state"] == "committed"
-    try:
-        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+    state_dir = _state_location(path)
+    if path_exists(spark, state_dir):
+        state = spark.read.schema(_STATE_SCHEMA).json(state_dir).first()
+        return state is not None and state["state"] == "committed"
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def read_loaded(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:

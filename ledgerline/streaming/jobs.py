@@ -23,7 +23,7 @@ from ledgerline.functions.dates import parse_batch_date, utc_date, utc_instant
 from ledgerline.operators.enrich import lookup_category, project_output, stamp_status, stamp_time
 from ledgerline.operators.filters import filter_positive_amount, filter_since, scan_active_customers
 from ledgerline.operators.quality import validity_metrics
-from ledgerline.operators.skew import salted_join
+from ledgerline.operators.skew import planned_join
 from ledgerline.operators.versions import first_arrivals
 from ledgerline.sources.sinks import is_loaded
 from ledgerline.sources.tables import TRANSACTION_SCHEMA
@@ -68,7 +68,7 @@ def enrich_stream(
     """
     start = parse_batch_date(batch_date)
     cut = filter_positive_amount(filter_since(feed, start)).select("customer_id", "transaction_date", "amount")
-    joined = salted_join(cut, scan_active_customers(customers), "customer_id", hot_keys)
+    joined = planned_join(cut, scan_active_customers(customers), "customer_id", hot_keys)
     return project_output(stamp_status(stamp_time(lookup_category(joined))))
 
 
@@ -173,7 +173,7 @@ def validity_counts_stream(
     """Running invalid and processed counters of the continuous job (no amount filter)."""
     start = parse_batch_date(batch_date)
     cut = feed.where(F.col("transaction_date") >= utc_instant(start)).select("customer_id", "amount")
-    joined = salted_join(cut, scan_active_customers(customers).select("customer_id"), "customer_id", hot_keys)
+    joined = planned_join(cut, scan_active_customers(customers).select("customer_id"), "customer_id", hot_keys)
     return joined.agg(*validity_metrics())
 
 
