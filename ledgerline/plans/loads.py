@@ -98,7 +98,10 @@ def load_by_day(
     rows = loaded_rows(transactions, customers, start, instant, hot_keys).withColumn(
         "txn_day", utc_date("transaction_date")
     )
-    observed, obs = observe_validity(rows)
+    # Rebalance by day before the partitioned write: each day's rows meet in few
+    # tasks (few files per day instead of one per scan task), and adaptive
+    # execution splits a day that holds a large share of the rows.
+    observed, obs = observe_validity(rows.hint("rebalance", "txn_day"))
     mark_load(spark, target, "loading")
     save(observed, target, mode="overwrite", partition_by=["txn_day"], partition_overwrite="dynamic")
     mark_load(spark, target, "committed")

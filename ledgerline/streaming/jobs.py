@@ -3,9 +3,10 @@
 The transaction feed is a folder that the source system keeps adding files
 to; it is read as a stream with a declared schema.  The customer dimension is
 a static table joined to every micro-batch.  Sinks are exactly-once: the
-Parquet file sink commits each micro-batch through its metadata log, and
-``foreachBatch`` sinks rewrite a whole result keyed by the batch id, so a
-replayed batch after a restart leaves the same files.
+Parquet file sink commits each micro-batch through its metadata log;
+``foreachBatch`` sinks either rewrite the whole (small, bounded) result or
+append only rows the target does not hold yet, so a micro-batch replayed
+after a restart leaves the same rows.
 """
 
 from __future__ import annotations
@@ -106,6 +107,7 @@ def _emit_first_arrivals(target: str, retention_days: int):
         (
             best.select(*TRANSACTION_SCHEMA.fieldNames())
             .withColumn("ingest_day", utc_date("ingested_at"))
+            .hint("rebalance", "ingest_day")
             .write.mode("append")
             .partitionBy("ingest_day")
             .parquet(target)

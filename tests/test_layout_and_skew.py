@@ -137,3 +137,17 @@ def test_hot_key_share_threshold_is_inclusive(spark):
     report = {r.customer_id: r.share for r in skew.hot_key_report(df, min_share=0.03).collect()}
     assert set(report) == {"A", "B"}
     assert math.isclose(report["A"], 0.03)
+
+
+def test_stamp_time_one_instant_within_the_run(spark, feed):
+    from datetime import datetime, timezone
+
+    from ledgerline.operators.enrich import stamp_time
+
+    before = datetime.now(timezone.utc).replace(tzinfo=None)
+    values = stamp_time(feed).select("processing_timestamp").distinct().collect()
+    after = datetime.now(timezone.utc).replace(tzinfo=None)
+    assert len(values) == 1
+    assert before <= values[0][0] <= after
+    pinned = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    assert stamp_time(feed, pinned).select("processing_timestamp").distinct().collect()[0][0] == datetime(2025, 1, 1)
