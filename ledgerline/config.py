@@ -8,7 +8,7 @@ TRANSACTION_COLUMNS = ("txn_id", "customer_id", "transaction_date", "amount", "i
 # Columns of the customer dimension.
 CUSTOMER_COLUMNS = ("customer_id", "customer_name", "active", "updated_at")
 
-# The job's seven output columns, in their contractual order.
+# The job's seven output columns, in their fixed order.
 OUTPUT_COLUMNS = (
     "customer_id",
     "customer_name",

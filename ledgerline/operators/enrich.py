@@ -87,5 +87,5 @@ def stamp_time(df: DataFrame, run_ts: datetime | None = None, column: str = "pro
 
 
 def project_output(df: DataFrame, columns: Sequence[str] = OUTPUT_COLUMNS) -> DataFrame:
-    """Select the output columns in their contractual order, dropping working columns."""
+    """Select the output columns in their fixed order, dropping working columns."""
     return df.select(*columns)

@@ -87,7 +87,7 @@ def test_transform_keeps_null_amounts_and_multiplies_duplicates(spark, inputs, p
     assert {r.processing_timestamp for r in out.collect()} == {RUN_TS.replace(tzinfo=None)}
 
 
-def test_transform_on_all_customers_counts_like_the_fixture(spark, inputs):
+def test_transform_on_all_customer_rows(spark, inputs):
     txns, custs = inputs
     out = process_transactions(txns, custs.select("customer_id", "customer_name"), "2025-01-01", run_ts=RUN_TS)
     counts = count_validity(out).first()
@@ -95,7 +95,7 @@ def test_transform_on_all_customers_counts_like_the_fixture(spark, inputs):
     assert (counts.invalid_records, counts.processed_records) == (1, 7)
 
 
-def test_reference_two_row_case(spark):
+def test_two_rows_one_null_amount(spark):
     txns = spark.createDataFrame([("C001", ts(2025, 1, 1), 100.0), ("C002", ts(2025, 1, 2), None)], TXN_SCHEMA)
     custs = spark.createDataFrame([("C001", "John Doe", True), ("C002", "Jane Smith", True)], CUST_SCHEMA)
     out = process_transactions(txns, custs, "2025-01-01", run_ts=RUN_TS)
