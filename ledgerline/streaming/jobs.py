@@ -128,6 +128,11 @@ def start_first_arrivals(
     only the last ``retention_days`` days.  The emitted rows are the state:
     they survive restarts, and a micro-batch replayed after a failure finds
     its own rows already present and adds nothing.
+
+    The feed must land in arrival order.  Versions of one txn_id that land at
+    the same instant are ranked only when they reach the same micro-batch
+    (they do when they arrive in the same file); across micro-batches the
+    earlier batch's row stands, since an appended row is never withdrawn.
     """
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _emit_first_arrivals(target, retention_days)
