@@ -87,6 +87,7 @@ def salted_join(
     hot_keys: Mapping[str, int] | None = None,
     how: str = "inner",
     spread_by: Column | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` with each hot key's left rows spread over its buckets.
 
@@ -95,7 +96,9 @@ def salted_join(
     Each left row therefore meets exactly the right rows it would meet in the
     plain join, so the result is the same multiset.  The salt is a
     deterministic hash, not ``rand()``, so a recomputed task reproduces it.
-    ``how`` may be ``inner`` or ``left``.
+    ``how`` may be ``inner`` or ``left``.  ``hint`` (``shuffle_hash`` or
+    ``merge``) keeps Spark from broadcasting the right side, so the join
+    shuffles on ``(key, salt)`` and each bucket of a hot key is its own task.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
@@ -108,6 +111,8 @@ def salted_join(
     salted_left = left.withColumn(_SALT, bucket_of(by, n_left))
     n_right = _buckets_column(F.col(key), hot)
     salted_right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_right - 1)))
+    if hint:
+        salted_right = salted_right.hint(hint)
     return salted_left.join(salted_right, on=[key, _SALT], how=how).drop(_SALT)
 
 

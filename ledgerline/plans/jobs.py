@@ -102,11 +102,15 @@ def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salted_join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions joined to active customers with every hot key split over salt buckets."""
+    """Transactions joined to active customers in a shuffle join on (customer_id, salt).
+
+    Every hot key is split over its salt buckets, each bucket a separate
+    shuffle partition, so no single task joins all rows of a hot key.
+    """
     txns, custs = _inputs(spark, tables_dir)
     active = filters.scan_active_customers(custs)
     hot = batch.detect_hot_keys(txns)
-    joined = skew.salted_join(txns, active, "customer_id", hot)
+    joined = skew.salted_join(txns, active, "customer_id", hot, hint="shuffle_hash")
     return joined.select("customer_id", *_TXN_REST, "customer_name")
 
 

@@ -151,3 +151,18 @@ def test_stamp_time_one_instant_within_the_run(spark, feed):
     assert before <= values[0][0] <= after
     pinned = datetime(2025, 1, 1, tzinfo=timezone.utc)
     assert stamp_time(feed, pinned).select("processing_timestamp").distinct().collect()[0][0] == datetime(2025, 1, 1)
+
+
+def test_salted_shuffle_join_splits_a_hot_key_over_tasks(spark, sf001):
+    from ledgerline.plans import jobs
+
+    # Small test data would otherwise be merged into one shuffle partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = jobs.salted_join_customers(spark, sf001)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        hot = joined.where(F.col("customer_id") == "C001").select(F.spark_partition_id().alias("p"))
+        assert hot.distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
