@@ -35,22 +35,18 @@ from ledgerline.sources.sinks import count_rows, save
 SkewPolicy = str | Mapping[str, int] | JoinPlan | None
 
 
-def detect_hot_keys(
+def hot_key_estimates(
     transactions: DataFrame,
     key: str = "customer_id",
     min_share: float = 0.01,
-    min_buckets: int = 10,
-    rows_per_bucket: int = 2_000_000,
     tracked_items: int = 10_000,
-) -> dict[str, int]:
-    """Hot join keys of ``transactions`` and salt buckets for each, from one bounded-memory pass.
+) -> tuple[int, list[tuple[str, int]]]:
+    """(row count, [(key, estimated rows)]) for keys estimated at ``min_share`` of the rows or more.
 
     One aggregation counts the rows and keeps a frequent-items sketch of the
     key (``approx_top_k`` tracking at most ``tracked_items`` items per task).
     At most ``1 / min_share`` keys can hold ``min_share`` of the rows, so the
-    result is small.  Each hot key gets enough buckets for about
-    ``rows_per_bucket`` rows per bucket.  Detection only decides which keys
-    are spread; the join result does not depend on it.
+    result is small.  Null keys are left out: they never match in a join.
     """
     top = math.ceil(1 / min_share)
     row = transactions.agg(
@@ -58,11 +54,29 @@ def detect_hot_keys(
         F.expr(f"approx_top_k(`{key}`, {top}, {max(tracked_items, top)})").alias("top"),
     ).first()
     n = row["n"] or 0
-    hot = {}
-    for item in row["top"] or []:
-        if item["item"] is not None and item["count"] >= min_share * n:
-            hot[item["item"]] = max(min_buckets, -(-item["count"] // rows_per_bucket))
-    return hot
+    hot = [
+        (item["item"], int(item["count"]))
+        for item in row["top"] or []
+        if item["item"] is not None and item["count"] >= min_share * n
+    ]
+    return n, hot
+
+
+def detect_hot_keys(
+    transactions: DataFrame,
+    key: str = "customer_id",
+    min_share: float = 0.01,
+    min_buckets: int = 10,
+    rows_per_bucket: int = 2_000_000,
+) -> dict[str, int]:
+    """Hot join keys of ``transactions`` and salt buckets for each, from one bounded-memory pass.
+
+    Each hot key gets enough buckets for about ``rows_per_bucket`` rows per
+    bucket, at least ``min_buckets``.  Detection only decides which keys are
+    spread; the join result does not depend on it.
+    """
+    _, hot = hot_key_estimates(transactions, key, min_share)
+    return {k: max(min_buckets, -(-count // rows_per_bucket)) for k, count in hot}
 
 
 def resolve_skew(

@@ -512,3 +512,33 @@ def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataF
     txns, custs = _inputs(spark, tables_dir)
     features = segments.customer_features(versions.dedup_transactions(txns), custs)
     return segments.customer_segments(features, k)
+
+
+# ---------------------------------------------------------------------------
+# Join planning report
+# ---------------------------------------------------------------------------
+
+JOIN_PLAN_SCHEMA = (
+    "customer_id string, est_rows bigint, est_share double, salt_buckets int, "
+    "broadcast boolean, customer_side_bytes bigint, broadcast_limit_bytes bigint"
+)
+
+
+def join_plan_report(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """How the job joins for ``batch_date``: one row per hot key of the extract.
+
+    Shows the measured size of the active-customer side against the
+    broadcast limit (null size: over the limit), whether the job broadcasts
+    it, and each hot key's estimated rows, share and salt buckets (used when
+    the join shuffles).  With no hot key a single row carries the plan.
+    """
+    txns, custs = _inputs(spark, tables_dir)
+    extract = filters.scan_transactions(txns, batch_date)
+    active = filters.scan_active_customers(custs)
+    limit = skew.broadcast_limit(spark)
+    size = skew.measured_size(active, limit)
+    n, hot = batch.hot_key_estimates(extract)
+    buckets = batch.detect_hot_keys(extract) if hot else {}
+    common = (size is not None, size, limit)
+    rows = [(k, c, c / n if n else None, buckets.get(k), *common) for k, c in hot] or [(None, None, None, None, *common)]
+    return spark.createDataFrame(rows, JOIN_PLAN_SCHEMA)

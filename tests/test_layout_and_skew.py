@@ -166,3 +166,18 @@ def test_salted_shuffle_join_splits_a_hot_key_over_tasks(spark, sf001):
         assert hot.distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_join_plan_report_lists_the_hot_keys(spark, sf001):
+    from ledgerline.plans import jobs
+
+    report = jobs.join_plan_report(spark, sf001).collect()
+    extract = scan_transactions(read_transactions(spark, sf001))
+    n = extract.count()
+    exact = {r.customer_id: r["count"] for r in extract.groupBy("customer_id").count().collect()}
+    big = {k for k, c in exact.items() if k is not None and c >= 0.01 * n}
+    assert big <= {r.customer_id for r in report}
+    for r in report:
+        assert r.broadcast is True and r.customer_side_bytes <= r.broadcast_limit_bytes
+        assert r.salt_buckets >= 10
+        assert abs(r.est_rows - exact[r.customer_id]) <= 0.01 * n
