@@ -484,7 +484,7 @@ def upsert_processed_transactions(
     early = txns.where(F.col("ingested_at") < utc_instant(cutoff))
     loads.merge_by_txn_id(spark, early, custs, target, batch_date, hot_keys=hot)
     loads.merge_by_txn_id(spark, txns, custs, target, batch_date, hot_keys=hot)
-    return sinks.read_loaded(spark, target)
+    return loads.read_merged(spark, target)
 
 
 def incremental_by_arrival(

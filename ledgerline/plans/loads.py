@@ -171,30 +171,58 @@ def merge_by_txn_id(
     """Merge the current versions of ``arrivals`` into ``target`` keyed by txn_id.
 
     Inserts new txn_ids, updates present ones, deletes those whose current
-    version no longer qualifies, and leaves other target rows as they are.
-    An updated row gets this merge's time only when one of its values
-    changed.  The merged table is materialised in the shared checkpoint
-    folder (cutting the plan's dependency on the target's files) before it
-    replaces the target.  Returns the target's row count.
+    version no longer qualifies, and leaves other rows as they are.  An
+    updated row gets this merge's time only when one of its values changed,
+    so repeating a merge changes nothing.
+
+    The target is partitioned by ``txn_day``.  Only touched days are
+    rewritten: the days of the qualifying versions and the days of stored
+    rows whose txn_id arrived again.  The rebuilt days are materialised in
+    the shared checkpoint folder (cutting the plan's dependency on the files
+    they replace) and written with dynamic partition overwrite, between
+    ``loading`` and ``committed`` load-state records.  A touched day left
+    without rows keeps one marker row with a null txn_id, so its old files
+    are replaced; :func:`read_merged` drops marker rows.  Returns the number
+    of rows in the rebuilt days.
     """
     instant = run_instant(run_ts)
     seen, enriched = qualified_versions(arrivals, customers, batch_date, instant, hot_keys)
-    if is_loaded(spark, target):
-        old = read_loaded(spark, target).select(*MERGED_COLUMNS)
-    else:
-        old = spark.createDataFrame([], enriched.schema)
-    untouched = old.join(seen, "txn_id", "left_anti")
-    prev = old.select("txn_id", *[F.col(c).alias(f"__old_{c}") for c in _BUSINESS + ("processing_timestamp",)])
+    enriched = enriched.withColumn("txn_day", utc_date("transaction_date"))
+    stored = (
+        read_loaded(spark, target).select(*MERGED_COLUMNS, "txn_day")
+        if is_loaded(spark, target)
+        else spark.createDataFrame([], enriched.schema)
+    )
+    # Touched days: at most the days of the data's time span, so a small list.
+    again = stored.select("txn_id", "txn_day").join(seen, "txn_id", "left_semi").select("txn_day")
+    days = [r[0] for r in again.unionByName(enriched.select("txn_day")).distinct().collect()]
+    if not days:
+        return 0
+    live = stored.where(F.col("txn_day").isin(days) & F.col("txn_id").isNotNull())
+    untouched = live.join(seen, "txn_id", "left_anti")
+    prev = live.select("txn_id", *[F.col(c).alias(f"__old_{c}") for c in _BUSINESS + ("processing_timestamp",)])
     compared = enriched.join(prev, "txn_id", "left")
     same = F.lit(True)
     for c in _BUSINESS:
         same = same & F.col(c).eqNullSafe(F.col(f"__old_{c}"))
     present = F.col("__old_status").isNotNull()
     kept_ts = F.when(present & same, F.col("__old_processing_timestamp")).otherwise(F.col("processing_timestamp"))
-    updated = compared.withColumn("processing_timestamp", kept_ts).select(*MERGED_COLUMNS)
-    merged = untouched.select(*MERGED_COLUMNS).unionByName(updated).checkpoint(eager=True)
-    save(merged, target, mode="overwrite")
-    return count_rows(spark, target)
+    updated = compared.withColumn("processing_timestamp", kept_ts).select(*MERGED_COLUMNS, "txn_day")
+    rebuilt = untouched.select(*MERGED_COLUMNS, "txn_day").unionByName(updated)
+    empty_days = spark.createDataFrame([(d,) for d in days], "txn_day date").join(
+        rebuilt.select("txn_day").distinct(), "txn_day", "left_anti"
+    )
+    markers = empty_days.select(*[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in MERGED_COLUMNS], "txn_day")
+    merged = rebuilt.unionByName(markers).hint("rebalance", "txn_day").checkpoint(eager=True)
+    mark_load(spark, target, "loading")
+    save(merged, target, mode="overwrite", partition_by=["txn_day"], partition_overwrite="dynamic")
+    mark_load(spark, target, "committed")
+    return merged.where(F.col("txn_id").isNotNull()).count()
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The merged table: one row per txn_id, marker rows of emptied days left out."""
+    return read_loaded(spark, target).where(F.col("txn_id").isNotNull()).select(*MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -166,9 +166,9 @@ def test_merge_rerun_changes_nothing(spark, sf001):
     target = sinks.new_location(spark, "merged")
     loads.merge_by_txn_id(spark, txns, custs, target, run_ts=datetime(2025, 8, 1, tzinfo=timezone.utc))
     snapshot = sinks.new_location(spark, "merged_snapshot")
-    sinks.save(sinks.read_loaded(spark, target), snapshot, mode="errorifexists")
+    sinks.save(loads.read_merged(spark, target), snapshot, mode="errorifexists")
     loads.merge_by_txn_id(spark, txns, custs, target, run_ts=datetime(2025, 9, 1, tzinfo=timezone.utc))
-    before, after = sinks.read_loaded(spark, snapshot), sinks.read_loaded(spark, target)
+    before, after = sinks.read_loaded(spark, snapshot), loads.read_merged(spark, target)
     assert before.count() == after.count()
     assert before.exceptAll(after).count() == 0
     assert after.groupBy("txn_id").count().where("count > 1").count() == 0
@@ -196,3 +196,29 @@ def test_first_arrivals_pick_earliest(spark):
     )
     got = {r.txn_id: r.amount for r in versions.first_arrivals(df).collect()}
     assert got == {1: 5.0, 2: 3.0}
+
+
+def test_merge_deletes_and_empties_days(spark):
+    schema = "txn_id long, customer_id string, transaction_date timestamp, amount double, ingested_at timestamp"
+    custs = spark.createDataFrame(
+        [("C1", "Ann", True, datetime(2024, 1, 1))], "customer_id string, customer_name string, active boolean, updated_at timestamp"
+    )
+    day1, day2 = datetime(2025, 2, 1, 10), datetime(2025, 2, 2, 10)
+    first = spark.createDataFrame(
+        [(1, "C1", day1, 10.0, datetime(2025, 2, 3)), (2, "C1", day2, 20.0, datetime(2025, 2, 3)),
+         (3, "C1", day2, 30.0, datetime(2025, 2, 3))],
+        schema,
+    )
+    # Later arrivals: txn 1 corrected, txn 2 and 3 refunded to zero (no longer loaded).
+    later = spark.createDataFrame(
+        [(1, "C1", day1, 11.0, datetime(2025, 2, 4)), (2, "C1", day2, 0.0, datetime(2025, 2, 4)),
+         (3, "C1", day2, None, datetime(2025, 2, 4))],
+        schema,
+    )
+    target = sinks.new_location(spark, "merge_days")
+    loads.merge_by_txn_id(spark, first, custs, target, "2025-01-01", run_ts=datetime(2025, 2, 3, tzinfo=timezone.utc))
+    assert sorted(r.txn_id for r in loads.read_merged(spark, target).collect()) == [1, 2, 3]
+    loads.merge_by_txn_id(spark, first.unionByName(later), custs, target, "2025-01-01",
+                          run_ts=datetime(2025, 2, 4, tzinfo=timezone.utc))
+    rows = loads.read_merged(spark, target).collect()
+    assert [(r.txn_id, r.amount) for r in rows] == [(1, 11.0)]
