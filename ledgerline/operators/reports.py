@@ -1,8 +1,8 @@
 """Reports over loaded rows and over the whole feed.
 
 Totals are hash aggregations with partial (map-side) combining.  Exact
-percentiles count rows per distinct amount first, so the ordered pass per
-tier runs over distinct amounts, not over rows.  Approximate reports use
+percentiles count rows per distinct amount first and then run ordered
+counts in value blocks, so no tier is handled by a single task.  Approximate reports use
 Spark's sketches (HyperLogLog, quantile summaries), whose per-group state has
 a fixed size.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_date, utc_month
+from ledgerline.operators.ordered import cumulative_counts
 
 
 def daily_totals(loaded: DataFrame) -> DataFrame:
@@ -83,15 +84,14 @@ def exact_percentiles(
 ) -> DataFrame:
     """Nearest-rank percentiles per group: the smallest v with at least p% of values <= v.
 
-    Rows are first counted per (group, value); a running count over each
-    group's distinct values in ascending order then finds each percentile.
+    Rows are first counted per (group, value); running counts over each
+    group's distinct values (see :mod:`ledgerline.operators.ordered`, which
+    keeps a large group off a single task) then find each percentile.
     ``percents`` are whole percentages, so the rank test is exact integer
     arithmetic.  Null values are ignored.  Columns: ``group, row_count, p<N>...``.
     """
     counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
-    w_run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(group)
-    running = counted.withColumn("__cum", F.sum("__n").over(w_run)).withColumn("__total", F.sum("__n").over(w_all))
+    running = cumulative_counts(counted, [group], value, "__n", output="__cum", total="__total")
     aggs = [
         F.min(F.when(F.col("__cum") * F.lit(100) >= F.col("__total") * F.lit(p), F.col(value))).alias(f"p{p}")
         for p in percents

@@ -222,3 +222,29 @@ def test_merge_deletes_and_empties_days(spark):
                           run_ts=datetime(2025, 2, 4, tzinfo=timezone.utc))
     rows = loads.read_merged(spark, target).collect()
     assert [(r.txn_id, r.amount) for r in rows] == [(1, 11.0)]
+
+
+def test_cumulative_counts_match_brute_force(spark):
+    from ledgerline.operators.ordered import cumulative_counts
+
+    # Values across signs, magnitudes, ties and a NaN, invented for the test.
+    values = [-1e6, -250.5, -3.0, -0.01, 0.0, 0.0, 0.01, 1.0, 1.0, 2.5, 99.99, 100.0, 1e5, 3e9, float("nan")]
+    rows = [("g1", v, i % 3 + 1) for i, v in enumerate(values)] + [("g2", 5.0, 2), ("g2", -5.0, 1)]
+    df = spark.createDataFrame(rows, "g string, v double, n long").groupBy("g", "v").agg(F.sum("n").alias("n"))
+    data = [(r.g, r.v, r.n) for r in df.collect()]
+
+    def key(v):
+        return (1, 0.0) if v != v else (0, v)
+
+    for descending in (False, True):
+        got = {
+            (r.g, key(r.v)): (r.c, r.t)
+            for r in cumulative_counts(df, ["g"], "v", "n", descending=descending, output="c", total="t").collect()
+        }
+        for g, v, _ in data:
+            same = [(vv, nn) for gg, vv, nn in data if gg == g]
+            if descending:
+                want = sum(nn for vv, nn in same if key(vv) >= key(v))
+            else:
+                want = sum(nn for vv, nn in same if key(vv) <= key(v))
+            assert got[(g, key(v))] == (want, sum(nn for _, nn in same))
