@@ -146,8 +146,12 @@ def qualified_versions(
     run_ts: datetime,
     hot_keys: Mapping[str, int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(txn_ids seen in ``arrivals``, enriched current versions that qualify)."""
-    current = dedup_transactions(arrivals)
+    """(txn_ids seen in ``arrivals``, enriched current versions that qualify).
+
+    The current versions are computed once and kept in the shared checkpoint
+    folder, since both results and the merge built on them read them again.
+    """
+    current = dedup_transactions(arrivals).checkpoint(eager=True)
     seen = current.select("txn_id")
     start = utc_instant(batch_date)
     candidates = filter_positive_amount(current.where(F.col("transaction_date") >= start))

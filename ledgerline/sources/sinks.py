@@ -17,7 +17,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists", "error", "default")
 
@@ -81,39 +80,62 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     save(df, path, mode=mode, fmt="parquet", compression="snappy")
 
 
-_STATE_SCHEMA = StructType([StructField("state", StringType()), StructField("at", TimestampType())])
-
-
 def _state_location(path: str) -> str:
     return f"{path.rstrip('/')}/_load_state"
 
 
-def mark_load(spark: SparkSession, path: str, state: str) -> None:
-    """Record ``loading`` before and ``committed`` after a load that publishes no ``_SUCCESS``
-    marker of its own (dynamic partition overwrite).  The record lives in a hidden
-    folder of the target, which readers of the data skip."""
-    row = spark.createDataFrame([(state, datetime.now(timezone.utc))], _STATE_SCHEMA)
-    row.coalesce(1).write.mode("overwrite").json(_state_location(path))
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop filesystem of its scheme."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _filesystem(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def mark_load(spark: SparkSession, path: str, state: str) -> None:
+    """Record ``loading`` before and ``committed`` after a load that publishes no ``_SUCCESS``
+    marker of its own (dynamic partition overwrite).
+
+    The record is one small file in a hidden folder of the target (readers of
+    the data skip names starting with ``_``), replaced as a whole on each call.
+    """
+    if state not in ("loading", "committed"):
+        raise ValueError(f"unknown load state {state!r}")
+    hadoop_path, fs = _filesystem(spark, f"{_state_location(path)}/state")
+    stream = fs.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(f"{state} {datetime.now(timezone.utc).isoformat()}\n".encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def _read_state(spark: SparkSession, path: str) -> str | None:
+    hadoop_path, fs = _filesystem(spark, f"{_state_location(path)}/state")
+    if not fs.exists(hadoop_path):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hadoop_path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return (line or "").split(" ", 1)[0]
+
+
 def is_loaded(spark: SparkSession, path: str) -> bool:
     """True when the last load of ``path`` completed.
 
     A recorded load state decides when present; otherwise the ``_SUCCESS``
     marker that Spark writes at job commit.
     """
-    state_dir = _state_location(path)
-    if path_exists(spark, state_dir):
-        state = spark.read.schema(_STATE_SCHEMA).json(state_dir).first()
-        return state is not None and state["state"] == "committed"
+    state = _read_state(spark, path)
+    if state is not None:
+        return state == "committed"
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
