@@ -157,7 +157,3 @@ def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
 def count_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """One-row DataFrame ``total_records``: the rows the target holds."""
     return read_loaded(spark, path, fmt).agg(F.count(F.lit(1)).alias("total_records"))
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
