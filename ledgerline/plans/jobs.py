@@ -45,26 +45,32 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def scan_transactions(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Incremental extract: customer_id, transaction_date and amount of every row on or after ``batch_date`` with a positive amount."""
     return filters.scan_transactions(tables.read_transactions(spark, tables_dir), batch_date)
 
 
 def scan_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension extract: id and name of every active customer row, repeats kept."""
     return filters.scan_active_customers(tables.read_customers(spark, tables_dir))
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction feed read from its Parquet location with the stored schema."""
     return tables.scan_parquet(spark, tables.table_path(tables_dir, "transaction_log"))
 
 
 def filter_since(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Transactions on or after ``batch_date`` (00:00 UTC, inclusive); null dates drop."""
     return filters.filter_since(tables.read_transactions(spark, tables_dir), batch_date)
 
 
 def filter_positive_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with a positive amount; zero, negative and null drop."""
     return filters.filter_positive_amount(tables.read_transactions(spark, tables_dir))
 
 
 def filter_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows flagged active; false and unknown flags drop."""
     return filters.filter_active(tables.read_customers(spark, tables_dir))
 
 
@@ -74,22 +80,27 @@ def filter_active(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction with ``is_valid`` 1 when its amount is present, else 0."""
     return quality.flag_valid(tables.read_transactions(spark, tables_dir))
 
 
 def stamp_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction with the constant status ``PROCESSED``."""
     return enrich.stamp_status(tables.read_transactions(spark, tables_dir))
 
 
 def stamp_time(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Every transaction with one shared ``processing_timestamp`` (``run_ts`` when pinned)."""
     return enrich.stamp_time(tables.read_transactions(spark, tables_dir), run_ts)
 
 
 def lookup_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction with its customer tier from the fixed mapping (Unknown otherwise)."""
     return enrich.lookup_category(tables.read_transactions(spark, tables_dir))
 
 
 def udf_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tier lookup done by a user rule over a mapping shared with all workers."""
     return enrich.udf_category(tables.read_transactions(spark, tables_dir))
 
 
@@ -120,14 +131,17 @@ def salted_join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salt_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction with a deterministic salt ``<customer_id>_<0..9>`` to spread hot keys."""
     return layout.salt_key(tables.read_transactions(spark, tables_dir))
 
 
 def repartition_salted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed hash-partitioned 16 ways by its salt; rows unchanged."""
     return layout.repartition_salted(tables.read_transactions(spark, tables_dir))
 
 
 def coalesce_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed merged into at most four partitions without a shuffle; rows unchanged."""
     return layout.coalesce_output(tables.read_transactions(spark, tables_dir))
 
 
@@ -146,10 +160,12 @@ def cache_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Customer ids holding at least ``min_share`` of all transaction rows (null ids as one group)."""
     return skew.hot_key_report(tables.read_transactions(spark, tables_dir), "customer_id", min_share)
 
 
 def approx_hot_keys(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Heavy customer ids from one bounded-memory pass, with over-estimates of their row counts."""
     return skew.approx_hot_keys(tables.read_transactions(spark, tables_dir), "customer_id", min_share)
 
 
@@ -180,12 +196,14 @@ def project_output(spark: SparkSession, tables_dir: str, batch_date: str = DEFAU
 
 
 def count_validity(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Invalid (null amount) and processed (amount present) rows of the transform's output."""
     return quality.count_validity(process_transactions(spark, tables_dir, batch_date))
 
 
 def run_batch_into(
     spark: SparkSession, tables_dir: str, target: str, batch_date: str = DEFAULT_BATCH_DATE, mode: str = "overwrite"
 ) -> batch.BatchReport:
+    """Run the whole job over a tables folder into ``target`` and return its counters."""
     txns, custs = _inputs(spark, tables_dir)
     return batch.run_batch(spark, txns, custs, target, batch_date, mode=mode)
 
@@ -225,6 +243,7 @@ def run_batch_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All customers written to a new target, the active ones appended, read back."""
     custs = tables.read_customers(spark, tables_dir)
     target = sinks.new_location(spark, "customers_copy")
     sinks.save(custs, target, mode="append")
@@ -233,6 +252,7 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All customers written to a new target, overwritten by the active ones, read back."""
     custs = tables.read_customers(spark, tables_dir)
     target = sinks.new_location(spark, "customers_copy")
     sinks.save(custs, target, mode="overwrite")
@@ -241,6 +261,7 @@ def sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed written as Snappy Parquet to a new folder and read back."""
     target = sinks.new_location(spark, "transaction_log_copy")
     sinks.write_parquet(tables.read_transactions(spark, tables_dir), target)
     return sinks.read_loaded(spark, target)
@@ -257,22 +278,27 @@ def current_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every transaction: latest arrival wins, repeats collapse."""
     return current_transactions(spark, tables_dir)
 
 
 def exact_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered more than once, identical in every column, with their number of copies."""
     return versions.exact_duplicates(tables.read_transactions(spark, tables_dir))
 
 
 def conflicting_transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that arrived in two or more versions, with first and current amounts."""
     return versions.conflicting_versions(tables.read_transactions(spark, tables_dir))
 
 
 def latest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per customer id: the latest version."""
     return versions.latest_customers(tables.read_customers(spark, tables_dir))
 
 
 def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids with more than one row, which multiply transactions in the join."""
     return versions.duplicate_customers(tables.read_customers(spark, tables_dir))
 
 
@@ -282,24 +308,29 @@ def duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and nulls per column of the feed and of the customer dimension."""
     txns, custs = _inputs(spark, tables_dir)
     return profile.null_profile({"transaction_log": txns, "customers": custs})
 
 
 def customer_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct ids of the customer dimension per ``active`` value."""
     return profile.customer_activity_counts(tables.read_customers(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 86_400) -> DataFrame:
+    """Per transaction day: rows, rows landing later than ``max_delay_seconds``, and the largest delay."""
     return profile.late_arrivals(tables.read_transactions(spark, tables_dir), max_delay_seconds)
 
 
 def orphan_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction customer ids that match no customer row at all, with counts and time range."""
     txns, custs = _inputs(spark, tables_dir)
     return profile.orphan_customer_ids(txns, custs)
 
 
 def near_match_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that miss every customer exactly but match one after trimming and upper-casing."""
     txns, custs = _inputs(spark, tables_dir)
     return profile.near_match_customer_ids(txns, custs)
 
@@ -313,6 +344,7 @@ def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether both inputs carry the columns and types the job needs (reads no rows)."""
     txns, custs = _inputs(spark, tables_dir)
     return quality.check_input_schema(spark, {"transaction_log": txns, "customers": custs})
 
@@ -323,6 +355,7 @@ def check_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classified_transactions(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Every transaction with ``reason``: the first rule it breaks, or ``loaded``."""
     txns, custs = _inputs(spark, tables_dir)
     active = filters.filter_active(custs).select("customer_id")
     plan = batch.resolve_skew(txns, active.distinct(), "auto")
@@ -337,6 +370,7 @@ def quarantine_invalid(spark: SparkSession, tables_dir: str, batch_date: str = D
 
 
 def validity_by_reason(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Transaction rows per quarantine reason, plus the rows that load."""
     return quality.validity_by_reason(classified_transactions(spark, tables_dir, batch_date))
 
 
@@ -355,38 +389,47 @@ def loaded_rows(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction day of the loaded rows: rows, amount total, distinct customers."""
     return reports.daily_totals(loaded_rows(spark, tables_dir))
 
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tier of the loaded rows: rows, amount total and average, distinct customers."""
     return reports.category_totals(loaded_rows(spark, tables_dir))
 
 
 def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer of the loaded rows: rows, amount total, first and last transaction time."""
     return reports.customer_spend(loaded_rows(spark, tables_dir))
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the largest total amount among the loaded rows."""
     return reports.top_customers_by_spend(loaded_rows(spark, tables_dir), k)
 
 
 def amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank p50, p90 and p99 of amount per tier of the loaded rows."""
     return reports.amount_percentiles(loaded_rows(spark, tables_dir))
 
 
 def category_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and amount of the loaded rows per tier and day, per tier, and overall."""
     return reports.category_daily_rollup(loaded_rows(spark, tables_dir))
 
 
 def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of the whole feed: customers with a positive transaction, rows and amount."""
     return reports.monthly_active_customers(tables.read_transactions(spark, tables_dir))
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the whole feed: estimated distinct customers (HLL sketch) and exact rows."""
     return reports.approx_distinct_customers_per_day(tables.read_transactions(spark, tables_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of positive transactions: approximate q50, q90 and q99 of amount."""
     return reports.approx_amount_quantiles(tables.read_transactions(spark, tables_dir))
 
 
@@ -396,14 +439,17 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_batch_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run of the run log: the requested batch date, whether it is valid, and its start instant."""
     return runlog.validate_batch_dates(tables.read_job_runs(spark, tables_dir))
 
 
 def pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid batch starts no run has completed, with attempts and the latest status."""
     return runlog.pending_batches(tables.read_job_runs(spark, tables_dir))
 
 
 def job_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job name: runs, outcome counts and mean duration of finished runs."""
     return runlog.job_run_stats(tables.read_job_runs(spark, tables_dir))
 
 
@@ -420,26 +466,32 @@ def _current_with(spark: SparkSession, tables_dir: str, *required: str) -> DataF
 
 
 def running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running balance per customer over current transaction versions, in time order."""
     return history.running_spend(_current_with(spark, tables_dir, "customer_id", "transaction_date", "amount"))
 
 
 def previous_transaction_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current transaction's previous transaction of the same customer and the gap in seconds."""
     return history.previous_transaction_gap(_current_with(spark, tables_dir, "customer_id", "transaction_date"))
 
 
 def rolling_7day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and active day: the day's total and the total over that day and the six before."""
     return history.rolling_7day_spend(_current_with(spark, tables_dir, "customer_id", "transaction_date", "amount"))
 
 
 def rank_within_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current transaction's rank by amount within its customer, largest first."""
     return history.rank_within_customer(_current_with(spark, tables_dir, "customer_id", "amount"))
 
 
 def first_last_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: first and most recent current transaction with their ids."""
     return history.first_last_transaction(_current_with(spark, tables_dir, "customer_id", "transaction_date"))
 
 
 def top3_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day, the three customers with the largest positive spend."""
     cur = _current_with(spark, tables_dir, "customer_id", "transaction_date").where(F.col("amount") > F.lit(0.0))
     return history.top_customers_per_day(cur, 3)
 
