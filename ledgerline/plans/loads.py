@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
@@ -192,11 +192,10 @@ def merge_by_txn_id(
     instant = run_instant(run_ts)
     seen, enriched = qualified_versions(arrivals, customers, batch_date, instant, hot_keys)
     enriched = enriched.withColumn("txn_day", utc_date("transaction_date"))
-    stored = (
-        read_loaded(spark, target).select(*MERGED_COLUMNS, "txn_day")
-        if is_loaded(spark, target)
-        else spark.createDataFrame([], enriched.schema)
-    )
+    if not is_loaded(spark, target):
+        # Nothing stored yet: the qualifying versions are the whole table.
+        return _write_days(spark, enriched, target)
+    stored = read_loaded(spark, target).select(*MERGED_COLUMNS, "txn_day")
     # Touched days: at most the days of the data's time span, so a small list.
     again = stored.select("txn_id", "txn_day").join(seen, "txn_id", "left_semi").select("txn_day")
     days = [r[0] for r in again.unionByName(enriched.select("txn_day")).distinct().collect()]
@@ -217,11 +216,19 @@ def merge_by_txn_id(
         rebuilt.select("txn_day").distinct(), "txn_day", "left_anti"
     )
     markers = empty_days.select(*[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in MERGED_COLUMNS], "txn_day")
+    # The rebuilt days replace files they were read from: materialise them first.
     merged = rebuilt.unionByName(markers).hint("rebalance", "txn_day").checkpoint(eager=True)
+    return _write_days(spark, merged, target)
+
+
+def _write_days(spark: SparkSession, rows: DataFrame, target: str) -> int:
+    """Replace the ``txn_day`` partitions present in ``rows``; return the rows written (markers aside)."""
+    obs = Observation()
+    observed = rows.hint("rebalance", "txn_day").observe(obs, F.count(F.col("txn_id")).alias("rows"))
     mark_load(spark, target, "loading")
-    save(merged, target, mode="overwrite", partition_by=["txn_day"], partition_overwrite="dynamic")
+    save(observed, target, mode="overwrite", partition_by=["txn_day"], partition_overwrite="dynamic")
     mark_load(spark, target, "committed")
-    return merged.where(F.col("txn_id").isNotNull()).count()
+    return int(obs.get.get("rows", 0) or 0)
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
