@@ -25,6 +25,7 @@ from ledgerline.operators.filters import filter_since, scan_active_customers, sc
 from ledgerline.operators.layout import coalesce_output, repartition_salted
 from ledgerline.operators.quality import observe_validity, require_input_schema
 from ledgerline.operators.skew import JoinPlan, plan_join, planned_join
+from ledgerline.sources.jdbc import JdbcTable
 from ledgerline.sources.sinks import count_rows, save
 
 # How the customer join is planned: "auto" broadcasts the customer side when
@@ -149,7 +150,7 @@ class BatchReport:
     invalid_records: int
     processed_records: int
     total_records: int
-    target: str
+    target: object
     processing_timestamp: datetime
 
     def to_row(self) -> tuple:
@@ -174,7 +175,7 @@ def run_batch(
     spark: SparkSession,
     transactions: DataFrame,
     customers: DataFrame,
-    target: str,
+    target: str | JdbcTable,
     batch_date: str | date | datetime = DEFAULT_BATCH_DATE,
     mode: str = "overwrite",
     run_ts: datetime | None = None,
@@ -195,7 +196,9 @@ def run_batch(
        session's broadcast threshold; otherwise hot keys are salted in a
        shuffle join.
     4. Load with ``mode`` (``overwrite`` replaces the whole target), counting
-       invalid and processed rows in the same pass.
+       invalid and processed rows in the same pass.  ``target`` is a file
+       location (``fmt``, Parquet by default) or a
+       :class:`~ledgerline.sources.jdbc.JdbcTable`.
     5. Count the target as read back; after an overwrite it must equal
        invalid + processed, else :class:`LoadCheckError`.
     """
@@ -215,11 +218,14 @@ def run_batch(
         output_partitions=output_partitions,
     )
     observed, obs = observe_validity(out)
-    save(observed, target, mode=mode, fmt=fmt)
+    if isinstance(target, JdbcTable):
+        target.save(observed, mode)
+    else:
+        save(observed, target, mode=mode, fmt=fmt)
     metrics = obs.get
     invalid = int(metrics.get("invalid_records", 0) or 0)
     processed = int(metrics.get("processed_records", 0) or 0)
-    total = count_rows(spark, target, fmt)
+    total = target.count(spark) if isinstance(target, JdbcTable) else count_rows(spark, target, fmt)
     if mode.lower() == "overwrite" and total != invalid + processed:
         raise LoadCheckError(f"target {target} holds {total} rows, expected {invalid + processed}")
     return BatchReport(start.date(), invalid, processed, total, target, instant)

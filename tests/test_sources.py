@@ -103,3 +103,24 @@ def test_jdbc_partitioned_read_covers_every_row(spark):
     assert_same_rows(_rows(parts.toDF("ID", "V")), _rows(df))
     with pytest.raises(ValueError):
         jdbc.scan_query(spark, url, "SELECT id FROM nums", DERBY, partition_column="ID")
+
+
+def test_run_batch_into_a_database_table(spark, data_root):
+    from datetime import datetime, timezone
+
+    from ledgerline.plans.batch import run_batch
+
+    tables_dir = f"{data_root}/sf0.001"
+    txns, custs = read_transactions(spark, tables_dir), read_customers(spark, tables_dir)
+    run_ts = datetime(2025, 6, 1, tzinfo=timezone.utc)
+    table = jdbc.JdbcTable(_derby_url(), "processed_transactions", DERBY)
+    first = run_batch(spark, txns, custs, table, "2025-03-01", run_ts=run_ts)
+    report = run_batch(spark, txns, custs, table, "2025-01-01", run_ts=run_ts)
+    assert first.total_records < report.total_records
+    file_target = sinks.new_location(spark, "processed_transactions")
+    file_report = run_batch(spark, txns, custs, file_target, "2025-01-01", run_ts=run_ts)
+    assert (report.invalid_records, report.processed_records, report.total_records) == (
+        file_report.invalid_records, file_report.processed_records, file_report.total_records)
+    from_db = table.read(spark)
+    assert [c.lower() for c in from_db.columns] == sinks.read_loaded(spark, file_target).columns
+    assert_same_rows(_rows(from_db.toDF(*[c.lower() for c in from_db.columns])), _rows(sinks.read_loaded(spark, file_target)))
