@@ -63,6 +63,11 @@ def hot_key_estimates(
     return n, hot
 
 
+def salt_buckets(rows: int, min_buckets: int = 10, rows_per_bucket: int = 2_000_000) -> int:
+    """Salt buckets for a hot key of ``rows`` rows: about ``rows_per_bucket`` per bucket, at least ``min_buckets``."""
+    return max(min_buckets, -(-rows // rows_per_bucket))
+
+
 def detect_hot_keys(
     transactions: DataFrame,
     key: str = "customer_id",
@@ -77,7 +82,7 @@ def detect_hot_keys(
     spread; the join result does not depend on it.
     """
     _, hot = hot_key_estimates(transactions, key, min_share)
-    return {k: max(min_buckets, -(-count // rows_per_bucket)) for k, count in hot}
+    return {k: salt_buckets(count, min_buckets, rows_per_bucket) for k, count in hot}
 
 
 def resolve_skew(

@@ -339,7 +339,9 @@ def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions the job's inner join drops: no active customer row with exactly their id."""
     txns, custs = _inputs(spark, tables_dir)
     active = filters.filter_active(custs).select("customer_id")
-    plan = batch.resolve_skew(txns, active.distinct(), "auto")
+    # The raw active rows bound the distinct ids from above and let the size
+    # check stop early; measuring after distinct() would aggregate the whole dimension.
+    plan = batch.resolve_skew(txns, active, "auto")
     return skew.anti_join_split(txns, active, "customer_id", plan)
 
 
@@ -358,7 +360,9 @@ def classified_transactions(spark: SparkSession, tables_dir: str, batch_date: st
     """Every transaction with ``reason``: the first rule it breaks, or ``loaded``."""
     txns, custs = _inputs(spark, tables_dir)
     active = filters.filter_active(custs).select("customer_id")
-    plan = batch.resolve_skew(txns, active.distinct(), "auto")
+    # The raw active rows bound the distinct ids from above and let the size
+    # check stop early; measuring after distinct() would aggregate the whole dimension.
+    plan = batch.resolve_skew(txns, active, "auto")
     return quality.classify_transactions(txns, active, batch_date, hot_keys=plan)
 
 
@@ -505,7 +509,8 @@ def enrich_with_latest_customer(spark: SparkSession, tables_dir: str, batch_date
     """The job's rows against the current version of each customer only."""
     txns, custs = _inputs(spark, tables_dir)
     latest = versions.latest_customers(custs)
-    plan = batch.resolve_skew(filters.scan_transactions(txns, batch_date), filters.scan_active_customers(latest), "auto")
+    # Sized on the customer rows, an upper bound of the latest versions.
+    plan = batch.resolve_skew(filters.scan_transactions(txns, batch_date), custs.select("customer_id", "customer_name"), "auto")
     return loads.enrich_with_latest_customer(txns, latest, batch_date, hot_keys=plan)
 
 
@@ -531,7 +536,8 @@ def upsert_processed_transactions(
 ) -> DataFrame:
     """Merge the rows ingested before ``cutoff``, then merge all rows, into one target keyed by txn_id."""
     txns, custs = _inputs(spark, tables_dir)
-    hot = batch.resolve_skew(txns, loads.latest_active_customers(custs), "auto")
+    # Sized on the active rows, an upper bound of the latest active versions.
+    hot = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
     target = sinks.new_location(spark, "processed_by_txn")
     early = txns.where(F.col("ingested_at") < utc_instant(cutoff))
     loads.merge_by_txn_id(spark, early, custs, target, batch_date, hot_keys=hot)
@@ -590,7 +596,7 @@ def join_plan_report(spark: SparkSession, tables_dir: str, batch_date: str = DEF
     limit = skew.broadcast_limit(spark)
     size = skew.measured_size(active, limit)
     n, hot = batch.hot_key_estimates(extract)
-    buckets = batch.detect_hot_keys(extract) if hot else {}
+    buckets = {k: batch.salt_buckets(c) for k, c in hot}
     common = (size is not None, size, limit)
     rows = [(k, c, c / n if n else None, buckets.get(k), *common) for k, c in hot] or [(None, None, None, None, *common)]
     return spark.createDataFrame(rows, JOIN_PLAN_SCHEMA)
