@@ -105,7 +105,12 @@ def udf_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All transactions joined to all customer rows, hot keys salted."""
+    """All transactions joined to all customer rows (any active flag) on exact customer_id.
+
+    The customer side is broadcast when its measured size is under the
+    session's broadcast limit; otherwise the join shuffles with hot keys
+    spread over salt buckets.
+    """
     txns, custs = _inputs(spark, tables_dir)
     plan = batch.resolve_skew(txns, custs, "auto")
     joined = skew.planned_join(txns, custs, "customer_id", plan)
