@@ -181,3 +181,23 @@ def test_join_plan_report_lists_the_hot_keys(spark, sf001):
         assert r.broadcast is True and r.customer_side_bytes <= r.broadcast_limit_bytes
         assert r.salt_buckets >= 10
         assert abs(r.est_rows - exact[r.customer_id]) <= 0.01 * n
+
+
+def test_without_broadcast_the_job_salts_and_loads_the_same_rows(spark, sf001, feed, customers):
+    from ledgerline.plans.batch import resolve_skew
+    from ledgerline.plans.reference_sql import reference_sql
+    from tests.frames import duckdb_rows
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        extract, active = scan_transactions(feed), scan_active_customers(customers)
+        plan = resolve_skew(extract, active, "auto")
+        assert not plan.broadcast and "C001" in plan.hot_keys
+        out = process_transactions(extract, active, hot_keys=plan)
+        physical = out._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in physical and "__salt" in physical
+        cols = [c for c in out.columns if c != "processing_timestamp"]
+        actual = Rows(cols, [tuple(r) for r in out.select(*cols).collect()])
+        assert_same_rows(actual, duckdb_rows(reference_sql("loaded_rows"), sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
