@@ -74,10 +74,16 @@ def plan_salting(
 
 
 def _buckets_column(key: Column, hot: Mapping[str, int]) -> Column:
+    """Salt buckets of a key: its entry in ``hot``, else 1 (a CASE chain, or a literal map for many keys)."""
+    if not hot:
+        return F.lit(1)
+    if len(hot) > 16:
+        pairs = [F.lit(x) for kv in hot.items() for x in kv]
+        return F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(1))
     expr = None
     for k, n in hot.items():
         expr = F.when(key == F.lit(k), F.lit(n)) if expr is None else expr.when(key == F.lit(k), F.lit(n))
-    return expr.otherwise(F.lit(1)) if expr is not None else F.lit(1)
+    return expr.otherwise(F.lit(1))
 
 
 def salted_join(
@@ -104,7 +110,7 @@ def salted_join(
         raise ValueError("salted_join supports inner and left joins")
     hot = dict(hot_keys or {})
     if not hot:
-        return left.join(right, on=key, how=how)
+        return left.join(right.hint(hint) if hint else right, on=key, how=how)
     k_left = F.col(key)
     n_left = _buckets_column(k_left, hot)
     by = spread_by if spread_by is not None else row_hash(left)

@@ -201,3 +201,11 @@ def test_without_broadcast_the_job_salts_and_loads_the_same_rows(spark, sf001, f
         assert_same_rows(actual, duckdb_rows(reference_sql("loaded_rows"), sf001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_join_with_many_hot_keys(feed, customers):
+    ids = [r.customer_id for r in feed.groupBy("customer_id").count().orderBy(F.desc("count")).limit(40).collect()]
+    hot = {k: 3 + i % 5 for i, k in enumerate(ids) if k is not None}
+    salted = skew.salted_join(feed, customers, "customer_id", hot)
+    plain = feed.join(customers, "customer_id")
+    assert_same_rows(_rows(salted.select(*plain.columns)), _rows(plain))
