@@ -1,6 +1,6 @@
 """Command line for the enrichment job.
 
-    spark-submit --py-files ledgerline.zip -m ledgerline \\
+    spark-submit --py-files ledgerline.zip ledgerline/__main__.py \\
         --transactions s3a://bucket/landing/transaction_log \\
         --customers s3a://bucket/landing/customers \\
         --target s3a://bucket/warehouse/processed_transactions \\
