@@ -28,6 +28,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--batch-date", default=DEFAULT_BATCH_DATE, help="first day to load, YYYY-MM-DD (UTC)")
     p.add_argument("--mode", default="overwrite", help="save mode: overwrite (default) or append")
     p.add_argument("--skew", default="auto", choices=["auto", "detect", "aqe"], help="customer join planning")
+    p.add_argument("--spread-partitions", type=int, default=None, help="redistribute rows by salt into N partitions")
+    p.add_argument("--output-partitions", type=int, default=None, help="cap the number of writers at N (no shuffle)")
     args = p.parse_args(argv)
     try:
         parse_batch_date(args.batch_date)
@@ -52,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         args.batch_date,
         mode=args.mode,
         skew=args.skew,
+        spread_partitions=args.spread_partitions,
+        output_partitions=args.output_partitions,
     )
     print(
         json.dumps(

@@ -28,6 +28,8 @@ def test_runs_the_job(data_root):
             "--customers", os.path.join(tables, "customers.parquet"),
             "--target", target,
             "--batch-date", "2025-01-01",
+            "--spread-partitions", "16",
+            "--output-partitions", "4",
         ],
         cwd=ROOT, capture_output=True, text=True, timeout=600,
     )
@@ -35,3 +37,5 @@ def test_runs_the_job(data_root):
     report = json.loads(out.stdout.strip().splitlines()[-1])
     assert report["invalid_records"] == 0
     assert report["total_records"] == report["processed_records"] > 0
+    files = [f for f in os.listdir(target) if f.endswith(".parquet")]
+    assert 0 < len(files) <= 4
