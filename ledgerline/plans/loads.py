@@ -217,7 +217,7 @@ def merge_by_txn_id(
     )
     markers = empty_days.select(*[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in MERGED_COLUMNS], "txn_day")
     # The rebuilt days replace files they were read from: materialise them first.
-    merged = rebuilt.unionByName(markers).hint("rebalance", "txn_day").checkpoint(eager=True)
+    merged = rebuilt.unionByName(markers).checkpoint(eager=True)
     return _write_days(spark, merged, target)
 
 
