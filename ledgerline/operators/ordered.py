@@ -53,7 +53,9 @@ def cumulative_counts(
     blocks = counted.withColumn("__block", value_block(value, per_octave))
     inside = Window.partitionBy(*group, "__block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = blocks.withColumn("__local", F.sum(count).over(inside))
-    sums = blocks.groupBy(*group, "__block").agg(F.sum(count).alias("__block_n"))
+    # A block's total is its largest running count (counts are positive); taken from
+    # the windowed rows, which are already partitioned by (group, block).
+    sums = local.groupBy(*group, "__block").agg(F.max("__local").alias("__block_n"))
     block_order = F.col("__block").desc() if descending else F.col("__block").asc()
     before = Window.partitionBy(*group).orderBy(block_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.withColumn("__offset", F.coalesce(F.sum("__block_n").over(before), F.lit(0)))
