@@ -44,8 +44,9 @@ def cumulative_counts(
 ) -> DataFrame:
     """Add ``output``: the sum of ``count`` over the group's rows whose value comes at or before this one.
 
-    ``counted`` has one row per (group, value) with its row ``count``;
-    ``descending`` orders largest first.  With ``total`` the group's whole
+    ``counted`` has one row per (group, value) with its row ``count`` (at
+    least 1, as produced by a ``groupBy(...).count()``); ``descending``
+    orders largest first.  With ``total`` the group's whole
     count is added too.
     """
     group = list(group)
