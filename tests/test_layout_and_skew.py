@@ -209,3 +209,11 @@ def test_salted_join_with_many_hot_keys(feed, customers):
     salted = skew.salted_join(feed, customers, "customer_id", hot)
     plain = feed.join(customers, "customer_id")
     assert_same_rows(_rows(salted.select(*plain.columns)), _rows(plain))
+
+
+def test_small_customer_side_is_broadcast_after_the_size_check(spark, sf001):
+    from ledgerline.plans import jobs
+
+    physical = jobs.join_customers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical or "BroadcastExchange" in physical
+    assert "__salt" not in physical
