@@ -217,3 +217,13 @@ def test_small_customer_side_is_broadcast_after_the_size_check(spark, sf001):
     physical = jobs.join_customers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in physical or "BroadcastExchange" in physical
     assert "__salt" not in physical
+
+
+def test_approx_hot_keys_treats_null_ids_as_one_key(spark):
+    # Made-up ids: nulls hold 30% of the rows, one id 20%, the rest spread thin.
+    rows = [(None,)] * 300 + [("K1",)] * 200 + [(f"K{i}",) for i in range(2, 502)]
+    df = spark.createDataFrame(rows, "customer_id string").repartition(3)
+    got = {r.customer_id: r.est_rows for r in skew.approx_hot_keys(df, min_share=0.05, capacity=50).collect()}
+    assert set(got) == {None, "K1"}
+    assert 300 <= got[None] <= 300 + 1000 // 51 + 1
+    assert 200 <= got["K1"] <= 200 + 1000 // 51 + 1
