@@ -9,6 +9,7 @@ written.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from ledgerline.operators.skew import JoinPlan, plan_join, planned_join
 from ledgerline.sources.jdbc import JdbcTable
 from ledgerline.sources.sinks import count_rows, save
 
+LOG = logging.getLogger("ledgerline.batch")
+
 # How the customer join is planned: "auto" broadcasts the customer side when
 # its measured size is under the session's broadcast threshold and otherwise
 # salts hot keys found with a one-pass sketch; "detect" always salts;
@@ -231,6 +234,10 @@ def run_batch(
     invalid = int(metrics.get("invalid_records", 0) or 0)
     processed = int(metrics.get("processed_records", 0) or 0)
     total = target.count(spark) if isinstance(target, JdbcTable) else count_rows(spark, target, fmt)
+    LOG.info(
+        "run_batch batch_date=%s mode=%s invalid_records=%d processed_records=%d total_records=%d target=%s",
+        start.date().isoformat(), mode, invalid, processed, total, target,
+    )
     if mode.lower() == "overwrite" and total != invalid + processed:
         raise LoadCheckError(f"target {target} holds {total} rows, expected {invalid + processed}")
     return BatchReport(start.date(), invalid, processed, total, target, instant)

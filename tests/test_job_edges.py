@@ -153,3 +153,17 @@ def test_missing_column_stops_the_job(spark, inputs):
 
 def test_load_check_error_is_a_runtime_error():
     assert issubclass(LoadCheckError, RuntimeError)
+
+
+def test_each_run_reports_its_counters(spark, inputs, caplog):
+    import logging
+
+    txns, custs = inputs
+    target = new_location(spark, "edge_target")
+    with caplog.at_level(logging.INFO, logger="ledgerline.batch"):
+        run_batch(spark, txns, custs, target, "2025-01-02", mode="append", run_ts=RUN_TS)
+        run_batch(spark, txns, custs, target, "2025-01-01", mode="append", run_ts=RUN_TS)
+    lines = [r.getMessage() for r in caplog.records if r.name == "ledgerline.batch"]
+    assert len(lines) == 2
+    assert "batch_date=2025-01-02" in lines[0] and "processed_records=2" in lines[0]
+    assert "batch_date=2025-01-01" in lines[1] and "total_records=5" in lines[1]
