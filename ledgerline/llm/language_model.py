@@ -24,8 +24,8 @@ from ledgerline.llm.columns import materialized, text_blocks
 from ledgerline.llm.words import word_digests
 
 END = np.uint64(0x45_4E_44)  # the token after the last word of a text
-CONTEXT = 5
-_BATCH, _NOISE = 512, 64
+CONTEXT = 4
+_BATCH, _NOISE = 1024, 32
 
 
 @dataclass
@@ -50,18 +50,24 @@ class LogBilinear:
             at += a.size
         return LogBilinear(*out)
 
-    def predict(self, before: np.ndarray) -> np.ndarray:
-        return np.einsum("bcd,cd->bd", self.context[before], self.distance)
+    def weights(self, before: np.ndarray) -> np.ndarray:
+        """What each entry counts in each prediction: a row for each of ``before``."""
+        out, row = np.zeros((len(before), len(self.context)), np.float32), np.arange(len(before))
+        for k in range(CONTEXT):
+            out[row, before[:, k]] += self.distance[k]
+        return out
 
     def log_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability after the ``CONTEXT`` words ``before`` it, nearest first."""
         out = np.empty(len(word), np.float32)
-        for a in range(0, len(word), 4096):
-            scores = self.predict(before[a : a + 4096]) @ self.target.T + self.bias
-            own = scores[np.arange(len(scores)), word[a : a + 4096]]
-            top = scores.max(axis=1)
-            np.exp(scores - top[:, None], out=scores)
-            out[a : a + 4096] = own - top - np.log(scores.sum(axis=1))
+        target = np.ascontiguousarray(self.target.T)
+        ones = np.ones(len(self.bias), np.float32)
+        for a in range(0, len(word), 1024):
+            scores = self.weights(before[a : a + 1024]) @ self.context @ target
+            scores += self.bias
+            own = scores[np.arange(len(scores)), word[a : a + 1024]]
+            np.minimum(scores, 80, out=scores)
+            out[a : a + 1024] = own - np.log(np.exp(scores, out=scores) @ ones)
         return out
 
 
@@ -71,7 +77,7 @@ def start_model(shares: np.ndarray, size: int = 16) -> LogBilinear:
     n = len(shares)
     return LogBilinear(
         (rng.standard_normal((n + 1, size)) * 0.1).astype(np.float32), np.zeros((n, size), np.float32),
-        np.full((CONTEXT, size), 1 / CONTEXT, np.float32), np.log(shares).astype(np.float32),
+        np.full(CONTEXT, 1 / CONTEXT, np.float32), np.log(shares).astype(np.float32),
     )
 
 
@@ -90,24 +96,30 @@ class Trainer:
         weights -= self.rate * gradient / np.sqrt(self.squares[k])
 
     def learn(self, before: np.ndarray, word: np.ndarray) -> None:
-        m, size = self.model, self.model.target.shape[1]
+        m, row = self.model, np.arange(len(word))
         noise = np.minimum(np.searchsorted(self.cumulative, self.rng.random(_NOISE)), len(self.cumulative) - 1)
-        vectors = m.context[before]
-        predicted = np.einsum("bcd,cd->bd", vectors, m.distance)
-        sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-        own = (sigmoid((predicted * m.target[word]).sum(axis=1) + m.bias[word] - self.noise_log[word]) - 1)
-        other = sigmoid(predicted @ m.target[noise].T + m.bias[noise] - self.noise_log[noise])
-        to_prediction = own[:, None] * m.target[word] + other @ m.target[noise]
-        cells = lambda rows: (rows[..., None] * size + np.arange(size)).ravel()
-        target = np.bincount(cells(word), (own[:, None] * predicted).ravel(), m.target.size).reshape(m.target.shape)
+        weights = m.weights(before)
+        targets, others = m.target[word], m.target[noise]
+        predicted = weights @ m.context
+        own = -_sigmoid(self.noise_log[word] - m.bias[word] - np.einsum("bd,bd->b", predicted, targets))
+        other = _sigmoid(predicted @ others.T + (m.bias[noise] - self.noise_log[noise]))
+        to_prediction = own[:, None] * targets + other @ others
+        context = weights.T @ to_prediction
+        by_word = to_prediction @ m.context.T
+        distance = np.array([by_word[row, before[:, k]].sum() for k in range(CONTEXT)])
+        weights.fill(0)
+        weights[row, word] = own
+        target = (weights.T @ predicted)[: len(m.bias)]
         np.add.at(target, noise, other.T @ predicted)
         bias = np.bincount(word, own, len(m.bias)) + np.bincount(noise, other.sum(axis=0), len(m.bias))
-        distance = np.einsum("bcd,bd->cd", vectors, to_prediction)
-        context = np.bincount(cells(before), (to_prediction[:, None, :] * m.distance).ravel(), m.context.size).reshape(m.context.shape)
         for k, (w, g) in enumerate(((m.context, context), (m.target, target), (m.distance, distance), (m.bias, bias))):
             self._update(k, w, g.astype(np.float32))
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 def tokens_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Word digests of each text and its end token, in blocks: (first row, digests, offsets)."""
     for first, _, data, offsets in text_blocks(texts):
@@ -211,7 +223,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", partial_m
     return start.filled(np.average([np.frombuffer(p.model, np.float32) for p in parts], axis=0, weights=[p.seen for p in parts]))
 
 
-def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", text: str = "text", known: int = 200_000, entries: int = 400) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", text: str = "text", known: int = 200_000, entries: int = 255) -> DataFrame:
     """Score every whole text with a model of the texts where ``learn_from`` holds.
 
     Returns per row: doc_id, held_out, n_tokens (words and one end), n_known (tokens that the training text

@@ -52,8 +52,8 @@ def text_features(texts: pa.Array, bits: int) -> Iterator[tuple[int, np.ndarray,
 
 
 def train_ftrl(
-    rows: list[tuple[np.ndarray, int]], bits: int, alpha: float = 0.1, beta: float = 1.0, l1: float = 1.0,
-    l2: float = 0.1, epochs: int = 4,
+    rows: list[tuple[np.ndarray, int]], bits: int, alpha: float = 2.0, beta: float = 1.0, l1: float = 10.0,
+    l2: float = 0.01, epochs: int = 5,
 ) -> ToxicityModel:
     """FTRL-proximal over (feature buckets, label) rows.  Without rows the model answers "not toxic"."""
     z, n = np.zeros(1 << bits), np.zeros(1 << bits)
@@ -71,7 +71,7 @@ def train_ftrl(
             z[x] = zx + g - (root - np.sqrt(nx)) / alpha * w
             n[x] = nx + g * g
             seen += g * g
-            intercept -= alpha * g / np.sqrt(seen)
+            intercept -= 0.1 * g / np.sqrt(seen)
     w = np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
     used = np.flatnonzero(w)
     return ToxicityModel(used, w[used], intercept, bits)

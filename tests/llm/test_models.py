@@ -31,8 +31,8 @@ def test_toxicity_of_odd_rows(spark, odd_texts):
 
 def test_probabilities_add_up_to_one():
     rng = np.random.default_rng(2)
-    model = LogBilinear(*(rng.standard_normal(s).astype(np.float32) for s in ((8, 3), (7, 3), (5, 3), (7,))))
-    before = rng.integers(0, 8, (1, 5))
+    model = LogBilinear(*(rng.standard_normal(s).astype(np.float32) for s in ((8, 3), (7, 3), (4,), (7,))))
+    before = rng.integers(0, 8, (1, 4))
     total = sum(np.exp(model.log_probabilities(before, np.array([w]))[0]) for w in range(7))
     assert total == pytest.approx(1, abs=1e-5)
 
