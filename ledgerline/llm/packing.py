@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-_MAX_WORDS = 600_000
+_MAX_WORDS = 900_000
 #: Penalties in tokens of padding: a cut between sentences, and one inside a sentence.
 SENTENCE_CUT, FORCED_CUT = 6, 48
 
@@ -44,8 +44,12 @@ class WordTokenizer:
         # A final full stop or comma after a letter is always a match of its own.
         heads = {w[:-1] if w[-1:] in b".," and w[:-1].decode().isalpha() else w for w in new}
         unknown = [w for w in heads if w not in self.words]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(unknown, encoded))
+        for k in range(0, len(unknown), 5000):
+            part = unknown[k : k + 5000]
+            encoded = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
+            self.words.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
         for w in new - heads:
             self.words[w] = self.words[w[:-1]] + self.words[w[-1:]]
 
