@@ -22,9 +22,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from ledgerline.llm.columns import small_batches
+
 #: How text is cut before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_MAX_CACHED = 800_000
+#: Words and states that one worker remembers.
+_MAX_WORDS, _MAX_STATES = 150_000, 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,8 +58,8 @@ class Transducer:
         self._reset()
 
     def _reset(self) -> None:
-        # A state: the token before the pending bytes, the pending bytes, and for each of their prefixes the last token.
-        self.states: list[tuple[bytes, bytes, tuple[bytes, ...]]] = [(b"", b"", (b"",))]
+        # A state: the token before the pending bytes, the pending bytes, and the length of the last token of each of their prefixes.
+        self.states: list[tuple[bytes, bytes, tuple[int, ...] | bytes]] = [(b"", b"", b"\0")]
         self.known = {self.states[0][:2]: 0}
         self.arcs: dict[int, tuple[int, bytes]] = {}
 
@@ -72,19 +75,19 @@ class Transducer:
         n = len(pending)
         for i in range(n):
             token = pending[i:]
-            if token in self.ranks and self.follows(last[i] if i else before, token):
+            if token in self.ranks and self.follows(pending[i - last[i] : i] if i else before, token):
                 break
         else:
             raise ValueError("the ranks do not describe a byte-level vocabulary")
-        last += (token,)
+        last = last + bytes((n - i,)) if n - i < 256 and isinstance(last, bytes) else (*last, n - i)
         written = b""
         while pending not in self.longer:
             first, n = self._first(last, len(pending)), len(pending)
-            if len(first) == n or any(pending[j:] in self.longer and self._first(last, j) != first for j in range(1, n)):
+            if first == n or any(pending[j:] in self.longer and self._first(last, j) != first for j in range(1, n)):
                 break
-            before = first
+            before, pending = pending[:first], pending[first:]
             written += self.ranks[before].to_bytes(4, "little")
-            pending, last = pending[len(before) :], (b"", *last[len(before) + 1 :])
+            last = last[first:]
         key = (before, pending)
         if key not in self.known:
             self.known[key] = len(self.states)
@@ -92,17 +95,20 @@ class Transducer:
         return self.known[key], written
 
     @staticmethod
-    def _first(last: tuple[bytes, ...], j: int) -> bytes:
-        while j > len(last[j]):
-            j -= len(last[j])
-        return last[j]
+    def _first(last: tuple[int, ...] | bytes, j: int) -> int:
+        """Length of the first token of the encoded prefix of ``j`` bytes."""
+        while j > last[j]:
+            j -= last[j]
+        return j
 
     def encode(self, piece: bytes) -> bytes:
         """Ids of a match, as little-endian unsigned 32-bit integers."""
         if piece in self.ranks:
             return self.ranks[piece].to_bytes(4, "little")
-        if len(self.arcs) > 4 * _MAX_CACHED:
+        if len(self.states) > _MAX_STATES:
             self._reset()
+        if len(self._follows) > _MAX_STATES:
+            self._follows.clear()
         arcs, state, out = self.arcs, 0, []
         for byte in piece:
             arc = arcs.get(state << 8 | byte)
@@ -114,8 +120,8 @@ class Transducer:
         _, pending, last = self.states[state]
         tail, j = [], len(pending)
         while j:
-            tail.append(self.ranks[last[j]].to_bytes(4, "little"))
-            j -= len(last[j])
+            tail.append(self.ranks[pending[j - last[j] : j]].to_bytes(4, "little"))
+            j -= last[j]
         return b"".join([*out, *reversed(tail)])
 
 
@@ -134,7 +140,7 @@ class Encoder:
         else:
             ids = b"".join([self.words.get(m) or self._word(m) for m in matches])
         if len(text) <= 64:
-            if len(self.words) >= _MAX_CACHED:
+            if len(self.words) >= _MAX_WORDS:
                 self.words.clear()
             self.words[text] = ids
         return ids
@@ -168,7 +174,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", tokens: s
 
     def encoded(batches):
         encoder = _encoder(ranks_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder.encode(t) if t else b"" for t in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, tokens])
 
@@ -203,7 +209,7 @@ def decode_tokens(docs: DataFrame, ranks_path: str, tokens: str = "tokens", text
 
     def decoded(batches):
         vocabulary = _vocabulary(ranks_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for value in batch.column(at).to_pylist():
                 ids = np.frombuffer(value or b"", "<u4")

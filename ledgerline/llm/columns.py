@@ -32,6 +32,13 @@ def text_blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int
         first = end
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that what is made from a batch stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: int = 1, max_rows: int | None = None) -> Iterator[pa.Table]:
     """Rows of sorted batches that agree in their first ``keys`` (integer, non-null) columns, one table per group.
 

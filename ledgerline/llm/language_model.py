@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import materialized, text_blocks
+from ledgerline.llm.columns import materialized, small_batches, text_blocks
 from ledgerline.llm.words import word_digests
 
 END = np.uint64(0x45_4E_44)  # the token after the last word of a text
@@ -242,30 +242,28 @@ def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", tex
     def scored(batches):
         words, model = shared.value
         row = TaskContext.get().partitionId() << 36
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
-                n = batch.num_rows
-                columns = {k: np.zeros(n) for k in ("n_tokens", "n_known", "weights", "tail_weights", "model")}
-                rare: list[list[int]] = [[] for _ in range(n)]
-                for first, digests, offsets in tokens_of(batch.column(1)):
-                    at, own = words.find(digests)
-                    entry = np.where(own, words.entries[at], 0) if len(words.entries) else np.zeros(len(digests), np.int64)
-                    weight = np.where(own, np.log10(words.counts[at] + 0.1), 0.0) if len(words.entries) else np.zeros(len(digests))
-                    chance = model.log_probabilities(contexts(entry, offsets, len(words.shares)), entry) / np.log(10)
-                    sums = lambda v: np.add.reduceat(v, offsets[:-1])
-                    part = slice(first, first + len(offsets) - 1)
-                    for k, v in (("n_tokens", np.ones(len(own))), ("n_known", own), ("weights", weight), ("tail_weights", weight * (entry == 0)), ("model", chance - np.log10(words.tail_mass) * (entry == 0))):
-                        columns[k][part] = sums(v.astype(np.float64))
-                    missing = digests.view(np.int64)[~own]
-                    cuts = np.searchsorted(np.flatnonzero(~own), offsets)
-                    for k in range(len(offsets) - 1):
-                        rare[first + k] = missing[cuts[k] : cuts[k + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + n)), batch.column(0), batch.column(2), *map(pa.array, columns.values()), pa.array(rare, pa.list_(pa.int64()))],
-                    ["row", "doc_id", "held_out", *columns, "rare"],
-                )
-                row += n
+        for batch in small_batches(batches):
+            n = batch.num_rows
+            columns = {k: np.zeros(n) for k in ("n_tokens", "n_known", "weights", "tail_weights", "model")}
+            rare: list[list[int]] = [[] for _ in range(n)]
+            for first, digests, offsets in tokens_of(batch.column(1)):
+                at, own = words.find(digests)
+                entry = np.where(own, words.entries[at], 0) if len(words.entries) else np.zeros(len(digests), np.int64)
+                weight = np.where(own, np.log10(words.counts[at] + 0.1), 0.0) if len(words.entries) else np.zeros(len(digests))
+                chance = model.log_probabilities(contexts(entry, offsets, len(words.shares)), entry) / np.log(10)
+                sums = lambda v: np.add.reduceat(v, offsets[:-1])
+                part = slice(first, first + len(offsets) - 1)
+                for k, v in (("n_tokens", np.ones(len(own))), ("n_known", own), ("weights", weight), ("tail_weights", weight * (entry == 0)), ("model", chance - np.log10(words.tail_mass) * (entry == 0))):
+                    columns[k][part] = sums(v.astype(np.float64))
+                missing = digests.view(np.int64)[~own]
+                cuts = np.searchsorted(np.flatnonzero(~own), offsets)
+                for k in range(len(offsets) - 1):
+                    rare[first + k] = missing[cuts[k] : cuts[k + 1]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + n)), batch.column(0), batch.column(2), *map(pa.array, columns.values()), pa.array(rare, pa.list_(pa.int64()))],
+                ["row", "doc_id", "held_out", *columns, "rare"],
+            )
+            row += n
 
     kind = docs.schema[doc_id].dataType.simpleString()
     fields = f"row long, doc_id {kind}, held_out boolean, n_tokens double, n_known double, weights double, tail_weights double, model double, rare array<long>"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_windows import mix
-from ledgerline.llm.columns import materialized, sorted_groups, text_blocks
+from ledgerline.llm.columns import materialized, small_batches, sorted_groups, text_blocks
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.words import word_digests
 
@@ -105,6 +105,18 @@ def links_between(left: list[np.ndarray], right: list[np.ndarray], percent: int)
     return np.concatenate(found_left), np.concatenate(found_right)
 
 
+def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes the first one that the links (a, b) lead to."""
+    first = np.arange(size)
+    while True:
+        before = first.copy()
+        np.minimum.at(first, a, first[b])
+        np.minimum.at(first, b, first[a])
+        first = first[first]
+        if (first == before).all():
+            return first
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80, bands: int = 40,
     band_rows: int = 6, part_size: int = 512,
@@ -121,7 +133,7 @@ def near_duplicate_groups(
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def sketched(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             for first, digests, offsets in shingle_sets(batch.column(1), shingle_words):
                 keys = band_keys(sketch(digests, offsets, bands * band_rows), band_rows).view(np.int64)
                 size = np.diff(offsets)
@@ -149,7 +161,7 @@ def near_duplicate_groups(
     owners = full.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(clusters, "digest")
 
     def with_sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             for first, digests, offsets in shingle_sets(batch.column(3), shingle_words):
                 own = set_digest(digests, offsets).view(np.int64)
                 wanted = np.flatnonzero(own == batch.column(1).slice(first, len(own)).to_numpy())
@@ -171,8 +183,10 @@ def near_duplicate_groups(
             left, right = (np.flatnonzero(asks), np.flatnonzero(~asks)) if asks.any() else (np.arange(len(sets)),) * 2
             if len(left) and len(right) and len(sets) > 1:
                 a, b = links_between([sets[k] for k in left], [sets[k] for k in right], percent)
-                a, b = digests[left[a]], digests[right[b]]
-                yield pa.record_batch([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+                # One link a member is enough to hold a group together.
+                first = joined(left[a], right[b], len(sets))
+                tied = np.flatnonzero(digests != digests[first])
+                yield pa.record_batch([pa.array(digests[tied]), pa.array(digests[first[tied]])], names=["a", "b"])
 
     def link(rows: DataFrame) -> DataFrame:
         return rows.repartition("cluster", "part", "block").sortWithinPartitions("cluster", "part", "block").mapInArrow(linked, "a long, b long")

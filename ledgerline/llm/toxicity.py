@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerline.llm.byte_windows import mix
-from ledgerline.llm.columns import text_blocks
+from ledgerline.llm.columns import small_batches, text_blocks
 from ledgerline.llm.words import word_digests
 
 
@@ -91,7 +91,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 12_000, bits: int = 20) ->
     )
 
     def features(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [b""] * batch.num_rows
             for first, owner, bucket in text_features(batch.column(0), bits):
                 starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else []
@@ -115,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     def scored(batches):
         model = shared.value
         weights = model.dense()
-        for batch in batches:
+        for batch in small_batches(batches):
             total = np.full(batch.num_rows, model.intercept)
             for first, owner, bucket in text_features(batch.column(at), model.bits):
                 add = np.bincount(owner, weights[bucket])
