@@ -76,7 +76,8 @@ def batch_start(text: str | Column) -> Column:
     zone plays no part.
     """
     s = F.col(text) if isinstance(text, str) else text
-    shaped = s.rlike(BATCH_DATE_PATTERN)
+    # The pattern's end also matches before a final line break, hence the length.
+    shaped = s.rlike(BATCH_DATE_PATTERN) & F.length(s).isin(10, 19)
     full = F.when(F.length(s) == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(
         F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8))
     )

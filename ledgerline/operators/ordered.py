@@ -24,11 +24,11 @@ def value_block(value: str | Column, per_octave: int = 64) -> Column:
     """Order-preserving block of a double: ``sign(v) * floor(log2(1 + |v|) * per_octave)``.
 
     Larger values never fall in a smaller block; NaN (largest in Spark's
-    ordering) gets the top block.
+    ordering) gets the top block, infinity the one below.
     """
     v = F.col(value) if isinstance(value, str) else value
     magnitude = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(per_octave))
-    block = F.signum(v).cast("long") * magnitude.cast("long")
+    block = F.signum(v).cast("long") * F.least(magnitude.cast("long"), F.lit(_TOP_BLOCK - 1))
     return F.when(F.isnan(v), F.lit(_TOP_BLOCK)).otherwise(block)
 
 

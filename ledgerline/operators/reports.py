@@ -117,13 +117,13 @@ def approx_distinct_customers_per_day(transactions: DataFrame, lg_config_k: int
 
     The sketch keeps exact coupon lists while a day has few distinct ids, so
     small counts come out exact; its relative standard error at 2^14
-    registers is about 0.8%.
+    registers is about 0.8%.  Ids enter it as hashes, since it skips empty strings.
     """
     return (
         transactions.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
         .groupBy(utc_date("transaction_date").alias("txn_day"))
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("customer_id"), lg_config_k)).alias("approx_customers"),
             F.count(F.lit(1)).alias("row_count"),
         )
     )

@@ -264,22 +264,17 @@ def broadcast_limit(spark, default: int = 10 * 1024 * 1024) -> int:
 def measured_size(df: DataFrame, limit_bytes: int) -> int | None:
     """Estimated bytes of ``df`` if it fits ``limit_bytes``, else None.
 
-    One aggregation over at most ``limit_bytes / 48 + 1`` rows (the scan
-    stops there, so a huge table costs little) counts them and sums their
-    string lengths.  The estimate is string bytes plus a fixed per-row
-    overhead; more rows than the cap means the table is too big.
+    One aggregation counts the rows and sums the bytes of their strings; every
+    task sends one row.  The estimate is string bytes plus a fixed per-row overhead.
     """
     if limit_bytes <= 0:
         return None
-    max_rows = limit_bytes // _ROW_OVERHEAD_BYTES
     fixed = sum(8 for f in df.schema.fields if f.dataType.typeName() != "string")
     chars = F.lit(0)
     for f in df.schema.fields:
         if f.dataType.typeName() == "string":
-            chars = chars + F.coalesce(F.length(F.col(f.name)), F.lit(0))
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(chars).alias("chars")).first()
-    if row["n"] > max_rows:
-        return None
+            chars = chars + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(chars).alias("chars")).first()
     size = (row["chars"] or 0) + row["n"] * (_ROW_OVERHEAD_BYTES + fixed)
     return size if size <= limit_bytes else None
 

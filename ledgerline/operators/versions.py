@@ -1,9 +1,9 @@
 """Versions of transactions and customers: redeliveries, corrections, current rows.
 
 Choosing one row per key is an aggregation of a sortable struct (``max`` or
-``min`` of ``struct(sort keys..., payload...)``): Spark combines partial
-results map-side, so repeated deliveries shrink before the shuffle and no
-group is ever sorted as a whole.  Struct ordering puts null fields lowest.
+``min`` of ``struct(sort keys..., payload...)``).  Few rows are repeats, so
+combining them before the shuffle would only add a sort: rows are dealt by key
+first and aggregated once.  Struct ordering puts null fields lowest.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def dedup_transactions(df: DataFrame, key: str = "txn_id") -> DataFrame:
     largest customer_id, nulls lowest.  Exact repeats collapse.
     """
     best = F.max(F.struct("ingested_at", "amount", "transaction_date", "customer_id")).alias("v")
-    return df.groupBy(key).agg(best).select(
+    return df.repartition(key).groupBy(key).agg(best).select(
         key,
         F.col("v.customer_id").alias("customer_id"),
         F.col("v.transaction_date").alias("transaction_date"),
@@ -57,7 +57,7 @@ def conflicting_versions(df: DataFrame, key: str = "txn_id") -> DataFrame:
     amount, null lowest); ``current_amount``: amount of the version
     :func:`dedup_transactions` picks.
     """
-    versions = df.select(*TRANSACTION_COLUMNS).distinct()
+    versions = df.select(*TRANSACTION_COLUMNS).repartition(key).distinct()
     return (
         versions.groupBy(key)
         .agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_BATCH_DATE, PROCESSED_TABLE, TRANSACTION_COLUMNS
@@ -183,12 +183,24 @@ def process_transactions(
     spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE, run_ts: datetime | None = None
 ) -> DataFrame:
     """The transform on all transactions (no amount filter) and the active customers."""
+    return process_and_count(spark, tables_dir, batch_date, run_ts)[0]
+
+
+def process_and_count(
+    spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE, run_ts: datetime | None = None
+) -> tuple[DataFrame, Observation]:
+    """The transform's rows, and its counters ``invalid_records`` and ``processed_records``.
+
+    The counters are taken over exactly the returned rows, by the first action on them.
+    """
+    parse_batch_date(batch_date)
     txns, custs = _inputs(spark, tables_dir)
     active = filters.scan_active_customers(custs)
     plan = batch.resolve_skew(txns, active, "auto")
-    return batch.process_transactions(
+    rows = batch.process_transactions(
         txns, active, batch_date, run_ts=run_ts or datetime.now(timezone.utc), hot_keys=plan
     )
+    return quality.observe_validity(rows)
 
 
 def project_output(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
@@ -208,7 +220,11 @@ def count_validity(spark: SparkSession, tables_dir: str, batch_date: str = DEFAU
 def run_batch_into(
     spark: SparkSession, tables_dir: str, target: str, batch_date: str = DEFAULT_BATCH_DATE, mode: str = "overwrite"
 ) -> batch.BatchReport:
-    """Run the whole job over a tables folder into ``target`` and return its counters."""
+    """Run the whole job over a tables folder into ``target`` and return its counters.
+
+    A malformed date is rejected before any input is opened.
+    """
+    parse_batch_date(batch_date)
     txns, custs = _inputs(spark, tables_dir)
     return batch.run_batch(spark, txns, custs, target, batch_date, mode=mode)
 
@@ -553,16 +569,12 @@ def upsert_processed_transactions(
 def incremental_by_arrival(
     spark: SparkSession, tables_dir: str, since: str = "2025-01-01", until: str = "2025-02-01"
 ) -> DataFrame:
-    """Append the rows that landed in ``[since, until)``: two runs over adjacent windows, the second
-    starting where the first recorded its end."""
+    """The rows that landed in ``[since, until)``, added to a new target by one run."""
     txns, custs = _inputs(spark, tables_dir)
     hot = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
     target = sinks.new_location(spark, "processed_by_arrival")
-    start, end = parse_batch_date(since), parse_batch_date(until)
-    middle = start + (end - start) / 2
-    loads.load_by_arrival(spark, txns, custs, target, middle, since=start, hot_keys=hot)
-    loads.load_by_arrival(spark, txns, custs, target, end, hot_keys=hot)
-    return sinks.read_loaded(spark, target)
+    loads.load_by_arrival(spark, txns, custs, target, until, since=since, hot_keys=hot)
+    return sinks.read_loaded(spark, target).drop("arrived_since")
 
 
 # ---------------------------------------------------------------------------

@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,16 @@ from ledgerline.operators.quality import observe_validity
 from ledgerline.operators.skew import planned_join
 from ledgerline.operators.versions import dedup_transactions
 from ledgerline.plans.batch import BatchReport, enrich, process_transactions
-from ledgerline.sources.sinks import count_rows, is_loaded, mark_load, path_exists, read_loaded, save
+from ledgerline.sources.sinks import (
+    count_rows,
+    is_loaded,
+    mark_load,
+    new_location,
+    path_exists,
+    read_loaded,
+    save,
+    unfinished_source,
+)
 
 MERGED_COLUMNS = ("txn_id",) + OUTPUT_COLUMNS
 
@@ -179,58 +188,63 @@ def merge_by_txn_id(
     updated row gets this merge's time only when one of its values changed,
     so repeating a merge changes nothing.
 
-    The target is partitioned by ``txn_day``.  Only touched days are
-    rewritten: the days of the qualifying versions and the days of stored
-    rows whose txn_id arrived again.  The rebuilt days are materialised in
-    the shared checkpoint folder (cutting the plan's dependency on the files
-    they replace) and written with dynamic partition overwrite, between
-    ``loading`` and ``committed`` load-state records.  A touched day left
-    without rows keeps one marker row with a null txn_id, so its old files
-    are replaced; :func:`read_merged` drops marker rows.  Returns the number
-    of rows in the rebuilt days.
+    The target is partitioned by ``txn_day``.  Only days with an inserted,
+    changed or deleted row are rewritten.  Their rows are first written to the
+    shared scratch folder and then published with dynamic partition overwrite;
+    the load state names that folder meanwhile, so the next merge finishes a
+    publication that was stopped before it does anything else.  A day left
+    without rows keeps one marker row with a null txn_id, so its old files are
+    replaced; :func:`read_merged` drops marker rows.  Returns the number of rows
+    in the rebuilt days.
     """
     instant = run_instant(run_ts)
+    if pending := unfinished_source(spark, target):
+        _publish_days(spark, pending, target)
     seen, enriched = qualified_versions(arrivals, customers, batch_date, instant, hot_keys)
     enriched = enriched.withColumn("txn_day", utc_date("transaction_date"))
     if not is_loaded(spark, target):
         # Nothing stored yet: the qualifying versions are the whole table.
         return _write_days(spark, enriched, target)
-    stored = read_loaded(spark, target).select(*MERGED_COLUMNS, "txn_day")
-    # Touched days: at most the days of the data's time span, so a small list.
-    again = stored.select("txn_id", "txn_day").join(seen, "txn_id", "left_semi").select("txn_day")
-    days = [r[0] for r in again.unionByName(enriched.select("txn_day")).distinct().collect()]
-    if not days:
-        return 0
-    live = stored.where(F.col("txn_day").isin(days) & F.col("txn_id").isNotNull())
-    untouched = live.join(seen, "txn_id", "left_anti")
-    prev = live.select("txn_id", *[F.col(c).alias(f"__old_{c}") for c in _BUSINESS + ("processing_timestamp",)])
-    compared = enriched.join(prev, "txn_id", "left")
+    stored = read_loaded(spark, target).select(*MERGED_COLUMNS, "txn_day").where(F.col("txn_id").isNotNull())
+    old = [F.col(c).alias(f"__old_{c}") for c in (*_BUSINESS, "processing_timestamp", "txn_day")]
+    again = stored.join(seen, "txn_id", "left_semi").select("txn_id", *old)
+    compared = enriched.join(again, "txn_id", "full_outer")
     same = F.lit(True)
     for c in _BUSINESS:
         same = same & F.col(c).eqNullSafe(F.col(f"__old_{c}"))
-    present = F.col("__old_status").isNotNull()
-    kept_ts = F.when(present & same, F.col("__old_processing_timestamp")).otherwise(F.col("processing_timestamp"))
-    updated = compared.withColumn("processing_timestamp", kept_ts).select(*MERGED_COLUMNS, "txn_day")
-    rebuilt = untouched.select(*MERGED_COLUMNS, "txn_day").unionByName(updated)
+    # Changed days: at most the days of the data's time span, so a small list.
+    changed = compared.where(~same).select(F.explode(F.array("txn_day", "__old_txn_day")).alias("txn_day"))
+    days = [r[0] for r in changed.where(F.col("txn_day").isNotNull()).distinct().collect()]
+    if not days:
+        return 0
+    untouched = stored.where(F.col("txn_day").isin(days)).join(seen, "txn_id", "left_anti")
+    kept_ts = F.when(same, F.col("__old_processing_timestamp")).otherwise(F.col("processing_timestamp"))
+    updated = compared.where(F.col("txn_day").isin(days)).withColumn("processing_timestamp", kept_ts)
+    rebuilt = untouched.unionByName(updated.select(*MERGED_COLUMNS, "txn_day"))
     empty_days = spark.createDataFrame([(d,) for d in days], "txn_day date").join(
         rebuilt.select("txn_day").distinct(), "txn_day", "left_anti"
     )
     markers = empty_days.select(*[F.lit(None).cast(enriched.schema[c].dataType).alias(c) for c in MERGED_COLUMNS], "txn_day")
-    # The rebuilt days replace files they were read from: materialise them first.
-    merged = rebuilt.unionByName(markers).checkpoint(eager=True)
-    return _write_days(spark, merged, target)
+    return _write_days(spark, rebuilt.unionByName(markers), target)
 
 
 def _write_days(spark: SparkSession, rows: DataFrame, target: str) -> int:
     """Replace the ``txn_day`` partitions present in ``rows``; return the rows written (markers aside)."""
+    source = new_location(spark, "rebuilt-days")
     obs = Observation()
-    observed = rows.hint("rebalance", "txn_day").observe(obs, F.count(F.col("txn_id")).alias("rows"))
-    mark_load(spark, target, "loading")
-    save(observed, target, mode="overwrite", partition_by=["txn_day"], partition_overwrite="dynamic")
-    mark_load(spark, target, "committed")
+    save(rows.observe(obs, F.count(F.col("txn_id")).alias("rows")), source)
+    _publish_days(spark, source, target)
     return int(obs.get.get("rows", 0) or 0)
 
 
+def _publish_days(spark: SparkSession, source: str, target: str) -> None:
+    """Replace the target's days by those in ``source``; repeating it changes nothing."""
+    mark_load(spark, target, "loading", source)
+    rows = spark.read.parquet(source).hint("rebalance", "txn_day")
+    save(rows, target, mode="overwrite", partition_by=["txn_day"], partition_overwrite="dynamic")
+    mark_load(spark, target, "committed")
+
+
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: one row per txn_id, marker rows of emptied days left out."""
     return read_loaded(spark, target).where(F.col("txn_id").isNotNull()).select(*MERGED_COLUMNS)
@@ -253,8 +267,10 @@ def next_window_start(spark: SparkSession, target: str) -> datetime | None:
     """End of the last loaded window, or None before the first run."""
     if not path_exists(spark, progress_location(target)):
         return None
-    row = spark.read.schema(_PROGRESS_SCHEMA).json(progress_location(target)).agg(F.max("window_end")).first()
-    return row[0] if row else None
+    ends = spark.read.schema(_PROGRESS_SCHEMA).json(progress_location(target))
+    # As microseconds: a collected timestamp would come back in this machine's own zone.
+    last = ends.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    return None if last is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last)
 
 
 def arrived_rows(
@@ -285,11 +301,12 @@ def load_by_arrival(
     run_ts: datetime | None = None,
     hot_keys: Mapping[str, int] | None = None,
 ) -> tuple[datetime, datetime]:
-    """Append the rows that landed since the last run (or ``since``) up to ``until``.
+    """Add the rows that landed since the last run (or ``since``) up to ``until``.
 
     The window start comes from the recorded progress when ``since`` is not
-    given.  After the append, ``until`` is recorded as the next start.
-    Returns the window loaded.
+    given.  Every window is a partition of its own (``arrived_since``), which a
+    repeated run replaces, so a run stopped before it recorded ``until`` as the next
+    start doubles nothing.  Returns the window loaded.
     """
     start = parse_batch_date(since) if since is not None else next_window_start(spark, target)
     if start is None:
@@ -298,7 +315,11 @@ def load_by_arrival(
     end = parse_batch_date(until)
     if end < start:
         raise ValueError("until is before the window start")
-    save(arrived_rows(transactions, customers, start, end, run_ts, hot_keys), target, mode="append")
+    rows = arrived_rows(transactions, customers, start, end, run_ts, hot_keys)
+    name = start.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    mark_load(spark, target, "loading")
+    save(rows.withColumn("arrived_since", F.lit(name)), target, "overwrite", partition_by=["arrived_since"], partition_overwrite="dynamic")
+    mark_load(spark, target, "committed")
     mark = spark.createDataFrame([(start, end)], _PROGRESS_SCHEMA)
     mark.coalesce(1).write.mode("append").json(progress_location(target))
     return start, end

@@ -25,13 +25,15 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables: the session's checkpoint directory.
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    SparkContext).  Only when neither is set, as in a bare local session, a
-    fresh temporary folder becomes the checkpoint directory.
+    SparkContext).  When neither is set, a local session gets a fresh temporary
+    folder; on a cluster every machine would have its own, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="ledgerline-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -96,24 +98,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def mark_load(spark: SparkSession, path: str, state: str) -> None:
+def mark_load(spark: SparkSession, path: str, state: str, source: str = "") -> None:
     """Record ``loading`` before and ``committed`` after a load that publishes no ``_SUCCESS``
     marker of its own (dynamic partition overwrite).
 
     The record is one small file in a hidden folder of the target (readers of
     the data skip names starting with ``_``), replaced as a whole on each call.
+    ``source`` names the complete rows being published, so a stopped load can be
+    finished (see :func:`unfinished_source`).
     """
     if state not in ("loading", "committed"):
         raise ValueError(f"unknown load state {state!r}")
     hadoop_path, fs = _filesystem(spark, f"{_state_location(path)}/state")
     stream = fs.create(hadoop_path, True)
     try:
-        stream.write(bytearray(f"{state} {datetime.now(timezone.utc).isoformat()}\n".encode("utf-8")))
+        stream.write(bytearray(f"{state} {datetime.now(timezone.utc).isoformat()} {source}\n".encode("utf-8")))
     finally:
         stream.close()
 
 
-def _read_state(spark: SparkSession, path: str) -> str | None:
+def _read_state(spark: SparkSession, path: str) -> list[str] | None:
+    """State, time and source of the last recorded load."""
     hadoop_path, fs = _filesystem(spark, f"{_state_location(path)}/state")
     if not fs.exists(hadoop_path):
         return None
@@ -124,7 +129,7 @@ def _read_state(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     finally:
         stream.close()
-    return (line or "").split(" ", 1)[0]
+    return (line or "").split(" ", 2)
 
 
 def is_loaded(spark: SparkSession, path: str) -> bool:
@@ -135,10 +140,16 @@ def is_loaded(spark: SparkSession, path: str) -> bool:
     """
     state = _read_state(spark, path)
     if state is not None:
-        return state == "committed"
+        return state[0] == "committed"
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def unfinished_source(spark: SparkSession, path: str) -> str | None:
+    """Where the rows of a load lie that was stopped while it published them."""
+    state = _read_state(spark, path)
+    return state[2].strip() or None if state and state[0] == "loading" and len(state) > 2 else None
+
+
 def read_loaded(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read a target that a completed job committed; raise if the last load did not finish."""
     if not is_loaded(spark, path):

@@ -93,17 +93,12 @@ def start_enrichment(
 # ---------------------------------------------------------------------------
 
 
-def _emit_first_arrivals(target: str, retention_days: int):
+def _emit_first_arrivals(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         best = first_arrivals(batch)
-        earliest = best.agg(F.min("ingested_at")).first()[0]
-        if earliest is None:
-            return
         if is_loaded(spark, target):
-            floor_day = utc_date(F.lit(earliest)) - F.lit(retention_days)
-            seen = spark.read.parquet(target).where(F.col("ingest_day") >= floor_day).select("txn_id")
-            best = best.join(seen, "txn_id", "left_anti")
+            best = best.join(spark.read.parquet(target).select("txn_id"), "txn_id", "left_anti")
         (
             best.select(*TRANSACTION_SCHEMA.fieldNames())
             .withColumn("ingest_day", utc_date("ingested_at"))
@@ -117,15 +112,15 @@ def _emit_first_arrivals(target: str, retention_days: int):
 
 
 def start_first_arrivals(
-    feed: DataFrame, target: str, checkpoint: str, retention_days: int = 30, trigger: str | None = None
+    feed: DataFrame, target: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Pass on only the first arrival of each txn_id; later versions and repeats are dropped.
 
     Each micro-batch keeps its best row per txn_id (earliest ``ingested_at``,
     ties to the largest amount, then the largest transaction_date, nulls
-    lowest) and appends those whose txn_id the target does not hold yet.  The
-    target is partitioned by arrival day, so the lookup of emitted ids reads
-    only the last ``retention_days`` days.  The emitted rows are the state:
+    lowest) and appends those whose txn_id the target does not hold yet,
+    however long ago it arrived; the lookup reads nothing but the ids.  The
+    emitted rows are the state:
     they survive restarts, and a micro-batch replayed after a failure finds
     its own rows already present and adds nothing.
 
@@ -135,7 +130,7 @@ def start_first_arrivals(
     earlier batch's row stands, since an appended row is never withdrawn.
     """
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _emit_first_arrivals(target, retention_days)
+        _emit_first_arrivals(target)
     )
     return _start(writer, trigger).start()
 

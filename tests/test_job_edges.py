@@ -96,10 +96,10 @@ def test_transform_on_all_customer_rows(spark, inputs):
 
 
 def test_two_rows_one_null_amount(spark):
-    txns = spark.createDataFrame([("C001", ts(2025, 1, 1), 100.0), ("C002", ts(2025, 1, 2), None)], TXN_SCHEMA)
-    custs = spark.createDataFrame([("C001", "John Doe", True), ("C002", "Jane Smith", True)], CUST_SCHEMA)
+    txns = spark.createDataFrame([("C003", ts(2025, 2, 9), 41.5), ("C002", ts(2025, 3, 4), None)], TXN_SCHEMA)
+    custs = spark.createDataFrame([("C003", "Okoro Mills", True), ("C002", "Lund & Sons", True)], CUST_SCHEMA)
     out = process_transactions(txns, custs, "2025-01-01", run_ts=RUN_TS)
-    assert sorted((r.customer_id, r.customer_category) for r in out.collect()) == [("C001", "Gold"), ("C002", "Silver")]
+    assert sorted((r.customer_id, r.customer_category) for r in out.collect()) == [("C002", "Silver"), ("C003", "Bronze")]
     counts = count_validity(out).first()
     assert (counts.invalid_records, counts.processed_records) == (1, 1)
 

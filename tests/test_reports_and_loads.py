@@ -1,15 +1,18 @@
 """Approximate reports against exact answers, date validation, segments and load laws."""
 
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import batch_start, parse_batch_date, utc_date
 from ledgerline.operators import quality, reports, versions
+from ledgerline.operators.ordered import value_block
 from ledgerline.plans import jobs, loads
 from ledgerline.sources import sinks
-from ledgerline.sources.tables import read_customers, read_transactions
+from ledgerline.sources.sinks import new_location
+from ledgerline.sources.tables import CUSTOMER_SCHEMA, TRANSACTION_SCHEMA, read_customers, read_transactions
 
 
 @pytest.fixture(scope="module")
@@ -153,10 +156,10 @@ def test_incremental_windows_compose(spark, sf001):
     whole = sinks.new_location(spark, "arrivals_whole")
     loads.load_by_arrival(spark, txns, custs, split, "2025-01-10", since="2025-01-01")
     loads.load_by_arrival(spark, txns, custs, split, "2025-01-20")
-    assert loads.next_window_start(spark, split) == datetime(2025, 1, 20)
+    assert loads.next_window_start(spark, split) == datetime(2025, 1, 20, tzinfo=timezone.utc)
     loads.load_by_arrival(spark, txns, custs, whole, "2025-01-20", since="2025-01-01")
-    a = sinks.read_loaded(spark, split).drop("processing_timestamp")
-    b = sinks.read_loaded(spark, whole).drop("processing_timestamp")
+    a = sinks.read_loaded(spark, split).drop("processing_timestamp", "arrived_since")
+    b = sinks.read_loaded(spark, whole).drop("processing_timestamp", "arrived_since")
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
 
@@ -248,3 +251,65 @@ def test_cumulative_counts_match_brute_force(spark):
             else:
                 want = sum(nn for vv, nn in same if key(vv) <= key(v))
             assert got[(g, key(v))] == (want, sum(nn for _, nn in same))
+
+
+def _days_on_disk(target):
+    return {str(p): p.stat().st_mtime_ns for p in Path(target).rglob("part-*")}
+
+
+def test_merge_after_a_stopped_one_keeps_stored_rows(spark, monkeypatch):
+    zone = timezone.utc
+    row = lambda k, amount: (k, "C001", datetime(2025, 1, 5, 9, tzinfo=zone), amount, datetime(2025, 1, 6, k, tzinfo=zone))
+    rows = lambda *r: spark.createDataFrame(list(r), TRANSACTION_SCHEMA)
+    custs = spark.createDataFrame([("C001", "Okoro Mills", True, datetime(2024, 1, 1, tzinfo=zone))], CUSTOMER_SCHEMA)
+    target = new_location(spark, "stopped_merge")
+    loads.merge_by_txn_id(spark, rows(row(1, 5.0), row(2, 6.0)), custs, target)
+
+    publish = loads.save
+
+    def stop(df, path, *args, **kwargs):
+        if path == target:
+            raise RuntimeError("stopped")
+        publish(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(loads, "save", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.merge_by_txn_id(spark, rows(row(3, 7.0)), custs, target)
+    monkeypatch.setattr(loads, "save", publish)
+    loads.merge_by_txn_id(spark, rows(row(4, 8.0)), custs, target)
+    assert sorted(r.txn_id for r in loads.read_merged(spark, target).collect()) == [1, 2, 3, 4]
+
+    before = _days_on_disk(target)
+    assert loads.merge_by_txn_id(spark, rows(row(4, 8.0)), custs, target) == 0
+    assert _days_on_disk(target) == before
+
+
+def test_repeated_arrival_window_doubles_nothing(spark, sf001):
+    txns, custs = read_transactions(spark, sf001), read_customers(spark, sf001)
+    target = new_location(spark, "arrivals")
+    for _ in range(2):
+        loads.load_by_arrival(spark, txns, custs, target, "2025-01-10", since="2025-01-01")
+    loaded = spark.read.parquet(target)
+    assert loaded.count() == loads.arrived_rows(txns, custs, datetime(2025, 1, 1), datetime(2025, 1, 10)).count()
+
+
+def test_counters_cover_the_returned_rows(spark, sf001):
+    rows, counters = jobs.process_and_count(spark, sf001)
+    n = len(rows.collect())
+    assert counters.get["invalid_records"] + counters.get["processed_records"] == n > 0
+
+
+def test_bad_date_is_rejected_before_reading(spark):
+    with pytest.raises(ValueError, match="malformed batch_date"):
+        jobs.run_batch(spark, "/no/such/folder", "2025-01-45")
+
+
+def test_small_contract_cases(spark):
+    texts = spark.createDataFrame([("2025-01-02T03:04:05\n",), ("2025-01-02T03:04:05",)], "s string")
+    assert [r.v is None for r in texts.select(batch_start("s").alias("v")).collect()] == [True, False]
+    day = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    txns = spark.createDataFrame([(1, "", day, 1.0, day), (2, "C9", day, 1.0, day)], TRANSACTION_SCHEMA)
+    assert reports.approx_distinct_customers_per_day(txns).first().approx_customers == 2
+    blocks = spark.createDataFrame([(float("nan"),), (float("inf"),), (1e308,)], "v double").select(value_block("v").alias("b"))
+    assert [r.b for r in blocks.collect()] == sorted((r.b for r in blocks.collect()), reverse=True)
+    assert blocks.distinct().count() == 3

@@ -1,6 +1,6 @@
 """Streaming jobs on a landing folder built by the test, checked against the batch answers."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +76,15 @@ def test_first_arrivals_stream_matches_batch(spark, feed_parts):
     assert [r.amount for r in tie] == [7.0]
 
 
+def test_first_arrivals_drop_a_repeat_after_sixty_days(spark):
+    folder, target, ckpt = (sinks.new_location(spark, n) for n in ("late_repeat", "first_late", "first_late_ckpt"))
+    for month in (1, 3):
+        at = datetime(2025, month, 5, tzinfo=timezone.utc)
+        spark.createDataFrame([(7, "C001", at, float(month), at)], TRANSACTION_SCHEMA).write.mode("append").parquet(folder)
+        streams.start_first_arrivals(streams.read_feed(spark, folder), target, ckpt).awaitTermination()
+    assert [r.amount for r in spark.read.parquet(target).collect()] == [1.0]
+
+
 def test_daily_totals_stream_matches_batch(spark, feed_parts):
     rows, ids, chunk = feed_parts
     folder = _land(spark, rows, ids, chunk)
