@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columns import limit_batches, read_texts
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.repeated_passages import remove_repeats
@@ -21,6 +22,7 @@ from ledgerline.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't take for toxic."""
+    limit_batches(spark)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
     return score_toxicity(docs, model, score="toxicity").where("toxicity < 0.5").drop("toxicity")
@@ -28,6 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates; repeated rows count once."""
+    limit_batches(spark)
     dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
@@ -37,6 +40,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that a passage's border cuts through is left out.
     """
+    limit_batches(spark)
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("text"))
     left = remove_repeats(docs).where((F.col("n_removed") == 0) | (F.octet_length("kept") > 0))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -44,6 +48,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of at most 4096, as pieces of documents."""
+    limit_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -57,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a corpus folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         path = new_location(spark, name)
         write_parquet(stage(spark, docs, sf_dir), path)

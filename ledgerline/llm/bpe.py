@@ -27,7 +27,7 @@ from ledgerline.llm.columns import small_batches
 #: How text is cut before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words and states that one worker remembers.
-_MAX_WORDS, _MAX_STATES = 150_000, 300_000
+_MAX_WORDS, _MAX_STATES = 150_000, 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

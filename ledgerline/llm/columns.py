@@ -6,9 +6,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.sinks import new_location
+from ledgerline.sources.tables import read_table
 
 
 def text_blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -70,6 +71,17 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: int = 1, max_rows: in
         yield pa.Table.from_batches(held)
 
 
+def limit_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand texts to Python so many rows at a time: the default of 10,000 takes much memory with long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
+def read_texts(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
+    """A table with a column of long texts."""
+    limit_batches(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared scratch folder and read it back, so later steps neither
     recompute it nor depend on the executors that made it."""

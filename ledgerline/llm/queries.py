@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_tokens, encode_texts
+from ledgerline.llm.columns import read_texts
 from ledgerline.llm.html_text import extract_text
 from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.near_duplicates import near_duplicate_groups
@@ -29,14 +30,14 @@ def _tokenizer_file(name: str) -> str:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
-    pieces = pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
+    pieces = pack_documents(read_texts(spark, tables_dir), _tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, and digests of their ids and of the text that the ids decode to."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    encoded = encode_texts(read_texts(spark, tables_dir).select("doc_id", "text"), ranks).drop("text")
     return decode_tokens(encoded, ranks).select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
@@ -47,7 +48,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that occur earlier in the corpus."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = read_texts(spark, tables_dir).select("doc_id", "text")
     return remove_repeats(documents).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
@@ -55,12 +56,12 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visible_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every web page."""
-    return extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return extract_text(read_texts(spark, tables_dir, "pages").select("page_id", "url", "html"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model of the labelled ones outside of the held-out fifth."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = read_texts(spark, tables_dir).select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("toxic").alias("label"))
     model = fit_toxicity(documents.join(labels, "doc_id").select("text", "label"))
     return score_toxicity(documents, model).select(
@@ -70,12 +71,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=2)
+    return near_duplicate_groups(read_texts(spark, tables_dir), shingle_words=2)
 
 
 def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, by a model of nine tenths of them."""
-    return score_texts(read_table(spark, tables_dir, "documents"), learn_from=_fold(10) != 0)
+    return score_texts(read_texts(spark, tables_dir), learn_from=_fold(10) != 0)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
