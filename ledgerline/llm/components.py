@@ -8,35 +8,36 @@ from pyspark.sql import functions as F
 from ledgerline.llm.columns import materialized
 
 
-def _stars(links: DataFrame, larger: bool) -> DataFrame:
-    """Point the neighbours of every node (only the larger ones, or the smaller ones and itself) to its smallest neighbour."""
-    both = links if not larger else links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy("high").agg(F.min("low").alias("least")).select("high", F.least("least", "high").alias("least"))
-    joined = both.join(least, "high")
-    if larger:
-        moved = joined.where(F.col("low") > F.col("high")).select(F.col("low").alias("high"), F.col("least").alias("low"))
-    else:
-        moved = joined.select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(least.select("high", F.col("least").alias("low")))
-    return moved.where(F.col("high") > F.col("low")).distinct()
+def _shortened(links: DataFrame) -> DataFrame:
+    """One large-star step and one small-star step: nodes move to the smallest neighbour of their neighbours."""
+    least = links.groupBy(F.col("high").alias("middle")).agg(F.min("low").alias("least"))
+    moved = links.join(least, F.col("low") == F.col("middle"), "left").select("high", F.coalesce("least", "low").alias("low"))
+    moved = moved.repartition("high")  # shared by the grouping and the join below
+    least = moved.groupBy("high").agg(F.min("low").alias("least"))
+    others = moved.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low")).where(F.col("high") > F.col("low"))
+    return others.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+
+
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one that has none itself."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up + down > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node of the links (a, b), whole numbers; a component is its smallest node.
 
-    Large-star and small-star steps alternate until nothing changes, which takes about as many rounds as the
+    Large-star and small-star steps alternate until only stars are left, which takes about as many rounds as the
     logarithm of the longest path.  Every round is written to the shared scratch folder.  Null ends are left out.
     """
     current = materialized(
         links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where((F.col("high") > F.col("low")) & F.col(a).isNotNull() & F.col(b).isNotNull()).distinct(),
         "links",
     )
-    state = None
-    while True:
-        summary = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if summary == state or not summary[0]:
-            break
-        state = summary
-        current = materialized(_stars(_stars(current, larger=True), larger=False), "links")
+    while not _is_settled(current):
+        current = materialized(_shortened(current), "links")
     return current.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     )
