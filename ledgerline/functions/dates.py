@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A batch date: YYYY-MM-DD, optionally followed by T or one space and HH:MM:SS.
@@ -49,6 +49,27 @@ def utc_instant(value: str | date | datetime) -> Column:
     return F.lit(parse_batch_date(value))
 
 
+def _without_zone(df: DataFrame, column: str) -> bool:
+    return df.schema[column].dataType.typeName() == "timestamp_ntz"
+
+
+def not_before(df: DataFrame, column: str, value: str | date | datetime) -> Column:
+    """Whether a timestamp of ``df`` is ``value`` or later; one without a zone is read as UTC.
+
+    The literal has the column's own type, so the comparison reaches the scan.
+    """
+    if _without_zone(df, column):
+        return F.col(column) >= F.lit(parse_batch_date(value).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.col(column) >= utc_instant(value)
+
+
+def as_instants(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a timestamp without a zone turned into the instant it names in UTC."""
+    if not _without_zone(df, column):
+        return df
+    return df.withColumn(column, F.concat(F.col(column).cast("string"), F.lit("+00:00")).cast("timestamp"))
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since the epoch of a timestamp (with or without time zone, read as UTC)."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_BATCH_DATE
-from ledgerline.functions.dates import utc_instant
+from ledgerline.functions.dates import as_instants, not_before
 
 
 def filter_since(
     df: DataFrame, batch_date: str | date | datetime = DEFAULT_BATCH_DATE, column: str = "transaction_date"
 ) -> DataFrame:
     """Keep rows with ``column >= batch_date`` (00:00 UTC, inclusive); null dates drop."""
-    return df.where(F.col(column) >= utc_instant(batch_date))
+    return df.where(not_before(df, column, batch_date))
 
 
 def filter_positive_amount(df: DataFrame, column: str = "amount") -> DataFrame:
@@ -38,7 +38,7 @@ def scan_transactions(
     columns: tuple[str, ...] = ("customer_id", "transaction_date", "amount"),
 ) -> DataFrame:
     """Incremental extract: transactions on or after ``batch_date`` with a positive amount."""
-    return filter_positive_amount(filter_since(df, batch_date)).select(*columns)
+    return as_instants(filter_positive_amount(filter_since(df, batch_date)), "transaction_date").select(*columns)
 
 
 def scan_active_customers(df: DataFrame, columns: tuple[str, ...] = ("customer_id", "customer_name")) -> DataFrame:

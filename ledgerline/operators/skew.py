@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.config import SALT_BUCKETS
 from ledgerline.functions.keys import bucket_of, row_hash
+from ledgerline.sources.sinks import scratch_root
 
 _SALT = "__salt"
 
@@ -102,17 +103,21 @@ def salted_join(
     Each left row therefore meets exactly the right rows it would meet in the
     plain join, so the result is the same multiset.  The salt is a
     deterministic hash, not ``rand()``, so a recomputed task reproduces it.
-    ``how`` may be ``inner`` or ``left``.  ``hint`` (``shuffle_hash`` or
+    ``how`` may be ``inner``, ``left`` or ``left_anti``; the latter two keep rows
+    with a null key, which match nothing and are spread over all partitions.  ``hint`` (``shuffle_hash`` or
     ``merge``) keeps Spark from broadcasting the right side, so the join
     shuffles on ``(key, salt)`` and each bucket of a hot key is its own task.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError("salted_join supports inner, left and left_anti joins")
     hot = dict(hot_keys or {})
-    if not hot:
+    if not hot and how == "inner":
         return left.join(right.hint(hint) if hint else right, on=key, how=how)
     k_left = F.col(key)
     n_left = _buckets_column(k_left, hot)
+    if how != "inner":
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_left = F.when(k_left.isNull(), F.lit(partitions)).otherwise(n_left)
     by = spread_by if spread_by is not None else row_hash(left)
     salted_left = left.withColumn(_SALT, bucket_of(by, n_left))
     n_right = _buckets_column(F.col(key), hot)
@@ -200,6 +205,7 @@ def approx_hot_keys(
     )
     # The merged summaries are small (at most ``capacity`` rows per task); keep
     # them in the shared checkpoint folder so the scan runs once.
+    scratch_root(df.sparkSession)  # a local session without a checkpoint folder gets one
     merged = merged.checkpoint(eager=True)
     book = merged.where(F.col("is_null") == -1).agg(F.sum("rows").alias("n"), F.sum("kept").alias("s")).first()
     n, s = (book["n"] or 0), (book["s"] or 0)
@@ -222,24 +228,11 @@ def anti_join_split(
 ) -> DataFrame:
     """Rows of ``left`` whose key matches no row of ``right`` (null keys never match).
 
-    Hot keys are settled without a join: which of them occur in ``right`` is
-    one small lookup (at most ``len(hot_keys)`` rows), after which their left
-    rows are kept or dropped by a literal filter.  Only the remaining rows go
-    through the shuffled anti join, so no task receives a hot key's rows.
+    ``left`` is read once.  Unless ``right`` is broadcast, the rows of hot keys
+    and of null keys are spread over many tasks.
     """
-    plan = as_plan(hot_keys)
-    hot = list(plan.hot_keys)
-    keys = right.select(key).where(F.col(key).isNotNull())
-    if plan.broadcast:
-        return left.join(F.broadcast(keys.distinct()), key, "left_anti").select(*left.columns)
-    if not hot:
-        return left.join(keys.distinct(), key, "left_anti").select(*left.columns)
-    present = {r[key] for r in keys.where(F.col(key).isin(hot)).distinct().collect()}
-    absent = [k for k in hot if k not in present]
-    k = F.col(key)
-    hot_rows = left.where(k.isin(absent)) if absent else left.limit(0)
-    rest = left.where(k.isNull() | ~k.isin(hot)).join(keys.where(~F.col(key).isin(hot)).distinct(), key, "left_anti")
-    return rest.unionByName(hot_rows).select(*left.columns)
+    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    return planned_join(left, keys, key, hot_keys, how="left_anti").select(*left.columns)
 
 
 # ---------------------------------------------------------------------------

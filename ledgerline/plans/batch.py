@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ledgerline.config import DEFAULT_BATCH_DATE
-from ledgerline.functions.dates import parse_batch_date
+from ledgerline.functions.dates import as_instants, parse_batch_date
 from ledgerline.operators.enrich import lookup_category, project_output, run_instant, stamp_status, stamp_time
 from ledgerline.operators.filters import filter_since, scan_active_customers, scan_transactions
 from ledgerline.operators.layout import coalesce_output, repartition_salted
@@ -140,7 +140,7 @@ def process_transactions(
     dim = customers.select("customer_id", "customer_name")
     plan = hot_keys if isinstance(hot_keys, JoinPlan) else JoinPlan(broadcast=False, hot_keys=hot_keys)
     joined = planned_join(transactions, dim, "customer_id", plan)
-    cut = filter_since(joined, start)
+    cut = as_instants(filter_since(joined, start), "transaction_date")
     out = enrich(cut, run_ts)
     if spread_partitions:
         out = repartition_salted(out, partitions=spread_partitions)

@@ -207,7 +207,7 @@ def project_output(spark: SparkSession, tables_dir: str, batch_date: str = DEFAU
     """The enriched rows while they still carry working columns, reduced to the seven output columns."""
     txns, custs = _inputs(spark, tables_dir)
     active = filters.filter_active(custs.select("customer_id", "customer_name", "active"))
-    joined = txns.join(active, "customer_id")
+    joined = skew.planned_join(txns, active, "customer_id", batch.resolve_skew(txns, active, "auto"))
     working = layout.salt_key(quality.flag_valid(filters.filter_since(joined, batch_date)))
     return enrich.project_output(batch.enrich(working, datetime.now(timezone.utc)))
 
@@ -586,7 +586,10 @@ def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataF
     """Spending segments of the customers, learned from their current transactions."""
     txns, custs = _inputs(spark, tables_dir)
     features = segments.customer_features(versions.dedup_transactions(txns), custs)
-    return segments.customer_segments(features, k)
+    # The scaler, the clustering and the output each read the features: compute them once.
+    target = sinks.new_location(spark, "customer_features")
+    sinks.save(features, target)
+    return segments.customer_segments(sinks.read_loaded(spark, target), k)
 
 
 # ---------------------------------------------------------------------------

@@ -97,6 +97,40 @@ def test_anti_join_split_equals_anti_join(feed, customers):
     assert_same_rows(_rows(split), _rows(plain))
 
 
+def test_rows_without_a_key_are_spread_and_the_feed_is_read_once(spark, feed, customers):
+    keys = customers.where("active").select("customer_id").hint("shuffle_hash")
+    nulls = feed.where("customer_id IS NULL")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        known = keys.distinct().withColumn("known", F.lit(True))
+        for joined in (skew.anti_join_split(feed, keys), skew.salted_join(feed, known, how="left")):
+            kept = joined.where("customer_id IS NULL")
+            tasks = joined.withColumn("task", F.spark_partition_id()).where("customer_id IS NULL").select("task").distinct().count()
+            assert kept.count() == nulls.count() > 0
+            assert tasks > 1
+        plan = skew.anti_join_split(feed, keys, hot_keys={"C001": 4})._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftAnti") == 1 and "Union" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_dates_without_a_zone_are_utc_in_every_session(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Rows made up for the test: one second before the cut, and the cut itself.
+        feed = spark.sql(
+            "SELECT 'C001' customer_id, 5.0D amount, explode(array(timestamp_ntz'2024-12-31 23:59:59', timestamp_ntz'2025-01-01 00:00:00')) transaction_date"
+        )
+        names = spark.createDataFrame([("C001", "Ada")], "customer_id string, customer_name string")
+        for rows in (scan_transactions(feed, "2025-01-01"), process_transactions(feed, names, "2025-01-01")):
+            assert [r[0] for r in rows.select(F.unix_seconds("transaction_date")).collect()] == [1735689600]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_hot_keys_are_bounded_and_exact_for_big_keys(feed):
     hot = detect_hot_keys(feed, min_share=0.01)
     exact = {r.customer_id: r.row_count for r in skew.hot_key_report(feed, min_share=0.01).collect()}
