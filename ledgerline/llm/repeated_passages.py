@@ -5,8 +5,9 @@ without sorting every suffix of the corpus, each string is represented by one su
 with room for ``LEAD`` bytes, the one whose leading bytes have the smallest digest.  Equal strings choose the same suffix,
 and neighbouring strings mostly share theirs, so about one suffix in 35 is kept.
 
-Suffixes are dealt to buckets by the digests of their leading bytes.  A bucket sorts its suffixes key by key, the
-later keys only where the earlier ones tie, and compares neighbours:
+Suffixes are dealt to buckets by ranges of their leading bytes.  Splitters from a sample of the texts make the ranges
+about equally full.  Suffixes that share their leading bytes are always in one range, so no boundary cuts through a
+repeat.  A bucket sorts its suffixes key by key, the later keys only where the earlier ones tie, and compares neighbours:
 
 * equal surroundings: the later one is a repeat as a whole;
 * no other suffix with these leading bytes: nothing is repeated;
@@ -31,6 +32,8 @@ from ledgerline.llm.columns import materialized, text_blocks
 
 LENGTH, LEAD = 100, 32
 _LOWEST = -(2**63)
+#: Share of the texts that the splitters come from.
+_SAMPLED = 0.01
 #: Suffixes with the same lead and different surroundings that a task sends on; the others need a closer look anyway.
 _SAME_LEAD = 64
 _PLACE = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("first", "<u4"), ("last", "<u4")])
@@ -56,7 +59,10 @@ def string_digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Chosen suffixes of the texts ``data[offsets[i]:offsets[i + 1]]``: lead and surroundings digests, text, and the
-    first and last of the strings that each stands for (starts, in the text)."""
+    first and last of the strings that each stands for (starts, in the text).
+
+    A lead starts with three of the bytes themselves, so leads sort as the suffixes do; a digest of all ``LEAD`` bytes follows.
+    """
     strings, place, lead = string_digests(data)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(strings)]
     start = np.flatnonzero(np.arange(len(strings)) + LENGTH <= offsets[1:][owner]) if len(strings) else np.zeros(0, np.int64)
@@ -68,7 +74,10 @@ def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     a, b = start[begin], start[end]
     around = mix(mix(strings[a]) + strings[b] + (b - a).astype(np.uint64) * np.uint64(1_000_003) + (place[begin] - a).astype(np.uint64))
     text = owner[begin]
-    return lead[a], around, text, a - offsets[text], b - offsets[text]
+    ahead = np.zeros(len(begin), np.uint64)
+    for k in range(3):
+        ahead = (ahead << np.uint64(8)) | data[place[begin] + k]
+    return (ahead << np.uint64(39)) | (lead[a] >> np.uint64(25)), around, text, a - offsets[text], b - offsets[text]
 
 
 def _sorted(rows: np.ndarray, key: str, then: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,10 +151,26 @@ def _spans(at: np.ndarray, lead: np.ndarray | None = None) -> pa.RecordBatch:
 _PACKET_FIELDS, _SPAN_FIELDS = "bucket int, kind int, rows binary", "doc long, tag int, first long, last long, lead long"
 
 
+def sampled_splitters(docs: DataFrame, ranges: int) -> np.ndarray:
+    """Leads that cut the suffixes of (doc, tag, text) rows into about equal ranges; only these reach the driver."""
+
+    def leads(batches):
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column(0)):
+                yield pa.record_batch([pa.array(suffixes(data, offsets)[0].astype(np.int64))], names=["lead"])
+
+    if ranges < 2:
+        return np.zeros(0, np.uint64)
+    sampled = docs.select("text").sample(_SAMPLED, seed=5).mapInArrow(leads, "lead long")
+    found = sampled.agg(F.percentile_approx("lead", [k / ranges for k in range(1, ranges)], max(10_000, 20 * ranges))).first()[0]
+    return np.unique(np.array(found or [], np.uint64))
+
+
 def repeated_spans(docs: DataFrame, bucket_bytes: int = 24_000_000) -> DataFrame:
     """(doc, tag, first, last) for rows (doc, tag, text): repeated strings start at ``first`` to ``last`` of the text."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = int(size // bucket_bytes) + 1
+    splitters = sampled_splitters(docs, buckets)
 
     def chosen(batches):
         for batch in batches:
@@ -160,8 +185,9 @@ def repeated_spans(docs: DataFrame, bucket_bytes: int = 24_000_000) -> DataFrame
             if found:
                 rows = judge_suffixes(np.concatenate(found), limit=_SAME_LEAD)
                 # Settled suffixes only pass through, so any bucket will do.
-                key = np.where(rows["state"] == _COMPARE, rows["lead"], mix(rows["at"]["doc"].astype(np.uint64)))
-                yield _packets(list(_dealt(rows, ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64), 0)))
+                anywhere = (mix(rows["at"]["doc"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+                bucket = np.where(rows["state"] == _COMPARE, np.searchsorted(splitters, rows["lead"], side="right"), anywhere)
+                yield _packets(list(_dealt(rows, bucket, 0)))
 
     def compared(batches):
         rows = [np.frombuffer(r, _SUFFIX) for batch in batches for r in batch.column(2).to_pylist()]
