@@ -76,6 +76,27 @@ def monthly_active_customers(transactions: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """Per month of first purchase and number of months after it: the cohort's customers, and how many bought.
+
+    A customer shrinks to the set of its months before the shuffle, so a customer with many rows is no larger
+    there than any other.
+    """
+    bought = transactions.where(
+        F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("amount") > F.lit(0.0))
+    ).select("customer_id", utc_month("transaction_date").alias("month"))
+    customers = bought.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    month = customers.select("cohort_month", F.explode("months").alias("month"))
+    after = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = month.groupBy("cohort_month", after.cast("int").alias("months_after")).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer is active in its first month.
+    everyone = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", everyone).select(
+        "cohort_month", "months_after", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )
+
+
 def exact_percentiles(
     df: DataFrame,
     group: str,

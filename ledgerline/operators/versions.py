@@ -8,7 +8,7 @@ first and aggregated once.  Struct ordering puts null fields lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
@@ -108,6 +108,31 @@ def latest_customers(df: DataFrame, key: str = "customer_id") -> DataFrame:
     )
 
 
+def customer_periods(df: DataFrame, key: str = "customer_id") -> DataFrame:
+    """When each version of a customer was in force: ``valid_from`` (inclusive) to ``valid_to``, null where open.
+
+    A version holds from its ``updated_at`` until the next one's; the earliest also covers all time before it.
+    Rows tied on ``updated_at`` count as one version: active true over false over null, then the smallest
+    customer_name, null first.
+    """
+    active_rank = F.when(F.col("active") == F.lit(True), 0).when(F.col("active") == F.lit(False), 1).otherwise(2)
+    best = F.min(F.struct(active_rank.alias("k"), "customer_name", "active")).alias("v")
+    in_time = Window.partitionBy(key).orderBy(F.asc_nulls_first("updated_at"))
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key, "updated_at")
+        .agg(best)
+        .withColumns({"nth": F.row_number().over(in_time), "valid_to": F.lead("updated_at").over(in_time)})
+        .select(
+            key,
+            F.col("v.customer_name").alias("customer_name"),
+            F.col("v.active").alias("active"),
+            F.when(F.col("nth") > 1, F.col("updated_at")).alias("valid_from"),
+            "valid_to",
+        )
+    )
+
+
 def duplicate_customers(df: DataFrame, key: str = "customer_id") -> DataFrame:
     """Customer ids with two or more rows: ``row_count, active_rows, distinct_names``."""
     return (

@@ -28,7 +28,7 @@ from ledgerline.operators import (
     versions,
 )
 from ledgerline.functions.dates import parse_batch_date, utc_instant
-from ledgerline.plans import batch, loads
+from ledgerline.plans import batch, loads, recovery
 from ledgerline.sources import sinks, tables
 
 
@@ -448,6 +448,11 @@ def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_active_customers(tables.read_transactions(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy again in each later month."""
+    return reports.cohort_retention(current_transactions(spark, tables_dir))
+
+
 def approx_distinct_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of the whole feed: estimated distinct customers (HLL sketch) and exact rows."""
     return reports.approx_distinct_customers_per_day(tables.read_transactions(spark, tables_dir))
@@ -577,6 +582,50 @@ def incremental_by_arrival(
     return sinks.read_loaded(spark, target).drop("arrived_since")
 
 
+# ---------------------------------------------------------------------------
+# Corrections and recovery
+# ---------------------------------------------------------------------------
+
+
+def enrich_as_of_transaction(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """The job's rows with the customer version in force when each transaction happened."""
+    txns, custs = _inputs(spark, tables_dir)
+    # Sized on the customer rows, an upper bound of their periods.
+    size = custs.select("customer_id", "customer_name", "updated_at")
+    plan = batch.resolve_skew(filters.scan_transactions(txns, batch_date), size, "auto")
+    return recovery.enrich_as_of_transaction(txns, custs, batch_date, hot_keys=plan)
+
+
+def export_target_changes(
+    spark: SparkSession, tables_dir: str, since: str = "2025-03-01", until: str = "2025-04-01"
+) -> DataFrame:
+    """Inserted, updated and deleted rows of the target merged by txn_id, exported for a downstream step."""
+    txns, custs = _inputs(spark, tables_dir)
+    plan = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
+    exports = sinks.new_location(spark, "target_changes")
+    return sinks.read_loaded(spark, recovery.export_changes(spark, txns, custs, exports, until, since, hot_keys=plan))
+
+
+def reprocess_quarantine(spark: SparkSession, tables_dir: str, batch_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Run the job, set aside what it can't load, then load the rows whose customer id can be repaired."""
+    target, quarantine = sinks.new_location(spark, PROCESSED_TABLE), sinks.new_location(spark, "quarantine")
+    run_batch_into(spark, tables_dir, target, batch_date)
+    recovery.start_quarantine(quality.quarantine_invalid(classified_transactions(spark, tables_dir, batch_date)), quarantine)
+    txns, custs = _inputs(spark, tables_dir)
+    plan = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
+    recovery.repair_quarantine(spark, quarantine, custs, target, batch_date, hot_keys=plan)
+    return sinks.read_loaded(spark, target)
+
+
+def restore_target_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-10") -> DataFrame:
+    """The target as the successful runs of the run log left it at ``as_of``, written to a new target."""
+    txns, custs = _inputs(spark, tables_dir)
+    plan = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
+    target = sinks.new_location(spark, PROCESSED_TABLE)
+    sinks.save(recovery.restored_rows(tables.read_job_runs(spark, tables_dir), txns, custs, as_of, plan), target)
+    return sinks.read_loaded(spark, target)
+
+
 # ---------------------------------------------------------------------------
 # Segments
 # ---------------------------------------------------------------------------

@@ -273,6 +273,12 @@ def next_window_start(spark: SparkSession, target: str) -> datetime | None:
     return None if last is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last)
 
 
+def record_window(spark: SparkSession, target: str, start: datetime, end: datetime) -> None:
+    """Record a window as done: its end is where the next one starts."""
+    mark = spark.createDataFrame([(start, end)], _PROGRESS_SCHEMA)
+    mark.coalesce(1).write.mode("append").json(progress_location(target))
+
+
 def arrived_rows(
     transactions: DataFrame,
     customers: DataFrame,
@@ -320,6 +326,5 @@ def load_by_arrival(
     mark_load(spark, target, "loading")
     save(rows.withColumn("arrived_since", F.lit(name)), target, "overwrite", partition_by=["arrived_since"], partition_overwrite="dynamic")
     mark_load(spark, target, "committed")
-    mark = spark.createDataFrame([(start, end)], _PROGRESS_SCHEMA)
-    mark.coalesce(1).write.mode("append").json(progress_location(target))
+    record_window(spark, target, start, end)
     return start, end
