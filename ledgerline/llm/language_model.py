@@ -1,12 +1,13 @@
 """Log-probabilities of whole texts under a log-bilinear language model.
 
 The model predicts the next word from the words before it: their vectors, each scaled by its distance, add up to
-a prediction that is compared with the vector of every frequent word.  It is trained with noise-contrastive
-estimation, so training never sums over the vocabulary; scoring does, in matrix products, and gives
-probabilities that add up to one.  All rarer words share one entry and split its probability by their counts.
+a prediction.  Words lie in groups of similar frequency; the prediction is compared with the vector of every group,
+then with the vector of every word in the group.  Both steps give probabilities that add up to one, and their cost
+grows only with the square root of the number of words.
 
-Word counts cover the whole training text.  They stay a distributed table: only the most frequent words, a
-fixed number, are sent to all tasks, and the rest is joined.
+The number of words with vectors grows with the square root of the training text's length.  All rarer words share
+one entry and split its probability by their counts.  Word counts cover the whole training text.  They stay a
+distributed table: only the most frequent words are sent to all tasks, and the rest is joined.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from ledgerline.llm.columns import materialized, small_batches, text_blocks
 from ledgerline.llm.words import word_digests
 
 END = np.uint64(0x45_4E_44)  # the token after the last word of a text
-CONTEXT = 4
-_BATCH, _NOISE = 1024, 32
+CONTEXT = 5
+_PIECE = 64  # words whose vectors are averaged together
 
 
 @dataclass
@@ -33,91 +34,134 @@ class LogBilinear:
     """Vectors of the context words and of the predicted words, weights by distance, and biases.
 
     Entry 0 is every word without an entry of its own; one more context vector stands for the text's beginning.
+    Group ``g`` holds the entries from ``starts[g]`` to ``starts[g + 1]``; without ``starts`` there is one group.
     """
 
     context: np.ndarray
     target: np.ndarray
     distance: np.ndarray
     bias: np.ndarray
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([a.ravel() for a in (self.context, self.target, self.distance, self.bias)])
-
-    def filled(self, values: np.ndarray) -> LogBilinear:
-        out, at = [], 0
-        for a in (self.context, self.target, self.distance, self.bias):
-            out.append(values[at : at + a.size].reshape(a.shape).astype(np.float32))
-            at += a.size
-        return LogBilinear(*out)
-
-    def weights(self, before: np.ndarray) -> np.ndarray:
-        """What each entry counts in each prediction: a row for each of ``before``."""
-        out, row = np.zeros((len(before), len(self.context)), np.float32), np.arange(len(before))
-        for k in range(CONTEXT):
-            out[row, before[:, k]] += self.distance[k]
+    group_target: np.ndarray | None = None
+    group_bias: np.ndarray | None = None
+    starts: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        if self.starts is None:
+            self.starts = np.array([0, len(self.bias)])
+            self.group_target, self.group_bias = np.zeros((1, self.target.shape[1]), np.float32), np.zeros(1, np.float32)
+
+    def copy(self) -> LogBilinear:
+        return LogBilinear(*(a.copy() for a in vars(self).values()))
+
+    def predict(self, before: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(before), self.context.shape[1]), np.float32)
+        for k in range(len(self.distance)):
+            out += self.context.take(before[:, k], axis=0) * self.distance[k]
         return out
 
+    def by_group(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int, int]]]:
+        """An order of ``word`` by groups, the groups in that order, and for each group of several entries that
+        occurs: (first place, end, first entry, end)."""
+        order = np.argsort(word)
+        cuts = np.searchsorted(word[order], self.starts)
+        group = np.repeat(np.arange(len(self.starts) - 1), np.diff(cuts))
+        spans = zip(cuts[:-1].tolist(), cuts[1:].tolist(), self.starts[:-1].tolist(), self.starts[1:].tolist())
+        return order, group, [s for s in spans if s[1] > s[0] and s[3] > s[2] + 1]
+
     def log_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Natural log of each word's probability after the ``CONTEXT`` words ``before`` it, nearest first."""
-        out = np.empty(len(word), np.float32)
-        target = np.ascontiguousarray(self.target.T)
-        ones = np.ones(len(self.bias), np.float32)
-        for a in range(0, len(word), 1024):
-            scores = self.weights(before[a : a + 1024]) @ self.context @ target
-            scores += self.bias
-            own = scores[np.arange(len(scores)), word[a : a + 1024]]
-            np.minimum(scores, 80, out=scores)
-            out[a : a + 1024] = own - np.log(np.exp(scores, out=scores) @ ones)
+        """Natural log of each word's probability after the words ``before`` it, nearest first."""
+        order, group, spans = self.by_group(word)
+        sorted_word, found = word[order], np.empty(len(word), np.float32)
+        predicted = np.empty((len(word), self.context.shape[1]), np.float32)
+        for a in range(0, len(word), 4096):
+            part = slice(a, a + 4096)
+            predicted[part] = self.predict(before[order[part]])
+            found[part] = _log_share(predicted[part] @ self.group_target.T + self.group_bias, group[part])
+        for first, end, low, high in spans:
+            target, bias = np.ascontiguousarray(self.target[low:high].T), self.bias[low:high]
+            for a in range(first, end, 1024):
+                part = slice(a, min(a + 1024, end))
+                found[part] += _log_share(predicted[part] @ target + bias, sorted_word[part] - low)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
 
+def _exp(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials, in place, and their sum in each row."""
+    np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+    return scores, scores @ np.ones(scores.shape[1], np.float32)
+
+
+def _log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    weights, total = _exp(scores)
+    return np.log(weights[np.arange(len(own)), own] / total)
+
+
+def _errors(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Probabilities less one for what was there: the gradient of the scores."""
+    weights, total = _exp(scores)
+    weights /= total[:, None]
+    weights[np.arange(len(own)), own] -= 1
+    return weights
+
+
 def start_model(shares: np.ndarray, size: int = 16) -> LogBilinear:
     """An untrained model that gives each entry its share of the training text."""
     rng = np.random.Generator(np.random.PCG64(3))
     n = len(shares)
+    # Entry 0 is a group by itself.  The others, most frequent first, are cut where the roots of their shares add up
+    # to equal parts, so that frequent words lie in small groups.
+    roots = np.cumsum(np.sqrt(shares[1:]))
+    groups = int(np.ceil(np.sqrt(n) / 2))
+    place = (roots / roots[-1] * groups * (1 - 1e-9)).astype(np.int64) if n > 1 else roots.astype(np.int64)
+    starts = np.r_[0, np.unique(place, return_index=True)[1] + 1, n]
+    by_group = np.add.reduceat(shares, starts[:-1])
     return LogBilinear(
         (rng.standard_normal((n + 1, size)) * 0.1).astype(np.float32), np.zeros((n, size), np.float32),
-        np.full(CONTEXT, 1 / CONTEXT, np.float32), np.log(shares).astype(np.float32),
+        np.full((CONTEXT, size), 1 / CONTEXT, np.float32), np.log(shares / np.repeat(by_group, np.diff(starts))).astype(np.float32),
+        np.zeros((len(by_group), size), np.float32), np.log(by_group).astype(np.float32), starts,
     )
 
 
 class Trainer:
-    """Noise-contrastive estimation with a learning rate of its own for every weight."""
+    """Gradient descent on the words' log-probabilities with a learning rate of its own for every weight."""
 
-    def __init__(self, model: LogBilinear, shares: np.ndarray, rate: float = 0.1, seed: int = 0):
+    def __init__(self, model: LogBilinear, rate: float = 0.1, seed: int = 0):
         self.model, self.rate = model, rate
-        self.noise_log = np.log(shares * _NOISE).astype(np.float32)
-        self.cumulative = np.cumsum(shares)
         self.rng = np.random.Generator(np.random.PCG64(seed))
-        self.squares = [np.ones(a.shape, np.float32) for a in (model.context, model.target, model.distance, model.bias)]
+        self.squares = {k: np.ones(a.shape, np.float32) for k, a in vars(model).items() if k != "starts"}
+        #: Tokens in a step: enough for each group to see some.
+        self.batch = max(512, 160 * len(model.group_bias))
 
-    def _update(self, k: int, weights: np.ndarray, gradient: np.ndarray) -> None:
-        self.squares[k] += gradient * gradient
-        weights -= self.rate * gradient / np.sqrt(self.squares[k])
+    def _update(self, name: str, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+        squares = self.squares[name][rows] + gradient * gradient
+        self.squares[name][rows] = squares
+        getattr(self.model, name)[rows] -= self.rate * gradient / np.sqrt(squares)
 
     def learn(self, before: np.ndarray, word: np.ndarray) -> None:
-        m, row = self.model, np.arange(len(word))
-        noise = np.minimum(np.searchsorted(self.cumulative, self.rng.random(_NOISE)), len(self.cumulative) - 1)
-        weights = m.weights(before)
-        targets, others = m.target[word], m.target[noise]
-        predicted = weights @ m.context
-        own = -_sigmoid(self.noise_log[word] - m.bias[word] - np.einsum("bd,bd->b", predicted, targets))
-        other = _sigmoid(predicted @ others.T + (m.bias[noise] - self.noise_log[noise]))
-        to_prediction = own[:, None] * targets + other @ others
-        context = weights.T @ to_prediction
-        by_word = to_prediction @ m.context.T
-        distance = np.array([by_word[row, before[:, k]].sum() for k in range(CONTEXT)])
-        weights.fill(0)
-        weights[row, word] = own
-        target = (weights.T @ predicted)[: len(m.bias)]
-        np.add.at(target, noise, other.T @ predicted)
-        bias = np.bincount(word, own, len(m.bias)) + np.bincount(noise, other.sum(axis=0), len(m.bias))
-        for k, (w, g) in enumerate(((m.context, context), (m.target, target), (m.distance, distance), (m.bias, bias))):
-            self._update(k, w, g.astype(np.float32))
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+        m, every = self.model, slice(None)
+        order, group, spans = m.by_group(word)
+        before, word = before[order], word[order]
+        predicted = m.predict(before)
+        errors = _errors(predicted @ m.group_target.T + m.group_bias, group)
+        to_prediction = errors @ m.group_target
+        self._update("group_target", every, errors.T @ predicted)
+        self._update("group_bias", every, errors.sum(axis=0))
+        for first, end, low, high in spans:
+            part, entries = slice(first, end), slice(low, high)
+            errors = _errors(predicted[part] @ m.target[entries].T + m.bias[entries], word[part] - low)
+            to_prediction[part] += errors @ m.target[entries]
+            self._update("target", entries, errors.T @ predicted[part])
+            self._update("bias", entries, errors.sum(axis=0))
+        distance = np.stack([np.einsum("bd,bd->d", m.context.take(before[:, k], axis=0), to_prediction) for k in range(CONTEXT)])
+        seen = before.T.ravel().astype(np.int32)
+        by_seen = np.argsort(seen)
+        seen = seen[by_seen]
+        cuts = np.flatnonzero(np.r_[True, seen[1:] != seen[:-1]])
+        context = np.concatenate([to_prediction * m.distance[k] for k in range(CONTEXT)]).take(by_seen, axis=0)
+        self._update("context", seen[cuts], np.add.reduceat(context, cuts, axis=0))
+        self._update("distance", every, distance)
 
 
 def tokens_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -170,10 +214,18 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(counted, "digest long, count long").groupBy("digest").agg(F.sum("count").alias("count"))
 
 
-def build_vocabulary(counts: DataFrame, known: int, entries: int) -> Vocabulary:
+def build_vocabulary(counts: DataFrame, known: int, entries: int | None = None) -> Vocabulary:
+    """The ``known`` most frequent words, or more if more have entries.
+
+    Without a fixed number, five times the root of the number of tokens have entries.  A word that occurs only once
+    has none, so that entry 0 always stands for new words too.
+    """
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("count"), "digest").limit(known).toPandas()
+    if entries is None:
+        entries = int(np.ceil(5 * np.sqrt(total[0])))
+    top = counts.orderBy(F.desc("count"), "digest").limit(max(known, entries)).toPandas()
     digests, number = top["digest"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
+    entries = min(entries, int((number > 1).sum()))
     entry = np.where(np.arange(len(top)) < entries, np.arange(len(top)) + 1, 0)
     own = number[:entries]
     # What words without an entry weigh together: their counts, 0.1 for each, and 0.1 for all unknown ones.
@@ -183,54 +235,87 @@ def build_vocabulary(counts: DataFrame, known: int, entries: int) -> Vocabulary:
     return Vocabulary(digests[order], number[order], entry[order], shares, int(total[0]), int(total[1]), tail)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", partial_models: int = 32) -> LogBilinear:
-    """Train on all texts: every task learns from its own rows, and the models are averaged by their tokens.
+def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> LogBilinear:
+    """Train on all texts: every task learns from its own rows, and the models are averaged.
 
-    At most ``partial_models`` averages reach the driver.
+    A word's vectors count in the average as often as the task has seen the word.  They are averaged in pieces, all
+    over the cluster; the driver receives each piece once.
     """
     start = start_model(vocabulary.shares)
+    n, size = start.target.shape
+    pieces = n // _PIECE + 1
+    common = ("distance", "group_target", "group_bias")
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, start))
+    schema = "piece int, entries binary, seen binary, vectors binary"
+
+    def record(piece: int, entries: np.ndarray, seen: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        values = (entries.astype(np.int64), seen.astype(np.float64), vectors.astype(np.float32))
+        return pa.record_batch([pa.array([piece], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)], names=["piece", "entries", "seen", "vectors"])
 
     def learn(batches):
         words, model = shared.value
-        model = model.filled(model.flat())
-        trainer = Trainer(model, words.shares, seed=TaskContext.get().partitionId())
-        seen = 0
+        model = model.copy()
+        trainer = Trainer(model, seed=TaskContext.get().partitionId())
+        seen = np.zeros(n + 1)
         for batch in batches:
             for _, digests, offsets in tokens_of(batch.column(0)):
                 at, own = words.find(digests)
                 entries = np.where(own, words.entries[at], 0) if len(words.entries) else np.zeros(len(digests), np.int64)
-                before = contexts(entries, offsets, len(words.shares))
+                before = contexts(entries, offsets, n)
                 order = trainer.rng.permutation(len(entries))
-                for a in range(0, len(order), _BATCH):
-                    trainer.learn(before[order[a : a + _BATCH]], entries[order[a : a + _BATCH]])
-                seen += len(entries)
-        if seen:
-            yield pa.record_batch([pa.array([seen]), pa.array([model.flat().tobytes()])], names=["seen", "model"])
+                for a in range(0, len(order), trainer.batch):
+                    trainer.learn(before[order[a : a + trainer.batch]], entries[order[a : a + trainer.batch]])
+                seen += np.bincount(entries, minlength=n + 1)
+                seen[n] += len(offsets) - 1
+        if not seen.any():
+            return
+        yield record(-1, np.zeros(1), seen[:n].sum(keepdims=True), np.concatenate([getattr(model, k).ravel() for k in common]))
+        vectors = np.c_[model.context, np.r_[np.c_[model.target, model.bias], np.zeros((1, size + 1), np.float32)]]
+        for piece in range(pieces):
+            entries = np.arange(piece, n + 1, pieces)
+            entries = entries[seen[entries] > 0]
+            if len(entries):
+                yield record(piece, entries // pieces, seen[entries], vectors[entries])
 
     def average(batches):
-        total, seen = 0.0, 0
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for n, value in zip(*(c.to_pylist() for c in batch.columns)):
-                total, seen = total + n * np.frombuffer(value, np.float32).astype(np.float64), seen + n
-        if seen:
-            yield pa.record_batch([pa.array([seen]), pa.array([(total / seen).astype(np.float32).tobytes()])], names=["seen", "model"])
-
-    schema = "seen long, model binary"
-    parts = docs.select(text).mapInArrow(learn, schema).repartition(partial_models).mapInArrow(average, schema).collect()
-    if not parts:
-        return start
-    return start.filled(np.average([np.frombuffer(p.model, np.float32) for p in parts], axis=0, weights=[p.seen for p in parts]))
-
-
-def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", text: str = "text", known: int = 200_000, entries: int = 255) -> DataFrame:
+            for piece, *values in zip(*(c.to_pylist() for c in batch.columns)):
+                entries, seen, vectors = (np.frombuffer(v, t) for v, t in zip(values, (np.int64, np.float64, np.float32)))
+                vectors = vectors.reshape(len(entries), -1)
+                if piece not in sums:
+                    rows = 1 if piece < 0 else len(range(piece, n + 1, pieces))
+                    sums[piece] = np.zeros(rows), np.zeros((rows, vectors.shape[1]))
+                sums[piece][0][entries] += seen
+                sums[piece][1][entries] += seen[:, None] * vectors
+        for piece, (seen, total) in sums.items():
+            entries = np.flatnonzero(seen)
+            yield record(piece, entries, seen[entries], total[entries] / seen[entries, None])
+
+    model = start.copy()
+    for part in docs.select(text).mapInArrow(learn, schema).repartition("piece").mapInArrow(average, schema).select("piece", "entries", "vectors").collect():
+        entries, vectors = np.frombuffer(part.entries, np.int64), np.frombuffer(part.vectors, np.float32)
+        if part.piece < 0:
+            ends = np.cumsum([getattr(model, k).size for k in common])
+            for k, values in zip(common, np.split(vectors, ends[:-1])):
+                getattr(model, k)[:] = values.reshape(getattr(model, k).shape)
+            continue
+        entries, vectors = entries * pieces + part.piece, vectors.reshape(len(entries), -1)
+        model.context[entries] = vectors[:, :size]
+        inside = entries < n
+        model.target[entries[inside]], model.bias[entries[inside]] = vectors[inside, size:-1], vectors[inside, -1]
+    return model
+
+
+def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", text: str = "text", known: int = 200_000, entries: int | None = None) -> DataFrame:
     """Score every whole text with a model of the texts where ``learn_from`` holds.
 
     Returns per row: doc_id, held_out, n_tokens (words and one end), n_known (tokens that the training text
     has), train_tokens, ``base_score`` (log10 probability by smoothed counts alone) and ``score`` (by the
     model).  A null text is empty and consists of its end.  Rows with the same id are scored each.
 
-    ``known`` words are sent to every task and ``entries`` of them have vectors; both are fixed.
+    ``known`` words are sent to every task.  ``entries`` of them have vectors; by default their number grows with
+    the training text (see ``build_vocabulary``).
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(~learn_from, F.lit(True)).alias("held_out"))
     training = rows.where(~F.col("held_out"))

@@ -3,7 +3,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.language_model import LogBilinear, score_texts
+from ledgerline.llm.language_model import LogBilinear, build_vocabulary, score_texts, start_model
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -37,6 +37,29 @@ def test_probabilities_add_up_to_one():
     assert total == pytest.approx(1, abs=1e-5)
 
 
+def test_probabilities_over_groups_add_up_to_one():
+    rng = np.random.default_rng(2)
+    model = start_model(rng.dirichlet(np.ones(300)))
+    assert len(model.starts) > 5
+    model.target[:], model.group_target[:] = rng.standard_normal(model.target.shape), rng.standard_normal(model.group_target.shape)
+    before = np.repeat(rng.integers(0, 301, (1, 5)), 300, axis=0)
+    assert np.exp(model.log_probabilities(before, np.arange(300))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_more_text_gives_more_words_vectors(spark):
+    found = [build_vocabulary(spark.range(n).selectExpr("id AS digest", "20L AS count"), known=100) for n in (500, 50_000)]
+    assert [int((v.entries > 0).sum()) for v in found] == [500, 5000]
+
+
+def test_rarer_words_are_told_apart(spark):
+    rng = np.random.default_rng(6)
+    # Made-up texts in which each of 600 equally frequent words is always followed by its own partner.
+    texts = [" ".join(f"a{w} b{w % 20}" for w in rng.integers(0, 600, 100)) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    held = score_texts(docs, F.col("doc_id") % 10 != 0).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > 0.8 * held[1]
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark):
     rng = np.random.default_rng(3)
     # Two made-up languages: the words so far tell which one comes next.
