@@ -23,7 +23,9 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 #: Never shown, whatever they hold.
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg math datalist noembed noframes".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist noembed noframes".split())
+#: What may stand in a head; any other tag ends an open one.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 #: Blocks with a blank line around them, and blocks that only begin on a line of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 LINED = frozenset(
@@ -34,7 +36,7 @@ _CELLS, _TABLE = ("td", "th"), ("table",)
 ENDS = {
     "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "option": (("option",), ("select",)),
     "td": (_CELLS, _TABLE), "th": (_CELLS, _TABLE), "tr": (("tr", *_CELLS), _TABLE),
-    **{t: (("thead", "tbody", "tfoot", "tr", "caption", *_CELLS), _TABLE) for t in ("thead", "tbody", "tfoot")}, "body": (("head",), ()),
+    **{t: (("thead", "tbody", "tfoot", "tr", "caption", *_CELLS), _TABLE) for t in ("thead", "tbody", "tfoot")},
 }
 
 
@@ -59,9 +61,14 @@ def build_tree(source: str) -> Element:
                 if len(tags) == 1:
                     return
 
+    def add_text(value: str) -> None:
+        if open_elements[-1].tag == "head" and value.strip(" \t\n\r\f"):
+            open_elements.pop()
+        open_elements[-1].children.append(html.unescape(value))
+
     while match := _TOKEN.search(source, at):
         if match.start() > at:
-            open_elements[-1].children.append(html.unescape(source[at : match.start()]))
+            add_text(source[at : match.start()])
         at = match.end()
         closing, tag, rest = match.groups()
         if not tag:
@@ -73,6 +80,10 @@ def build_tree(source: str) -> Element:
             else:
                 end((tag,), () if tag in ("table", "body", "html") else _TABLE)
             continue
+        if tag == "body":
+            end(("head",), ())
+        elif open_elements[-1].tag == "head" and tag not in IN_HEAD:
+            open_elements.pop()
         if tag in ENDS:
             end(*ENDS[tag])
         elif tag in SPACED or tag in LINED:
@@ -92,7 +103,7 @@ def build_tree(source: str) -> Element:
         elif tag not in VOID and not rest.endswith("/") or tag in ("p", "div", "span", "li", "td"):
             open_elements.append(element)
     if at < len(source):
-        open_elements[-1].children.append(html.unescape(source[at:]))
+        add_text(source[at:])
     return root
 
 

@@ -59,6 +59,12 @@ def test_pages_are_laid_out(spark):
     )
 
 
+def test_a_head_ends_without_its_end_tag():
+    assert page_text("<head><title>T</title><p>Hello") == "Hello"
+    assert page_text("<html><head><meta charset=utf-8>\n<title>T</title>\n<style>p{}</style> Hello <b>you</b>") == "Hello you"
+    assert page_text("<head><template><p>no</p></template><script>no</script><div>a</div><title>T</title>b") == "a\nb"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "</p></div>", "<p>a</b></i>b", "<table><td>x", "<li>x", "a<script>", "<b" * 50, "<div>" * 5000 + "deep", "<table>" * 200 + "in"]
     found = extract_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int"))
