@@ -88,7 +88,7 @@ def build_tree(source: str) -> Element:
             end(*ENDS[tag])
         elif tag in SPACED or tag in LINED:
             end(("p",), ("td", "th", "li", "button", "table", "div"))
-        if tag in _CELLS and open_elements[-1].tag != "tr":
+        if tag in _CELLS and next((e.tag for e in reversed(open_elements) if e.tag in ("tr", "table")), "") != "tr":
             row = Element("tr")
             open_elements[-1].children.append(row)
             open_elements.append(row)
@@ -146,22 +146,24 @@ def _table(element: Element) -> str:
     rows: list[list[str]] = []
     captions: list[str] = []
 
-    def gather(node: Element) -> None:
-        for child in node.children:
-            if isinstance(child, str):
-                # Text outside of the cells is shown above the table.
-                captions.extend([_SPACE.sub(" ", child).strip()] if child.strip() else [])
-            elif not is_visible(child):
-                continue
-            elif child.tag == "tr":
-                cells = [c for c in child.children if isinstance(c, Element) and c.tag in _CELLS and is_visible(c)]
-                rows.append([_SPACE.sub(" ", render(c)) for c in cells])
-            elif child.tag == "caption":
-                captions.append(render(child))
-            else:
-                gather(child)
+    stack: list[tuple[Element | str, list[str] | None]] = [(c, None) for c in reversed(element.children)]
+    while stack:
+        node, row = stack.pop()
+        if isinstance(node, str):
+            # Text outside of the cells is shown above the table.
+            captions.extend([_SPACE.sub(" ", node).strip()] if node.strip() else [])
+        elif not is_visible(node):
+            continue
+        elif node.tag in _CELLS and row is not None:
+            row.append(_SPACE.sub(" ", render(node)))
+        elif node.tag == "caption":
+            captions.append(render(node))
+        else:
+            if node.tag == "tr":
+                row = []
+                rows.append(row)
+            stack.extend((c, row) for c in reversed(node.children))
 
-    gather(element)
     widths = [max(len(r[k]) for r in rows if k < len(r)) for k in range(max(map(len, rows), default=0))]
     lines = ["  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip() for r in rows]
     return "\n".join([*captions, *(line for line in lines if line)])

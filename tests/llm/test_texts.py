@@ -65,6 +65,11 @@ def test_a_head_ends_without_its_end_tag():
     assert page_text("<head><template><p>no</p></template><script>no</script><div>a</div><title>T</title>b") == "a\nb"
 
 
+def test_all_of_a_table_row_is_shown():
+    assert page_text("<table><tr><form><td>x</td><td>y</td></form></tr><tr><td>long<td>z</table>") == "x     y\nlong  z"
+    assert page_text("<table><tr>note <b>well</b><i hidden>no</i><td>x</td></tr></table>") == "note\nwell\nx"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "</p></div>", "<p>a</b></i>b", "<table><td>x", "<li>x", "a<script>", "<b" * 50, "<div>" * 5000 + "deep", "<table>" * 200 + "in"]
     found = extract_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int"))
