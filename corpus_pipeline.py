@@ -29,10 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; repeated rows count once."""
+    """The document with the smallest id of each group of near-duplicates; repeated rows count once.
+
+    Different texts with the same id are different documents, and those without an id come last.
+    """
     limit_batches(spark)
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    named = docs.withColumn("_row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("tag")))
+    dropped = near_duplicate_groups(named, doc_id="_row").where(~F.col("kept")).select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(dropped, "_row", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def near_duplicate_groups(
     Two documents are linked if their shingle sets share at least ``percent`` percent of their union, and
     ``component_id`` is the smallest id that links reach.  ``kept`` marks the document with that id.  Texts that are
     null or without words are linked with nothing.  Rows with the same id and text fall into the same component,
-    and all those with its smallest id are kept.
+    and all those with its smallest id are kept.  A row with a null id is kept only if no other row of its component has an id.
 
     A pair that is just alike enough is missed with a chance of (1 - 0.8**6)**40, about 5 in a million, at the default bands.
     """
@@ -225,5 +225,5 @@ def near_duplicate_groups(
         first_of.join(found.select(F.col("node").alias("component")), "component", "left_anti").select(F.col("component").alias("digest"), "component_id")
     )
     return sketches.drop("bands").withColumn("key", F.when(F.col("n_shingles") > 0, F.col("digest"))).join(names.withColumnRenamed("digest", "key"), "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce(F.col("component_id") == F.col("doc_id"), F.isnull("component_id")).alias("kept")
     )
