@@ -31,6 +31,11 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1)
 
 
+def _power_of_two(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, as a column, the power of two just below its largest component."""
+    return np.ldexp(1.0, np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1] - 1)
+
+
 def k_means(vectors: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 10) -> np.ndarray:
     """Centres of at most ``k`` clusters."""
     centres = vectors[rng.choice(len(vectors), min(k, len(vectors)), replace=False)].copy()
@@ -160,9 +165,11 @@ def nearest_vectors(
                     yield best_of(new_ids[a : a + 512], new[a : a + 512], ids, own)
 
     def best_of(query_ids, queries, ids, own):
-        scores = queries @ own.T
-        # Equal vectors must tie, whatever the matrix product rounds: the choice looks at 40 bits.
-        scores = np.round(scores * (2.0**40 / max(np.abs(scores).max(), 1e-300)))
+        # Equal vectors must tie, whatever the matrix product rounds: the choice looks at 40 bits, counted from the
+        # sizes of the two vectors, so that a very long one does not blur the others.
+        size = _power_of_two(own)
+        scores = (queries / _power_of_two(queries)) @ (own / size).T
+        scores = np.round(scores * 2.0**40) * (size.T / 2.0**40)
         scores[query_ids[:, None] == ids] = -np.inf
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         kept = (np.take_along_axis(scores, best, axis=1) > -np.inf).ravel()

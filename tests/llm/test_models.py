@@ -101,6 +101,13 @@ def test_neighbours_reach_the_recall(spark):
     assert met >= 0.9 * 150 * 20
 
 
+def test_a_very_long_vector_does_not_blur_the_others(spark):
+    rows = [(k, [1.0, k / 100]) for k in range(1, 60)] + [(100, [0.0, 1.0]), (101, [0.0, -1e14])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, F.col("vec_id") == 100, recall=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(59, 39, -1))
+
+
 def test_few_vectors_have_few_neighbours(spark):
     rows = [(20, [1.0, 0.0]), (1, [1.0, 0.0]), (0, [0.5, 0.0]), (3, [1.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
