@@ -45,8 +45,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that a passage's border cuts through is left out.
     """
     limit_batches(spark)
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("text"))
-    left = remove_repeats(docs).where((F.col("n_removed") == 0) | (F.octet_length("kept") > 0))
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    left = remove_repeats(docs, whole_characters=True).where((F.col("n_removed") == 0) | (F.octet_length("kept") > 0))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from ledgerline.llm.byte_windows import doubled, mix, sliding_min
 from ledgerline.llm.columns import materialized, text_blocks
@@ -282,12 +282,14 @@ def repeated_spans(docs: DataFrame, bucket_bytes: int = 24_000_000) -> DataFrame
     return judged.where(F.col("lead") == 0).unionByName(strings).drop("lead")
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Every row with ``n_removed``, ``n_spans`` and ``kept``, the bytes of its text that are no repeat.
 
     A byte is a repeat if it lies in a string of ``LENGTH`` bytes that also starts earlier: in a document with a
     smaller id, or further ahead in the same one.  Documents with a null id come first.  Rows that share an id are
     separate documents, none earlier than the other.  A null text is empty; strings never run on into another document.
+
+    With ``whole_characters``, ``kept`` is a string, without the characters that a repeat's border cuts through.
     """
     source = docs.withColumns(
         {"_doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LOWEST)), "_tag": F.hash(F.coalesce(text, F.lit("")))}
@@ -317,11 +319,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     parts.append(data[max(end, 0) :])
                     removed.append(gone)
                     runs.append(number)
-                    kept.append(b"".join(parts))
+                    kept.append("".join(p.decode(errors="ignore") for p in parts) if whole_characters else b"".join(parts))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+                    [*batch.columns[:-1], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.string() if whole_characters else pa.binary())],
                     [*batch.schema.names[:-1], "n_removed", "n_spans", "kept"],
                 )
 
-    fields = [StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]
+    fields = [StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", StringType() if whole_characters else BinaryType())]
     return joined.mapInArrow(cut, StructType([*docs.schema.fields, *fields]))
