@@ -9,15 +9,47 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode_tokens, encode_texts
 from ledgerline.llm.columns import read_texts
+from ledgerline.llm.exact_copies import copy_groups
 from ledgerline.llm.html_text import extract_text
 from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.ranked_search import rank_documents
 from ledgerline.llm.repeated_passages import remove_repeats
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerline.sources.tables import read_table
 
+# What two of the queries return, in SQL for DuckDB over the input tables.
+COPY_GROUPS_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256 FROM documents
+)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, text_sha256
+FROM texts WINDOW same AS (PARTITION BY text_sha256)
+"""
+RANKED_DOCUMENTS_SQL = r"""
+WITH found AS (
+  SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                           '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM documents
+), wanted AS (
+  SELECT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM benchmark
+), totals AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM found
+), lengths AS (SELECT doc_id, 25 + (75 * count(*) * any_value(n_docs)) // any_value(n_terms) AS m FROM found, totals GROUP BY doc_id
+), counts AS (SELECT doc_id, term, count(*) AS tf FROM found GROUP BY ALL
+), weights AS (SELECT term, CAST(floor(1000 * ln((2 * any_value(n_docs) + 2) / (2 * count(*) + 1))) AS BIGINT) AS w FROM counts, totals GROUP BY term
+), scored AS (
+  SELECT item_id, doc_id, CAST(sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m))) AS BIGINT) AS score
+  FROM wanted JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def _fold(folds: int):
     """Number of the fold that a document belongs to."""
@@ -82,3 +114,13 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     return nearest_vectors(read_table(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 20 == 0)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the one with the same text, up to white space, that stays."""
+    return copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(read_texts(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

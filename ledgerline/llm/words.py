@@ -17,12 +17,15 @@ _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _VALUE = _BYTE[_LOWER]
 
 
-def word_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of all words of the texts ``data[offsets[i]:offsets[i + 1]]``, in order, and the texts' word offsets."""
+def word_digests(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of all words of the texts ``data[offsets[i]:offsets[i + 1]]``, in order, and the texts' word offsets.
+
+    ``space`` tells for each of the 256 bytes whether it stands between words.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~space[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before = np.empty(n, bool)
