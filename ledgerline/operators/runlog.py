@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import batch_start
+from ledgerline.operators.profile import floor_div
+from ledgerline.operators.skew import planned_join
 
 # Run outcomes, compared upper-cased.
 RUN_STATUSES = ("SUCCEEDED", "FAILED", "STOPPED", "RUNNING")
@@ -62,3 +64,32 @@ def job_run_stats(runs: DataFrame) -> DataFrame:
         .groupBy("job_name")
         .agg(F.count_distinct("run_id").alias("runs"), *counts, F.avg(seconds).alias("avg_duration_seconds"))
     )
+
+
+def _bin(micros: Column, seconds: int) -> Column:
+    return floor_div(micros, seconds * 1_000_000)
+
+
+def arrivals_by_bin(transactions: DataFrame, bin_seconds: int = 3600) -> DataFrame:
+    """(txn_id, ingested_at) with the number of the ``bin_seconds`` in which the row landed."""
+    return transactions.select("txn_id", "ingested_at", _bin(F.unix_micros("ingested_at"), bin_seconds).alias("bin"))
+
+
+def finished_runs_by_bin(runs: DataFrame, bin_seconds: int = 3600) -> DataFrame:
+    """Every run with a start and an end, once for each of the ``bin_seconds`` that it touched."""
+    timed = distinct_runs(runs).where(F.col("started_at") < F.col("ended_at")).select("run_id", "job_name", "started_at", "ended_at")
+    last = F.unix_micros("ended_at") - F.lit(1)
+    return timed.withColumn("bin", F.explode(F.sequence(_bin(F.unix_micros("started_at"), bin_seconds), _bin(last, bin_seconds))))
+
+
+def runs_during_arrival(arrivals: DataFrame, finished: DataFrame, hot_keys=None) -> DataFrame:
+    """Every transaction row that landed while a run was under way, with that run.
+
+    A run is under way from ``started_at``, inclusive, to ``ended_at``, exclusive.  Both sides come in time bins
+    (:func:`arrivals_by_bin`, :func:`finished_runs_by_bin`).  A row has one bin and a run each of its bins once, so a
+    pair meets once, and rows are compared only with the runs of their own bin.
+    """
+    under_way = (F.col("started_at") <= F.col("ingested_at")) & (F.col("ingested_at") < F.col("ended_at"))
+    return planned_join(arrivals, finished, "bin", hot_keys).where(under_way).select(
+        "txn_id", "ingested_at", "run_id", "job_name", "started_at", "ended_at"
+    )

@@ -25,6 +25,7 @@ from ledgerline.operators import (
     runlog,
     segments,
     skew,
+    timeline,
     versions,
 )
 from ledgerline.functions.dates import parse_batch_date, utc_instant
@@ -483,6 +484,13 @@ def job_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runlog.job_run_stats(tables.read_job_runs(spark, tables_dir))
 
 
+def runs_during_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that landed while a job run was under way, with that run, which may have read or missed them."""
+    arrivals = runlog.arrivals_by_bin(tables.read_transactions(spark, tables_dir))
+    finished = runlog.finished_runs_by_bin(tables.read_job_runs(spark, tables_dir))
+    return runlog.runs_during_arrival(arrivals, finished, batch.resolve_skew(arrivals, finished, "auto", key="bin"))
+
+
 # ---------------------------------------------------------------------------
 # Customer history over current versions
 # ---------------------------------------------------------------------------
@@ -526,6 +534,17 @@ def top3_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.top_customers_per_day(cur, 3)
 
 
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each refund with the one earlier purchase that it reverses; refunds without one have nulls there."""
+    finite = F.abs("amount") < float("inf")  # false for NaN, which Spark sorts last
+    return timeline.match_refunds(_current_with(spark, tables_dir, "customer_id", "transaction_date").where(finite))
+
+
+def customer_sessions(spark: SparkSession, tables_dir: str, pause_seconds: float = 1800) -> DataFrame:
+    """Bursts of each customer's transactions with short pauses, to spot card misuse and split payments."""
+    return timeline.customer_sessions(_current_with(spark, tables_dir, "customer_id", "transaction_date"), pause_seconds)
+
+
 # ---------------------------------------------------------------------------
 # Load strategies
 # ---------------------------------------------------------------------------
