@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists", "error", "default")
 
@@ -160,6 +161,23 @@ def read_loaded(spark: SparkSession, path: str, fmt: str = "parquet", schema=Non
     return reader.load(path)
 
 
+def save_micro_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Write one micro-batch of a stream as a partition of its own, ``micro_batch``.
+
+    The partition is published as a whole, and a micro-batch that runs again after a stop replaces it.
+    """
+    rows = batch.withColumn("micro_batch", F.lit(batch_id).cast("long"))
+    save(rows, target, mode="overwrite", partition_by=["micro_batch"], partition_overwrite="dynamic")
+
+
+def read_streamed(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
+    """What a stream has written to ``target`` so far; no rows if that is nothing yet."""
+    nothing = spark.createDataFrame([], schema)
+    if not path_exists(spark, target):
+        return nothing
+    return spark.read.schema(nothing.schema).parquet(target).select(nothing.columns)
+
+
 def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     """Rows the target holds, counted by Spark over the stored files."""
     return read_loaded(spark, path, fmt).agg(F.count(F.lit(1))).first()[0]

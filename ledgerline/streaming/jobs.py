@@ -5,7 +5,7 @@ to; it is read as a stream with a declared schema.  The customer dimension is
 a static table joined to every micro-batch.  Sinks are exactly-once: the
 Parquet file sink commits each micro-batch through its metadata log;
 ``foreachBatch`` sinks either rewrite the whole (small, bounded) result or
-append only rows the target does not hold yet, so a micro-batch replayed
+replace the micro-batch's own partition, so a micro-batch replayed
 after a restart leaves the same rows.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from ledgerline.operators.filters import filter_positive_amount, filter_since, s
 from ledgerline.operators.quality import validity_metrics
 from ledgerline.operators.skew import planned_join
 from ledgerline.operators.versions import first_arrivals
-from ledgerline.sources.sinks import is_loaded
+from ledgerline.sources.sinks import save_micro_batch
 from ledgerline.sources.tables import TRANSACTION_SCHEMA
 
 
@@ -93,48 +93,129 @@ def start_enrichment(
 # ---------------------------------------------------------------------------
 
 
-def _emit_first_arrivals(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        best = first_arrivals(batch)
-        if is_loaded(spark, target):
-            best = best.join(spark.read.parquet(target).select("txn_id"), "txn_id", "left_anti")
-        (
-            best.select(*TRANSACTION_SCHEMA.fieldNames())
-            .withColumn("ingest_day", utc_date("ingested_at"))
-            .hint("rebalance", "ingest_day")
-            .write.mode("append")
-            .partitionBy("ingest_day")
-            .parquet(target)
-        )
-
-    return write
-
-
 def start_first_arrivals(
     feed: DataFrame, target: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Pass on only the first arrival of each txn_id; later versions and repeats are dropped.
 
-    Each micro-batch keeps its best row per txn_id (earliest ``ingested_at``,
-    ties to the largest amount, then the largest transaction_date, nulls
-    lowest) and appends those whose txn_id the target does not hold yet,
-    however long ago it arrived; the lookup reads nothing but the ids.  The
-    emitted rows are the state:
-    they survive restarts, and a micro-batch replayed after a failure finds
-    its own rows already present and adds nothing.
+    The stream's state keeps every txn_id it has seen, however long ago.  A micro-batch
+    picks the best row of each txn_id that is new to the state: earliest ``ingested_at``, ties to the
+    largest amount, then the largest transaction_date, nulls lowest.  It lands in ``target`` as a partition of its
+    own (:func:`ledgerline.sources.sinks.save_micro_batch`), so a micro-batch that
+    was stopped anywhere and runs again doubles nothing.
 
     The feed must land in arrival order.  Versions of one txn_id that land at
     the same instant are ranked only when they reach the same micro-batch
     (they do when they arrive in the same file); across micro-batches the
     earlier batch's row stands, since an appended row is never withdrawn.
     """
-    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _emit_first_arrivals(target)
+    new_ids = feed.select("txn_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    tagged = feed.withColumn("is_new", F.lit(False)).unionByName(new_ids, allowMissingColumns=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        of_new = batch.withColumn("of_new", F.max("is_new").over(Window.partitionBy("txn_id"))).where(F.col("of_new") & ~F.col("is_new"))
+        save_micro_batch(first_arrivals(of_new), batch_id, target)
+
+    return _start(tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
+
+
+# ---------------------------------------------------------------------------
+# Corrections
+# ---------------------------------------------------------------------------
+
+CORRECTION_SCHEMA = (
+    "txn_id long, corrected_at timestamp, customer_id string, transaction_date timestamp, "
+    "new_amount double, replaced_at timestamp, old_amount double"
+)
+
+
+def correction_candidates(feed: DataFrame, max_age_seconds: int = 7 * 86_400, disorder: str = "1 hour") -> DataFrame:
+    """Every version of a transaction beside each earlier one that landed at most ``max_age_seconds`` before it.
+
+    The stream is joined with itself.  Its state drops a version once no later one can be that close any more.
+    """
+    timed = feed.withWatermark("ingested_at", disorder)
+    values = ("amount", "transaction_date", "customer_id")
+    new = timed.select("txn_id", F.col("ingested_at").alias("corrected_at"), *[F.col(c).alias(f"new_{c}") for c in values])
+    old = timed.select(F.col("txn_id").alias("old_txn_id"), F.col("ingested_at").alias("replaced_at"), *[F.col(c).alias(f"old_{c}") for c in values])
+    age = F.expr(f"INTERVAL {int(max_age_seconds)} SECONDS")
+    close = (F.col("replaced_at") < F.col("corrected_at")) & (F.col("corrected_at") <= F.col("replaced_at") + age)
+    return new.join(old, (F.col("txn_id") == F.col("old_txn_id")) & close)
+
+
+def corrections(candidates: DataFrame) -> DataFrame:
+    """Versions that differ from the one just before them, from all candidates of some versions."""
+    versions = candidates.groupBy("txn_id", "corrected_at").agg(
+        F.max(F.struct("new_amount", "new_transaction_date", "new_customer_id")).alias("new"),
+        F.max(F.struct("replaced_at", "old_amount", "old_transaction_date", "old_customer_id")).alias("old"),
     )
+    same = F.lit(True)
+    for c in ("amount", "transaction_date", "customer_id"):
+        same = same & F.col(f"new.new_{c}").eqNullSafe(F.col(f"old.old_{c}"))
+    return versions.where(~same).select(
+        "txn_id", "corrected_at", F.col("new.new_customer_id").alias("customer_id"), F.col("new.new_transaction_date").alias("transaction_date"),
+        "new.new_amount", "old.replaced_at", "old.old_amount",
+    )
+
+
+def start_corrections(
+    feed: DataFrame, target: str, checkpoint: str, max_age_seconds: int = 7 * 86_400, trigger: str | None = None
+) -> StreamingQuery:
+    """Write each correction with its old and new values to ``target`` as soon as it lands.
+
+    A correction differs in customer, date or amount from the version just before it, which landed at most
+    ``max_age_seconds`` earlier.  Versions that land at the same instant count as one, chosen as in
+    :func:`ledgerline.operators.versions.dedup_transactions`; they must reach the same micro-batch.  The feed must land
+    in arrival order, so all earlier versions are known when one arrives.  The work for one txn_id grows with the square
+    of the versions that it gets within ``max_age_seconds``, usually two or three.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        save_micro_batch(corrections(batch), batch_id, target)
+
+    writer = correction_candidates(feed, max_age_seconds).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger).start()
 
 
+# ---------------------------------------------------------------------------
+# Silent customers
+# ---------------------------------------------------------------------------
+
+SILENCE_SCHEMA = "customer_id string, last_arrival timestamp, alert_at timestamp"
+_MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def silences(feed: DataFrame, max_silence_seconds: int = 30 * 86_400) -> DataFrame:
+    """One row per customer and silence: nothing landed from them for ``max_silence_seconds`` after ``last_arrival``.
+
+    Arrivals that follow each other sooner form one session, which ends once the whole feed is later than ``alert_at``
+    without another one.  The state is one row per customer.
+    """
+    arrivals = feed.where(F.col("customer_id").isNotNull()).select("customer_id", "ingested_at").withWatermark("ingested_at", "1 millisecond")
+    session = F.session_window("ingested_at", f"{int(max_silence_seconds)} seconds")
+    return arrivals.groupBy("customer_id", session.alias("session")).agg(F.max("ingested_at").alias("last_arrival")).select(
+        "customer_id", "last_arrival", F.col("session.end").alias("alert_at")
+    )
+
+
+def start_silence_alerts(
+    feed: DataFrame, target: str, checkpoint: str, max_silence_seconds: int = 30 * 86_400, trigger: str | None = None
+) -> StreamingQuery:
+    """Append an alert to ``target`` (Parquet, exactly once) as soon as a customer has been silent for too long.
+
+    The feed must land in arrival order.  The feed's clock counts whole milliseconds.
+    """
+    conf = feed.sparkSession.conf
+    before = conf.get(_MERGE_EARLY)
+    # A query keeps the settings it was started with.  This one merges a busy customer's arrivals before they are shuffled.
+    conf.set(_MERGE_EARLY, "true")
+    try:
+        writer = silences(feed, max_silence_seconds).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+        return _start(writer, trigger).start(target)
+    finally:
+        conf.set(_MERGE_EARLY, before)
+
+
 # ---------------------------------------------------------------------------
 # Running aggregates
 # ---------------------------------------------------------------------------
@@ -219,6 +300,9 @@ def split_late(feed: DataFrame, lateness_seconds: int = 86_400) -> tuple[DataFra
     return feed.where(~late), feed.where(late)
 
 
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, row_count long, total_amount double"
+
+
 def windowed_totals_stream(feed: DataFrame, lateness_seconds: int = 86_400, window: str = "1 hour") -> DataFrame:
     """Event-time totals of positive transactions per ``window`` with a watermark of ``lateness``.
 

@@ -1,6 +1,6 @@
 """Streaming jobs on a landing folder built by the test, checked against the batch answers."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ def test_first_arrivals_stream_matches_batch(spark, feed_parts):
     folder = _land(spark, rows, ids, chunk)
     target, ckpt = sinks.new_location(spark, "first"), sinks.new_location(spark, "first_ckpt")
     streams.start_first_arrivals(streams.read_feed(spark, folder, files_per_batch=1), target, ckpt).awaitTermination()
-    got = spark.read.parquet(target).drop("ingest_day")
+    got = sinks.read_streamed(spark, target, TRANSACTION_SCHEMA)
     assert_same_rows(_rows(got), _rows(versions.first_arrivals(rows)))
     tie = got.where(F.col("txn_id") == 9_000_000_000_003).collect()
     assert [r.amount for r in tie] == [7.0]
@@ -85,6 +85,65 @@ def test_first_arrivals_drop_a_repeat_after_sixty_days(spark):
     assert [r.amount for r in spark.read.parquet(target).collect()] == [1.0]
 
 
+def test_first_micro_batch_stopped_while_it_publishes(spark, feed_parts, tmp_path):
+    rows, ids, chunk = feed_parts
+    folder, target, ckpt = _land(spark, rows, ids, chunk, upto=2), str(tmp_path / "first"), tmp_path / "first_ckpt"
+    run = lambda: streams.start_first_arrivals(streams.read_feed(spark, folder), target, str(ckpt)).awaitTermination()
+    run()
+    # As if the run had ended with half of its files in place and before it noted the micro-batch as done.
+    part = next((tmp_path / "first" / "micro_batch=0").glob("*.parquet"))
+    part.with_name("part-left-over.parquet").write_bytes(part.read_bytes())
+    for mark in (ckpt / "commits").glob("*0*"):
+        mark.unlink()
+    _append_chunks(rows, folder, ids, chunk, 2)
+    run()
+    run()
+    assert_same_rows(_rows(sinks.read_streamed(spark, target, TRANSACTION_SCHEMA)), _rows(versions.first_arrivals(rows)))
+
+
+def _run_in_parts(spark, start, parts):
+    """The stream over parts of made-up rows, started again for each of them."""
+    folder, target, ckpt = (sinks.new_location(spark, n) for n in ("parts", "parts_target", "parts_ckpt"))
+    for part in parts:
+        spark.createDataFrame(part, TRANSACTION_SCHEMA).write.mode("append").parquet(folder)
+        start(streams.read_feed(spark, folder), target, ckpt).awaitTermination()
+    return target
+
+
+def _day(n, **more):
+    return datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(days=n, **more)
+
+
+@pytest.mark.parametrize("cuts", [(), (2,), (1, 3, 5, 6)])
+def test_corrections_are_compared_with_the_version_before(spark, cuts):
+    rows = [
+        (1, "C001", _day(0), 5.0, _day(0)), (1, "C001", _day(0), 5.0, _day(0)),  # delivered twice
+        (1, "C001", _day(0), 6.0, _day(2)), (1, "C001", _day(0), None, _day(4)),
+        (2, "C002", None, 1.0, _day(5)), (1, "C001", _day(0), None, _day(6)),  # nothing changed
+        (2, "C002", _day(1), 1.0, _day(12)),  # exactly seven days later
+        (2, "C002", _day(1), 9.0, _day(19, microseconds=1)),  # too late
+    ]
+    cuts = [0, *[c if c > 1 else 2 for c in cuts], len(rows)]
+    target = _run_in_parts(spark, streams.start_corrections, [rows[a:b] for a, b in zip(cuts, cuts[1:]) if a < b])
+    found = sinks.read_streamed(spark, target, streams.CORRECTION_SCHEMA).select(
+        "txn_id", F.datediff("corrected_at", F.lit("2025-01-01")), "new_amount", F.datediff("replaced_at", F.lit("2025-01-01")), "old_amount"
+    )
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 2, 6.0, 0, 5.0), (1, 4, None, 2, 6.0), (2, 12, 1.0, 5, 1.0)]
+
+
+@pytest.mark.parametrize("cuts", [(), (3,), (1, 2, 4, 5, 6)])
+def test_every_silence_gives_one_alert(spark, cuts):
+    arrivals = [("A", 0), ("B", 1), (None, 2), ("A", 30), ("B", 40), ("C", 65), ("B", 100), ("C", 130)]
+    rows = [(k, customer, None, None, _day(day)) for k, (customer, day) in enumerate(arrivals)]
+    cuts = [0, *cuts, len(rows)]
+    target = _run_in_parts(spark, streams.start_silence_alerts, [rows[a:b] for a, b in zip(cuts, cuts[1:])])
+    found = sinks.read_streamed(spark, target, streams.SILENCE_SCHEMA).select(
+        "customer_id", F.datediff("last_arrival", F.lit("2025-01-01")), F.datediff("alert_at", "last_arrival")
+    )
+    # Exactly 30 days are not too long: A was heard on day 30 in time, and B is not late on day 130.
+    assert sorted(map(tuple, found.collect())) == [("A", 30, 30), ("B", 1, 30), ("B", 40, 30), ("C", 65, 30)]
+
+
 def test_daily_totals_stream_matches_batch(spark, feed_parts):
     rows, ids, chunk = feed_parts
     folder = _land(spark, rows, ids, chunk)
