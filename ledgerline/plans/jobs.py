@@ -573,7 +573,7 @@ def write_processed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = sinks.new_location(spark, PROCESSED_TABLE)
     loads.load_by_day(spark, txns, custs, target, "2025-01-01", hot_keys=hot)
     loads.load_by_day(spark, txns, custs, target, "2025-05-01", hot_keys=hot)
-    return sinks.read_loaded(spark, target)
+    return sinks.read_loaded(spark, target, schema=loads.BY_DAY_SCHEMA)
 
 
 def upsert_processed_transactions(
@@ -598,7 +598,7 @@ def incremental_by_arrival(
     hot = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
     target = sinks.new_location(spark, "processed_by_arrival")
     loads.load_by_arrival(spark, txns, custs, target, until, since=since, hot_keys=hot)
-    return sinks.read_loaded(spark, target).drop("arrived_since")
+    return loads.read_arrived(spark, target)
 
 
 # ---------------------------------------------------------------------------

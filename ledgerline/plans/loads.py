@@ -44,6 +44,15 @@ from ledgerline.sources.sinks import (
 
 MERGED_COLUMNS = ("txn_id",) + OUTPUT_COLUMNS
 
+# What the partitioned targets hold.  A target without rows has no file to take the columns from.
+_ENRICHED = (
+    "customer_id string, customer_name string, transaction_date timestamp, amount double, "
+    "customer_category string, processing_timestamp timestamp, status string"
+)
+BY_DAY_SCHEMA = f"{_ENRICHED}, txn_day date"
+MERGED_SCHEMA = f"txn_id long, {BY_DAY_SCHEMA}"
+ARRIVED_SCHEMA = f"txn_id long, ingested_at timestamp, {_ENRICHED}, arrived_since string"
+
 
 def loaded_rows(
     transactions: DataFrame,
@@ -116,7 +125,7 @@ def load_by_day(
     mark_load(spark, target, "committed")
     m = obs.get
     invalid, processed = int(m.get("invalid_records", 0) or 0), int(m.get("processed_records", 0) or 0)
-    return BatchReport(start.date(), invalid, processed, count_rows(spark, target), target, instant)
+    return BatchReport(start.date(), invalid, processed, count_rows(spark, target, schema=BY_DAY_SCHEMA), target, instant)
 
 
 def reconcile_daily_counts(expected: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -205,7 +214,7 @@ def merge_by_txn_id(
     if not is_loaded(spark, target):
         # Nothing stored yet: the qualifying versions are the whole table.
         return _write_days(spark, enriched, target)
-    stored = read_loaded(spark, target).select(*MERGED_COLUMNS, "txn_day").where(F.col("txn_id").isNotNull())
+    stored = read_loaded(spark, target, schema=MERGED_SCHEMA).select(*MERGED_COLUMNS, "txn_day").where(F.col("txn_id").isNotNull())
     old = [F.col(c).alias(f"__old_{c}") for c in (*_BUSINESS, "processing_timestamp", "txn_day")]
     again = stored.join(seen, "txn_id", "left_semi").select("txn_id", *old)
     compared = enriched.join(again, "txn_id", "full_outer")
@@ -240,14 +249,14 @@ def _write_days(spark: SparkSession, rows: DataFrame, target: str) -> int:
 def _publish_days(spark: SparkSession, source: str, target: str) -> None:
     """Replace the target's days by those in ``source``; repeating it changes nothing."""
     mark_load(spark, target, "loading", source)
-    rows = spark.read.parquet(source).hint("rebalance", "txn_day")
+    rows = spark.read.schema(MERGED_SCHEMA).parquet(source).hint("rebalance", "txn_day")
     save(rows, target, mode="overwrite", partition_by=["txn_day"], partition_overwrite="dynamic")
     mark_load(spark, target, "committed")
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     """The merged table: one row per txn_id, marker rows of emptied days left out."""
-    return read_loaded(spark, target).where(F.col("txn_id").isNotNull()).select(*MERGED_COLUMNS)
+    return read_loaded(spark, target, schema=MERGED_SCHEMA).where(F.col("txn_id").isNotNull()).select(*MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -263,16 +272,27 @@ def progress_location(target: str) -> str:
     return f"{target.rstrip('/')}/_progress"
 
 
+def _loaded_windows(spark: SparkSession, target: str) -> DataFrame:
+    if not path_exists(spark, progress_location(target)):
+        return spark.createDataFrame([], _PROGRESS_SCHEMA)
+    return spark.read.schema(_PROGRESS_SCHEMA).json(progress_location(target))
+
+
 def next_window_start(spark: SparkSession, target: str) -> datetime | None:
     """End of the last loaded window, or None before the first run."""
-    if not path_exists(spark, progress_location(target)):
-        return None
-    ends = spark.read.schema(_PROGRESS_SCHEMA).json(progress_location(target))
     # As microseconds: a collected timestamp would come back in this machine's own zone.
-    last = ends.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    last = _loaded_windows(spark, target).agg(F.max(F.unix_micros("window_end"))).first()[0]
     return None if last is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last)
 
 
+def _refuse_partial_repeat(spark: SparkSession, target: str, start: datetime, end: datetime) -> None:
+    """Raise if a loaded window reaches into ``[start, end)`` that the new one would not replace as a whole."""
+    overlaps = (F.col("window_start") < utc_instant(end)) & (F.col("window_end") > utc_instant(start))
+    replaced = (F.col("window_start") == utc_instant(start)) & (F.col("window_end") <= utc_instant(end))
+    if not _loaded_windows(spark, target).where(overlaps & ~replaced).isEmpty():
+        raise ValueError(f"part of the window from {start} to {end} was loaded by a window with other borders; repeat that one")
+
+
 def record_window(spark: SparkSession, target: str, start: datetime, end: datetime) -> None:
     """Record a window as done: its end is where the next one starts."""
     mark = spark.createDataFrame([(start, end)], _PROGRESS_SCHEMA)
@@ -312,7 +332,8 @@ def load_by_arrival(
     The window start comes from the recorded progress when ``since`` is not
     given.  Every window is a partition of its own (``arrived_since``), which a
     repeated run replaces, so a run stopped before it recorded ``until`` as the next
-    start doubles nothing.  Returns the window loaded.
+    start doubles nothing.  A window that covers only part of one already loaded is
+    refused, since it would lose or double the other rows.  Returns the window loaded.
     """
     start = parse_batch_date(since) if since is not None else next_window_start(spark, target)
     if start is None:
@@ -321,6 +342,7 @@ def load_by_arrival(
     end = parse_batch_date(until)
     if end < start:
         raise ValueError("until is before the window start")
+    _refuse_partial_repeat(spark, target, start, end)
     rows = arrived_rows(transactions, customers, start, end, run_ts, hot_keys)
     name = start.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
     mark_load(spark, target, "loading")
@@ -328,3 +350,8 @@ def load_by_arrival(
     mark_load(spark, target, "committed")
     record_window(spark, target, start, end)
     return start, end
+
+
+def read_arrived(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that all arrival windows have loaded."""
+    return read_loaded(spark, target, schema=ARRIVED_SCHEMA).drop("arrived_since")

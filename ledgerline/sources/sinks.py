@@ -178,9 +178,9 @@ def read_streamed(spark: SparkSession, target: str, schema: StructType | str) ->
     return spark.read.schema(nothing.schema).parquet(target).select(nothing.columns)
 
 
-def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
+def count_rows(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> int:
     """Rows the target holds, counted by Spark over the stored files."""
-    return read_loaded(spark, path, fmt).agg(F.count(F.lit(1))).first()[0]
+    return read_loaded(spark, path, fmt, schema).agg(F.count(F.lit(1))).first()[0]
 
 
 def count_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

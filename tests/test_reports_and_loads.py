@@ -164,6 +164,33 @@ def test_incremental_windows_compose(spark, sf001):
     assert a.exceptAll(b).count() == 0
 
 
+def test_shorter_repeat_of_an_arrival_window_loses_nothing(spark, sf001):
+    txns, custs = read_transactions(spark, sf001), read_customers(spark, sf001)
+    target = sinks.new_location(spark, "arrivals_repeated")
+    run = lambda since, until: loads.load_by_arrival(spark, txns, custs, target, until, since=since)
+    run("2025-01-05", "2025-01-20")
+    rows = loads.read_arrived(spark, target).count()
+    for since, until in [("2025-01-05", "2025-01-10"), ("2025-01-10", "2025-01-25"), ("2025-01-01", "2025-01-06")]:
+        with pytest.raises(ValueError, match="other borders"):
+            run(since, until)
+    assert loads.read_arrived(spark, target).count() == rows > 0
+    run("2025-01-05", "2025-01-20")
+    assert loads.read_arrived(spark, target).count() == rows
+    run("2025-01-05", "2025-01-25")
+    run("2025-01-01", "2025-01-05")
+    expected = txns.where("ingested_at >= '2025-01-01' AND ingested_at < '2025-01-25'")
+    assert loads.read_arrived(spark, target).select("txn_id").distinct().join(expected, "txn_id", "left_anti").isEmpty()
+    assert loads.next_window_start(spark, target) == datetime(2025, 1, 25, tzinfo=timezone.utc)
+
+
+def test_loads_without_rows_leave_empty_tables(spark, sf001):
+    assert jobs.incremental_by_arrival(spark, sf001, "2031-01-01", "2031-02-01").collect() == []
+    assert jobs.upsert_processed_transactions(spark, sf001, "2030-01-01").collect() == []
+    txns, custs = read_transactions(spark, sf001), read_customers(spark, sf001)
+    target = sinks.new_location(spark, "no_days")
+    assert loads.load_by_day(spark, txns, custs, target, "2030-01-01").total_records == 0
+
+
 def test_merge_rerun_changes_nothing(spark, sf001):
     txns, custs = read_transactions(spark, sf001), read_customers(spark, sf001)
     target = sinks.new_location(spark, "merged")
