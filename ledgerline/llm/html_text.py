@@ -9,21 +9,28 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+# Nothing here is tried twice: like a browser, a tag without its end takes the rest of the page.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)", re.S
+)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s\"'>]++))?")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 #: Never shown, whatever they hold.
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist noembed noframes".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist noembed noframes annotation annotation-xml".split())
+#: Never shown inside of a drawing.
+UNSEEN_IN_SVG = frozenset("defs desc metadata symbol".split())
 #: What may stand in a head; any other tag ends an open one.
 IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 #: Blocks with a blank line around them, and blocks that only begin on a line of their own.
@@ -45,63 +52,87 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    shown: str = ""  # text of a table, once it is laid out
+
+
+class _OpenElements:
+    """The path from the page to the place that is being read, with the places of each tag on it."""
+
+    def __init__(self, root: Element) -> None:
+        self.path = [root]
+        self._places: dict[str, list[int]] = defaultdict(list)
+
+    def last(self, *tags: str) -> int:
+        """Place of the innermost open element with one of the tags; 0 if none is open."""
+        return max((self._places[t][-1] for t in tags if self._places[t]), default=0)
+
+    def push(self, element: Element) -> None:
+        self._places[element.tag].append(len(self.path))
+        self.path.append(element)
+
+    def cut(self, place: int) -> None:
+        while len(self.path) > place:
+            self._places[self.path.pop().tag].pop()
+
+    def end(self, tags: tuple[str, ...], borders: tuple[str, ...]) -> None:
+        """Close the innermost element of one tag, or all elements of several tags, up to the innermost border."""
+        while (place := self.last(*tags)) > self.last(*borders):
+            self.cut(place)
+            if len(tags) == 1:
+                return
+
+    def add(self, child: Element | str) -> None:
+        self.path[-1].children.append(child)
 
 
 def build_tree(source: str) -> Element:
     """The page as a tree; end tags that are missing are supplied and those without a start are ignored."""
     root = Element("")
-    open_elements, at = [root], 0
-
-    def end(tags: tuple[str, ...], borders: tuple[str, ...]) -> None:
-        for k in range(len(open_elements) - 1, 0, -1):
-            if open_elements[k].tag in borders:
-                return
-            if open_elements[k].tag in tags:
-                del open_elements[k:]
-                if len(tags) == 1:
-                    return
+    opened, at = _OpenElements(root), 0
 
     def add_text(value: str) -> None:
-        if open_elements[-1].tag == "head" and value.strip(" \t\n\r\f"):
-            open_elements.pop()
-        open_elements[-1].children.append(html.unescape(value))
+        if opened.path[-1].tag == "head" and value.strip(" \t\n\r\f"):
+            opened.cut(len(opened.path) - 1)
+        opened.add(html.unescape(value))
 
     while match := _TOKEN.search(source, at):
         if match.start() > at:
             add_text(source[at : match.start()])
         at = match.end()
         closing, tag, rest = match.groups()
-        if not tag:
+        if not tag or match[0][-1] != ">":
             continue
         tag = tag.lower()
+        if tag in UNSEEN_IN_SVG and opened.last("svg"):
+            tag = f"svg {tag}"
         if closing:
             if tag == "br":
-                open_elements[-1].children.append(Element("br"))
+                opened.add(Element("br"))
             else:
-                end((tag,), () if tag in ("table", "body", "html") else _TABLE)
+                opened.end((tag,), () if tag in ("table", "body", "html") else _TABLE)
             continue
         if tag == "body":
-            end(("head",), ())
-        elif open_elements[-1].tag == "head" and tag not in IN_HEAD:
-            open_elements.pop()
+            opened.end(("head",), ())
+        elif opened.path[-1].tag == "head" and tag not in IN_HEAD:
+            opened.cut(len(opened.path) - 1)
         if tag in ENDS:
-            end(*ENDS[tag])
+            opened.end(*ENDS[tag])
         elif tag in SPACED or tag in LINED:
-            end(("p",), ("td", "th", "li", "button", "table", "div"))
-        if tag in _CELLS and next((e.tag for e in reversed(open_elements) if e.tag in ("tr", "table")), "") != "tr":
+            opened.end(("p",), ("td", "th", "li", "button", "table", "div"))
+        if tag in _CELLS and opened.last("tr") <= opened.last("table"):
             row = Element("tr")
-            open_elements[-1].children.append(row)
-            open_elements.append(row)
+            opened.add(row)
+            opened.push(row)
         attributes = {k.lower(): html.unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(rest)} if rest and "=" in rest or "hidden" in rest else {}
         element = Element(tag, attributes)
-        open_elements[-1].children.append(element)
+        opened.add(element)
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             text = source[at : stop.start() if stop else len(source)]
             element.children.append(html.unescape(text) if tag in ("textarea", "title") else text)
             at = stop.end() if stop else len(source)
         elif tag not in VOID and not rest.endswith("/") or tag in ("p", "div", "span", "li", "td"):
-            open_elements.append(element)
+            opened.push(element)
     if at < len(source):
         add_text(source[at:])
     return root
@@ -109,7 +140,7 @@ def build_tree(source: str) -> Element:
 
 def is_visible(element: Element) -> bool:
     a = element.attributes
-    return not (element.tag in UNSEEN or "hidden" in a or "style" in a and _UNSEEN_STYLE.search(a["style"]))
+    return not (element.tag in UNSEEN or element.tag.startswith("svg ") or "hidden" in a or "style" in a and _UNSEEN_STYLE.search(a["style"]))
 
 
 class _Page:
@@ -143,6 +174,7 @@ class _Page:
 
 
 def _table(element: Element) -> str:
+    """The rows of a table whose inner tables are laid out."""
     rows: list[list[str]] = []
     captions: list[str] = []
 
@@ -155,9 +187,9 @@ def _table(element: Element) -> str:
         elif not is_visible(node):
             continue
         elif node.tag in _CELLS and row is not None:
-            row.append(_SPACE.sub(" ", render(node)))
+            row.append(_SPACE.sub(" ", _write(node)))
         elif node.tag == "caption":
-            captions.append(render(node))
+            captions.append(_write(node))
         else:
             if node.tag == "tr":
                 row = []
@@ -170,7 +202,20 @@ def _table(element: Element) -> str:
 
 
 def render(root: Element) -> str:
-    """Visible text below ``root``.  Walks with a stack of its own, so deeply nested pages are no problem."""
+    """Visible text below ``root``.  Inner tables are laid out before the ones around them, so nesting may be deep."""
+    tables, waiting = [], [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == "table":
+            tables.append(element)
+        waiting.extend(c for c in element.children if isinstance(c, Element))
+    for table in reversed(tables):
+        table.shown = _table(table)
+    return _write(root)
+
+
+def _write(root: Element) -> str:
+    """Visible text below an element whose tables are laid out."""
     page = _Page()
     stack: list[tuple[str, object]] = [("node", c) for c in reversed(root.children)]
     lists: list[int | None] = []
@@ -194,11 +239,11 @@ def render(root: Element) -> str:
             if tag == "br":
                 page.breaks, page.space = min(page.breaks + 1, 2), False
                 continue
-            lines = 2 if tag in SPACED and not (tag in ("ul", "ol") and lists) else 1 if tag in SPACED or tag in LINED else 0
+            lines = 2 if tag in SPACED and not (tag in ("ul", "ol") and lists) else 1 if tag in SPACED or tag in LINED or tag == "text" else 0
             if lines:
                 page.line(lines)
             if tag == "table":
-                for k, row in enumerate(_table(element).split("\n")):
+                for k, row in enumerate(element.shown.split("\n")):
                     page.line(min(k, 1))
                     if row:
                         page.text(row, keep=True)

@@ -95,7 +95,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model of the labelled ones outside of the held-out fifth."""
     documents = read_texts(spark, tables_dir).select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity(documents.join(labels, "doc_id").select("text", "label"))
+    model = fit_toxicity(documents, labels)
     return score_toxicity(documents, model).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, StructField, StructType
 
 from ledgerline.llm.byte_windows import mix
 from ledgerline.llm.columns import small_batches, text_blocks
@@ -77,18 +77,26 @@ def train_ftrl(
     return ToxicityModel(used, w[used], intercept, bits)
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 12_000, bits: int = 20) -> ToxicityModel:
-    """Fit on (text, label) rows, label 0 or 1; rows with another label or none are left out.
+def _picked(labels: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of the labelled ids, those with the smallest hashes."""
+    usable = labels.where(F.col("label").isin(0, 1) & F.col("id").isNotNull()).groupBy("id").agg(F.max("label").cast("int").alias("label"))
+    share = min(1.0, 1.2 * max_rows / max(1, usable.count()))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
+    # The share keeps what is sorted small at any number of labels.
+    return usable.where(place < int(share * (1 << 40))).orderBy(place, "id").limit(max_rows)
 
-    At most ``max_rows`` rows take part, those with the smallest text hashes, so the fit has a fixed
-    cost at any corpus size and does not depend on the order of rows.
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, bits: int = 20, doc_id: str = "doc_id", text: str = "text", label: str = "label"
+) -> ToxicityModel:
+    """Fit on the documents that ``labels`` (doc_id, label) marks with 0 or 1; other labels are left out.
+
+    At most ``max_rows`` labelled documents take part, chosen by a hash of their id, so the fit has a fixed
+    cost at any corpus size and does not depend on the order of rows.  Their ids go to all tasks, and no other text
+    is moved.  Of several rows with one id, one takes part, and it is toxic if any of its labels says so.
     """
-    picked = (
-        labelled.where(F.col("label").isin(0, 1))
-        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("text"), "label")
-        .limit(max_rows)
-    )
+    picked = _picked(labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label")), max_rows)
+    rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(picked), "id").select("text", "label", "id")
 
     def features(batches):
         for batch in small_batches(batches):
@@ -97,10 +105,11 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 12_000, bits: int = 20) ->
                 starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else []
                 for a, b in zip(starts, [*starts[1:], len(owner)]):
                     found[first + int(owner[a])] = bucket[a:b].astype(np.int32).tobytes()
-            yield pa.record_batch([pa.array(found, pa.binary()), batch.column(1)], names=["x", "y"])
+            yield pa.record_batch([pa.array(found, pa.binary()), batch.column(1), batch.column(2)], names=["x", "y", "id"])
 
-    rows = picked.mapInArrow(features, "x binary, y int").collect()
-    return train_ftrl([(np.frombuffer(r.x, np.int32).astype(np.int64), r.y) for r in rows], bits)
+    made = rows.mapInArrow(features, StructType([StructField("x", BinaryType()), StructField("y", IntegerType()), StructField("id", rows.schema["id"].dataType)]))
+    learnt = made.groupBy("id").agg(F.min(F.struct("x", "y")).alias("row")).select("id", "row.x", "row.y").toArrow().sort_by("id")
+    return train_ftrl([(np.frombuffer(x.as_py(), np.int32).astype(np.int64), y.as_py()) for x, y in zip(learnt["x"], learnt["y"])], bits)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

@@ -1,8 +1,10 @@
+import math
+
 import numpy as np
 import pytest
-
 from pyspark.sql import functions as F
 
+from ledgerline.llm import toxicity
 from ledgerline.llm.language_model import LogBilinear, build_vocabulary, score_texts, start_model
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
@@ -13,8 +15,12 @@ def test_toxicity_finds_held_out_texts(spark):
     words = [f"w{k}" for k in range(300)]
     # Made-up insults mark the toxic rows.
     rows = [(" ".join([*rng.choice(words, 60), *(["zonk", "blarg"] if k % 5 == 0 else [])]), int(k % 5 == 0)) for k in range(600)]
-    frame = spark.createDataFrame(rows, "text string, label int")
-    model = fit_toxicity(frame.limit(400))
+    named = [(k, *row) for k, row in enumerate(rows)]
+    labels = spark.createDataFrame([(k, y) for k, _, y in named[:400]] + [(7000, 1), (None, 1), (401, 3)], "doc_id long, label int")
+    docs = spark.createDataFrame(named, "doc_id long, text string, label int")
+    model = fit_toxicity(docs, labels)
+    again = fit_toxicity(docs.repartition(5), labels.orderBy("label"))
+    assert model.buckets.tolist() == again.buckets.tolist() and model.weights.tolist() == again.weights.tolist()
     features = {f for t, _ in rows[:400] for gap in (1, 2) for f in zip(t.split(), t.split()[gap:], [gap] * 60)}
     assert len(model.buckets) < 0.1 * len(features)
     found = score_toxicity(spark.createDataFrame(rows[400:], "text string, label int"), model).collect()
@@ -23,12 +29,50 @@ def test_toxicity_finds_held_out_texts(spark):
 
 def test_toxicity_of_odd_rows(spark, odd_texts):
     frame = spark.createDataFrame([(t, 0.5) for t in odd_texts], "text string, score double")
-    model = fit_toxicity(spark.createDataFrame([], "text string, label int"))
+    model = fit_toxicity(frame.selectExpr("1L AS doc_id", "text"), spark.createDataFrame([], "doc_id long, label int"))
     found = score_toxicity(frame, model)
     assert found.columns == ["text", "score"]
     assert all(0 <= r.score < 0.5 for r in found.collect())
 
 
+def test_training_rows_are_bounded(spark, monkeypatch):
+    # Many rows share one id; they count as one document.
+    docs = spark.createDataFrame([(k if k % 3 else 0, f"w{k}") for k in range(3000)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("label"))
+    seen = []
+    monkeypatch.setattr(toxicity, "train_ftrl", lambda rows, bits: seen.append(rows))
+    fit_toxicity(docs, labels, max_rows=300)
+    assert len(seen[0]) == 300
+
+
+def test_training_follows_the_update_rule():
+    rng = np.random.default_rng(5)
+    rows = [(np.unique(rng.integers(0, 64, 9)), int(k % 3 == 0)) for k in range(80)]
+    alpha, beta, l1, l2 = 2.0, 1.0, 0.5, 0.01
+    z, n, intercept, seen = {}, {}, float(np.log(27.5 / 54.5)), 1.0
+
+    def weight(i):
+        if abs(z.get(i, 0)) <= l1:
+            return 0.0
+        return -(z[i] - math.copysign(l1, z[i])) / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    order = np.random.Generator(np.random.PCG64(7))
+    for _ in range(2):
+        for k in order.permutation(len(rows)):
+            x, y = rows[k]
+            w = {i: weight(i) for i in x}
+            g = 1 / (1 + math.exp(-sum(w.values()) - intercept)) - y
+            for i in x:
+                sigma = (math.sqrt(n.get(i, 0) + g * g) - math.sqrt(n.get(i, 0))) / alpha
+                z[i] = z.get(i, 0) + g - sigma * w[i]
+                n[i] = n.get(i, 0) + g * g
+            seen += g * g
+            intercept -= 0.1 * g / math.sqrt(seen)
+    model = toxicity.train_ftrl(rows, 6, alpha, beta, l1, l2, epochs=2)
+    assert dict(zip(model.buckets.tolist(), model.weights)) == pytest.approx({i: weight(i) for i in sorted(z) if weight(i)})
+    assert model.intercept == pytest.approx(intercept)
+
+
 def test_probabilities_add_up_to_one():
     rng = np.random.default_rng(2)
     model = LogBilinear(*(rng.standard_normal(s).astype(np.float32) for s in ((8, 3), (7, 3), (4,), (7,))))

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from ledgerline.llm.chat import conversation_digests, format_conversations, learnt_texts, read_turns
@@ -70,6 +72,25 @@ def test_all_of_a_table_row_is_shown():
     assert page_text("<table><tr>note <b>well</b><i hidden>no</i><td>x</td></tr></table>") == "note\nwell\nx"
 
 
+def test_text_in_drawings_and_formulas_is_shown():
+    page = "<p>a<svg><defs><text>no</text></defs><title>no</title><text>one</text><desc>no</desc><path d='M0'/><text>two</text></svg><desc>b</desc> <math><mi>x</mi></math>"
+    assert page_text(page) == "a\none\ntwo\nb x"
+
+
+@pytest.mark.parametrize("page,shown", [
+    ("a" + "<b" * 100_000, "a"),
+    ("a" + "<!" * 100_000, "a"),
+    ("<a x=\"'>\" " * 50_000, ""),
+    ("<table><tr><td>" * 5000 + "in", "in"),
+    ("<div>" * 50_000 + "</span></b>" * 50_000 + "in", "in"),
+    ("<p don't>it's</p> <a href=x'y>z", "it's\n\nz"),
+], ids=["open tags", "open declarations", "open quotes", "nested tables", "end tags without a start", "quotes in names"])
+def test_malformed_pages_take_time_in_proportion(page, shown):
+    start = time.process_time()
+    assert page_text(page) == shown
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "</p></div>", "<p>a</b></i>b", "<table><td>x", "<li>x", "a<script>", "<b" * 50, "<div>" * 5000 + "deep", "<table>" * 200 + "in"]
     found = extract_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int"))
