@@ -24,8 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't take for toxic."""
     limit_batches(spark)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
-    return score_toxicity(docs, model, score="toxicity").where("toxicity < 0.5").drop("toxicity")
+    return score_toxicity(docs, fit_toxicity(docs, labels), score="toxicity").where("toxicity < 0.5").drop("toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
