@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 _MAX_WORDS = 900_000
+# Small letters a to z and ß to ÿ in UTF-8: a word of them is never changed or split before its merges, whatever mark follows it.
+_SIMPLE = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])++").fullmatch
 #: Penalties in tokens of padding: a cut between sentences, and one inside a sentence.
 SENTENCE_CUT, FORCED_CUT = 6, 48
 
@@ -36,36 +39,49 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        settings = json.loads(self.tokenizer.to_str())
+        ends = (i for t, i in settings["model"]["vocab"].items() if t.removesuffix("</w>")[-1:] in (".", "!", "?"))
+        self.sentence_ends = np.array(sorted(ends), np.uint32)
+        # The same merges without the steps that leave a simple word as it is.
+        settings |= {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
+        self.merges = Tokenizer.from_str(json.dumps(settings))
         self.words: dict[bytes, bytes] = {}
-        vocabulary = json.loads(self.tokenizer.to_str())["model"]["vocab"]
-        self.sentence_ends = np.array(sorted(i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")), np.uint32)
 
     def _learn(self, new: set[bytes]) -> None:
-        # A final full stop or comma after a letter is always a match of its own.
-        heads = {w[:-1] if w[-1:] in b".," and w[:-1].decode().isalpha() else w for w in new}
-        unknown = [w for w in heads if w not in self.words]
-        for k in range(0, len(unknown), 5000):
-            part = unknown[k : k + 5000]
-            encoded = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
-            self.words.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
-        for w in new - heads:
+        # A final full stop or comma after a simple word is a match of its own.
+        marked = {w for w in new if w[-1:] in (b".", b",") and _SIMPLE(w, 0, len(w) - 1)}
+        unknown = {w[:-1] for w in marked} | {b".", b","} | (new - marked)
+        unknown -= self.words.keys()
+        simple = [w for w in unknown if _SIMPLE(w)]
+        for coder, words in ((self.merges, simple), (self.tokenizer, list(unknown.difference(simple)))):
+            for k in range(0, len(words), 5000):
+                part = words[k : k + 5000]
+                encoded = coder.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(encoded.ids, "<u4").tobytes()
+                ends = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
+                self.words.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
+        for w in marked:
             self.words[w] = self.words[w[:-1]] + self.words[w[-1:]]
 
+    @staticmethod
+    def _split(text: str | None) -> list[bytes]:
+        data = (text or "").encode()
+        # An accent of its own, which starts with one of these bytes, may join a capital letter but not the small one.
+        return (data if b"\xcc" in data or b"\xcd" in data else data.lower()).split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        split = [(t or "").encode().lower().split() for t in texts]
         if len(self.words) > _MAX_WORDS:
             self.words.clear()
-        for mark in (b".", b","):
-            if mark not in self.words:
-                self.words[mark] = np.array(self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        new = set().union(*split) - self.words.keys()
-        if new:
+        split = [self._split(t) for t in texts]
+        found = [list(map(self.words.get, words)) for words in split]
+        missing = [[k for k, i in enumerate(ids) if i is None] if None in ids else [] for ids in found]
+        if new := {words[k] for words, places in zip(split, missing) for k in places}:
             self._learn(new)
-        known = self.words.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        for words, ids, places in zip(split, found, missing):
+            for k in places:
+                ids[k] = self.words[words[k]]
+        return [b"".join(ids) for ids in found]
 
 
 @functools.lru_cache(maxsize=2)

@@ -3,12 +3,12 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerline.llm.bpe import SPLIT_PATTERN, Encoder, decode_stream, decode_tokens, encode_texts, read_ranks
-from ledgerline.llm.packing import best_cuts, pack_documents, tail_lengths
+from ledgerline.llm.packing import WordTokenizer, best_cuts, pack_documents, tail_lengths
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +16,11 @@ def ranks_path(tokenizer_dir):
     return f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer(tokenizer_dir):
+    return WordTokenizer(f"{tokenizer_dir}/word_bpe_49k.json")
+
+
 @pytest.fixture(scope="module")
 def coders(ranks_path):
     ranks = read_ranks(ranks_path)
@@ -64,6 +69,14 @@ def test_pieces_cover_every_token_once(spark, tokenizer_dir, odd_texts):
     assert padding < 0.1 * sizes.sum()
 
 
+@settings(max_examples=400, deadline=None)
+@given(text=st.text(alphabet=st.sampled_from("aTHİſßςΣéÉ\u0308\u0331\u0307\u0301\u0958\u212a漢.,'sS1 \n"), max_size=12))
+@example("İ. İ, T\u0308 H\u0331, a\u0308. \u0958. ΑΣ. 'S.")
+def test_word_ids_equal_those_of_whole_texts(word_tokenizer, text):
+    expected = word_tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(word_tokenizer.encode([text, None])[0], "<u4").tolist() == expected
+
+
 def test_packing_of_no_documents(spark, tokenizer_dir):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), f"{tokenizer_dir}/word_bpe_49k.json").count() == 0
 
