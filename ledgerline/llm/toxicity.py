@@ -109,7 +109,11 @@ def fit_toxicity(
 
     made = rows.mapInArrow(features, StructType([StructField("x", BinaryType()), StructField("y", IntegerType()), StructField("id", rows.schema["id"].dataType)]))
     learnt = made.groupBy("id").agg(F.min(F.struct("x", "y")).alias("row")).select("id", "row.x", "row.y").toArrow().sort_by("id")
-    return train_ftrl([(np.frombuffer(x.as_py(), np.int32).astype(np.int64), y.as_py()) for x, y in zip(learnt["x"], learnt["y"])], bits)
+    # Views of the received data: the driver holds the features once, and only while it trains.
+    model = train_ftrl([(np.frombuffer(x.as_buffer(), np.int32), y.as_py()) for x, y in zip(learnt["x"], learnt["y"])], bits)
+    del learnt
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
