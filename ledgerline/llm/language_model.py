@@ -3,7 +3,7 @@
 The model predicts the next word from the words before it: their vectors, each scaled by its distance, add up to
 a prediction.  Words lie in groups of similar frequency; the prediction is compared with the vector of every group,
 then with the vector of every word in the group.  Both steps give probabilities that add up to one, and their cost
-grows only with the square root of the number of words.
+grows only with the square root of the number of words.  Training compares each word with random ones instead.
 
 The number of words with vectors grows with the square root of the training text's length.  All rarer words share
 one entry and split its probability by their counts.  Word counts cover the whole training text.  They stay a
@@ -98,14 +98,6 @@ def _log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
     return np.log(weights[np.arange(len(own)), own] / total)
 
 
-def _errors(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Probabilities less one for what was there: the gradient of the scores."""
-    weights, total = _exp(scores)
-    weights /= total[:, None]
-    weights[np.arange(len(own)), own] -= 1
-    return weights
-
-
 def start_model(shares: np.ndarray, size: int = 16) -> LogBilinear:
     """An untrained model that gives each entry its share of the training text."""
     rng = np.random.Generator(np.random.PCG64(3))
@@ -125,35 +117,65 @@ def start_model(shares: np.ndarray, size: int = 16) -> LogBilinear:
 
 
 class Trainer:
-    """Gradient descent on the words' log-probabilities with a learning rate of its own for every weight."""
+    """Noise-contrastive estimation: the model learns to tell each word of a text from words drawn at random.
 
-    def __init__(self, model: LogBilinear, rate: float = 0.1, seed: int = 0):
-        self.model, self.rate = model, rate
+    The real word competes with the drawn ones by how much likelier each is as the next word than as noise.  Noise
+    comes from the shares that the untrained model gives: groups from all groups, and words from their own group.
+    ``noise`` draws serve all tokens of a step.  Every weight has a learning rate of its own.
+    """
+
+    def __init__(self, model: LogBilinear, rate: float = 0.2, seed: int = 0, noise: int = 200):
+        self.model, self.rate, self.noise = model, rate, noise
         self.rng = np.random.Generator(np.random.PCG64(seed))
         self.squares = {k: np.ones(a.shape, np.float32) for k, a in vars(model).items() if k != "starts"}
+        #: Log of each entry's share in the noise of its group, and of each group's share.
+        self.shares = {"target": model.bias.copy(), "group_target": model.group_bias.copy()}
         #: Tokens in a step: enough for each group to see some.
-        self.batch = max(512, 160 * len(model.group_bias))
+        self.batch = max(512, 320 * len(model.group_bias))
 
     def _update(self, name: str, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
         squares = self.squares[name][rows] + gradient * gradient
         self.squares[name][rows] = squares
         getattr(self.model, name)[rows] -= self.rate * gradient / np.sqrt(squares)
 
+    def draw(self, log_shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(entries, how often each was drawn) of ``noise`` draws, evenly spaced over the shares."""
+        ends = np.cumsum(np.exp(log_shares))
+        points = (np.arange(self.noise) + self.rng.random()) * (ends[-1] / self.noise)
+        times = np.bincount(np.searchsorted(ends[:-1], points, side="right"), minlength=len(ends))
+        drawn = np.flatnonzero(times)
+        return drawn, times[drawn]
+
+    def _contrast(self, vectors: str, bias: str, low: int, high: int, predicted: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Tell ``own`` (sorted) from noise among the entries from ``low`` to ``high``; returns the gradient of ``predicted``."""
+        target = getattr(self.model, vectors)[low:high]
+        # Likelier than as noise by so much, before the context is known.
+        offset = getattr(self.model, bias)[low:high] - self.shares[vectors][low:high]
+        drawn, times = self.draw(self.shares[vectors][low:high])
+        own_target = target.take(own, axis=0)
+        false, total = _exp(predicted @ target[drawn].T + offset[drawn] + np.log(times, dtype=np.float32))
+        real = np.exp(np.clip(np.einsum("bd,bd->b", predicted, own_target) + offset[own], -60, 60))
+        total += real
+        false /= total[:, None]
+        real = real / total - 1
+        gradient, of_bias = np.zeros_like(target), np.zeros(high - low, np.float32)
+        gradient[drawn], of_bias[drawn] = false.T @ predicted, false.sum(axis=0)
+        cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+        gradient[own[cuts]] += np.add.reduceat(real[:, None] * predicted, cuts, axis=0)
+        of_bias[own[cuts]] += np.add.reduceat(real, cuts)
+        to_prediction = real[:, None] * own_target + false @ target[drawn]
+        self._update(vectors, slice(low, high), gradient)
+        self._update(bias, slice(low, high), of_bias)
+        return to_prediction
+
     def learn(self, before: np.ndarray, word: np.ndarray) -> None:
-        m, every = self.model, slice(None)
+        m = self.model
         order, group, spans = m.by_group(word)
         before, word = before[order], word[order]
         predicted = m.predict(before)
-        errors = _errors(predicted @ m.group_target.T + m.group_bias, group)
-        to_prediction = errors @ m.group_target
-        self._update("group_target", every, errors.T @ predicted)
-        self._update("group_bias", every, errors.sum(axis=0))
+        to_prediction = self._contrast("group_target", "group_bias", 0, len(m.group_bias), predicted, group)
         for first, end, low, high in spans:
-            part, entries = slice(first, end), slice(low, high)
-            errors = _errors(predicted[part] @ m.target[entries].T + m.bias[entries], word[part] - low)
-            to_prediction[part] += errors @ m.target[entries]
-            self._update("target", entries, errors.T @ predicted[part])
-            self._update("bias", entries, errors.sum(axis=0))
+            to_prediction[first:end] += self._contrast("target", "bias", low, high, predicted[first:end], word[first:end] - low)
         distance = np.stack([np.einsum("bd,bd->d", m.context.take(before[:, k], axis=0), to_prediction) for k in range(CONTEXT)])
         seen = before.T.ravel().astype(np.int32)
         by_seen = np.argsort(seen)
@@ -161,7 +183,7 @@ class Trainer:
         cuts = np.flatnonzero(np.r_[True, seen[1:] != seen[:-1]])
         context = np.concatenate([to_prediction * m.distance[k] for k in range(CONTEXT)]).take(by_seen, axis=0)
         self._update("context", seen[cuts], np.add.reduceat(context, cuts, axis=0))
-        self._update("distance", every, distance)
+        self._update("distance", slice(None), distance)
 
 
 def tokens_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import toxicity
-from ledgerline.llm.language_model import LogBilinear, build_vocabulary, score_texts, start_model
+from ledgerline.llm.language_model import LogBilinear, Trainer, build_vocabulary, score_texts, start_model
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -90,6 +90,49 @@ def test_probabilities_over_groups_add_up_to_one():
     assert np.exp(model.log_probabilities(before, np.arange(300))).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_training_tells_words_from_noise(monkeypatch):
+    rng = np.random.default_rng(8)
+    shares = rng.dirichlet(np.ones(12))
+    model = LogBilinear(rng.standard_normal((13, 3)), rng.standard_normal((12, 3)), rng.standard_normal((5, 3)), np.log(shares))
+    trainer = Trainer(model, noise=6)
+    drawn, times = np.array([1, 4, 7]), np.array([3, 1, 2])
+    monkeypatch.setattr(trainer, "draw", lambda _: (drawn, times))
+    model.bias += rng.standard_normal(12)
+    start, own, predicted = model.copy(), np.array([2, 4, 4, 9]), rng.standard_normal((4, 3))
+
+    def loss(target, bias, predicted):
+        """Minus the log of the chance to pick the real word out of itself and all draws, one by one."""
+        total = 0
+        for p, w in zip(predicted, own):
+            ratio = lambda k: math.exp(p @ target[k] + bias[k]) / shares[k]
+            total -= math.log(ratio(w) / (ratio(w) + sum(ratio(k) for k in np.repeat(drawn, times))))
+        return total
+
+    def slopes(*values, of):
+        out = np.zeros(values[of].shape)
+        for k in np.ndindex(out.shape):
+            up, down = ([v.copy() for v in values] for _ in range(2))
+            up[of][k] += 1e-5
+            down[of][k] -= 1e-5
+            out[k] = (loss(*up) - loss(*down)) / 2e-5
+        return out
+
+    at = start.target, start.bias, predicted
+    found = trainer._contrast("target", "bias", 0, 12, predicted, own)
+    assert found == pytest.approx(slopes(*at, of=2), abs=1e-4)
+    for name, of in (("target", 0), ("bias", 1)):
+        slope = slopes(*at, of=of)
+        step = trainer.rate * slope / np.sqrt(1 + slope**2)
+        assert getattr(model, name) == pytest.approx(getattr(start, name) - step, abs=1e-4)
+
+
+def test_noise_follows_the_shares():
+    shares = np.array([0.5, 0.3, 0.15, 0.05])
+    trainer = Trainer(start_model(np.array([0.5, 0.5])), noise=40)
+    drawn = [trainer.draw(np.log(shares)) for _ in range(50)]
+    assert sum(np.bincount(k, n, 4) for k, n in drawn) / 2000 == pytest.approx(shares, abs=0.01)
+
+
 def test_more_text_gives_more_words_vectors(spark):
     found = [build_vocabulary(spark.range(n).selectExpr("id AS digest", "20L AS count"), known=100) for n in (500, 50_000)]
     assert [int((v.entries > 0).sum()) for v in found] == [500, 5000]
