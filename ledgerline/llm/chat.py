@@ -8,30 +8,48 @@ Every turn becomes::
 
 Control strings inside a text get a backslash in front, and backslashes that already stand there are doubled,
 so the text can be restored exactly.  A text may consist of typed parts: images, audio and documents
-become numbered placeholders, and their references and token counts are recorded beside the text.
+become numbered placeholders, and their references and token counts are recorded beside the text.  Text parts are
+escaped as one, so that neighbours can't form a control string, and backslashes in front of a placeholder are doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CONTROL = r"(###|</turn>|<part:)"
 _END = "\n</turn>\n"
+#: While parts are joined or split, a placeholder begins with _PLACE, and _MARK stands for its first character in texts.
+_PLACE, _MARK = "\x01p", "\x01t"
+#: Characters that an attachment's type may not contain as they are.
+_RESERVED = "<>#\n\x01"
 #: Tokens that one attachment takes up once a model's encoder has expanded it.
 EXPANDED_TOKENS = {"image": 576, "audio": 750, "document": 1024}
 
 
 def escape(text: Column) -> Column:
     """Text without bare control strings: n backslashes in front of one become 2n + 1."""
-    return F.regexp_replace(text, r"(\\*)" + _CONTROL, r"$1$1\\$2")
+    return F.regexp_replace(text, r"(?<!\\)(\\*+)" + _CONTROL, r"$1$1\\$2")
 
 
 def unescape(text: Column) -> Column:
-    """The text that :func:`escape` was given."""
-    return F.regexp_replace(text, r"(\\*)\1\\" + _CONTROL, r"$1$2")
+    """The text that :func:`escape` was given; placeholders stay, with the backslashes in front of them halved."""
+    return F.regexp_replace(text, r"(?<!\\)(?=\\*+" + _CONTROL + r")(\\*)\2\\?" + _CONTROL, "$2$3")
+
+
+def _encode(text: Column, characters: str) -> Column:
+    """Text with the given characters, and percent signs, as ``%XX``."""
+    for c in "%" + characters:
+        text = F.replace(text, F.lit(c), F.lit(f"%{ord(c):02X}"))
+    return text
+
+
+def _decode(text: Column, characters: str) -> Column:
+    for c in characters + "%":
+        text = F.replace(text, F.lit(f"%{ord(c):02X}"), F.lit(c))
+    return text
 
 
 def text_part(text: Column) -> Column:
@@ -42,7 +60,7 @@ def text_part(text: Column) -> Column:
 def flatten_parts(parts: Column, expanded_tokens: Mapping[str, int] = EXPANDED_TOKENS) -> tuple[Column, Column]:
     """(escaped text, attachments) of an array of parts (type, text, ref).
 
-    Text parts stand as they are; any other part becomes ``<part:N:type>``, N counting the parts from 0, and an
+    Text parts are joined; any other part becomes ``<part:N:type>``, N counting the parts from 0, and an
     attachment (position, type, ref, tokens).  Types without a known size count 0 tokens.  Null parts, types
     and texts are empty texts.
     """
@@ -54,8 +72,11 @@ def flatten_parts(parts: Column, expanded_tokens: Mapping[str, int] = EXPANDED_T
             p["ref"].alias("ref"),
         ),
     )
-    placeholder = lambda p: F.concat(F.lit("<part:"), p["position"].cast("string"), F.lit(":"), p["type"], F.lit(">"))
-    text = F.array_join(F.transform(typed, lambda p: F.when(p["type"] == "text", escape(p["text"])).otherwise(placeholder(p))), "")
+    placeholder = lambda p: F.concat(F.lit(_PLACE), p["position"].cast("string"), F.lit(":"), _encode(p["type"], _RESERVED), F.lit(">"))
+    marked = lambda t: F.replace(t, F.lit("\x01"), F.lit(_MARK))
+    joined = escape(F.array_join(F.transform(typed, lambda p: F.when(p["type"] == "text", marked(p["text"])).otherwise(placeholder(p))), ""))
+    bordered = F.regexp_replace(joined, r"(?<!\\)(\\++)" + _PLACE, "$1$1" + _PLACE)
+    text = F.replace(F.replace(bordered, F.lit(_PLACE), F.lit("<part:")), F.lit(_MARK), F.lit("\x01"))
     attachments = F.transform(
         F.filter(typed, lambda p: p["type"] != "text"),
         lambda p: F.struct(p["position"], p["type"], p["ref"], F.coalesce(sizes[p["type"]], F.lit(0)).alias("tokens")),
@@ -63,6 +84,29 @@ def flatten_parts(parts: Column, expanded_tokens: Mapping[str, int] = EXPANDED_T
     return text, attachments
 
 
+def read_parts(text: Column) -> Column:
+    """The parts (position, type, text) of a text that :func:`flatten_parts` wrote.
+
+    Neighbouring text parts come back as one, without a position, and empty ones are left out.
+    """
+    marked = F.replace(text, F.lit("\x01"), F.lit(_MARK))
+    # A placeholder has an even number of backslashes in front of it, an escaped control string an odd one.
+    placed = F.regexp_replace(marked, r"(?<!\\)(?=\\*+<part:)(\\*)\1<part:", "$1" + _PLACE)
+    part = lambda position, kind, content: F.struct(position.cast("int").alias("position"), kind.alias("type"), content.alias("text"))
+    plain = lambda t: part(F.lit(None), F.lit("text"), F.replace(t, F.lit(_MARK), F.lit("\x01")))
+
+    def pieces(piece: Column, k: Column) -> Column:
+        head = F.substring_index(piece, ">", 1)
+        position = F.substring_index(head, ":", 1)
+        kind = _decode(F.substr(head, F.length(position) + 2), _RESERVED)
+        return F.when(k == 0, F.array(plain(piece))).otherwise(
+            F.array(part(position, kind, F.lit("")), plain(F.substr(piece, F.length(head) + 2)))
+        )
+
+    found = F.flatten(F.transform(F.split(unescape(placed), _PLACE), pieces))
+    return F.filter(found, lambda p: (p["type"] != "text") | (p["text"] != ""))
+
+
 def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """One row per conversation from rows (conv_id, turn, role, parts).
 
@@ -74,7 +118,7 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     text, attachments = flatten_parts(F.col("parts"))
     role = F.coalesce("role", F.lit(""))
     # A role ends at the first line break, so its own are written otherwise.
-    header = F.concat(F.lit("### "), F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")), F.lit("\n"))
+    header = F.concat(F.lit("### "), _encode(role, "\n"), F.lit("\n"))
     rows = turns.select("conv_id", "turn", role.alias("role"), header.alias("header"), text.alias("content"), attachments.alias("attachments"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     size = F.length("header") + F.length("content") + F.lit(len(_END))
@@ -102,19 +146,25 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The (role, text) turns of a formatted conversation, texts restored."""
+def _turns(formatted: Column, name: str, read: Callable[[Column], Column]) -> Column:
     blocks = F.split(formatted, _END)
     header = lambda b: F.substring_index(b, "\n", 1)
     return F.transform(
         F.slice(blocks, 1, F.size(blocks) - 1),
-        lambda b: F.struct(
-            F.replace(F.replace(F.substr(header(b), F.lit(5)), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")).alias("role"),
-            unescape(F.substr(b, F.length(header(b)) + 2)).alias("text"),
-        ),
+        lambda b: F.struct(_decode(F.substr(header(b), F.lit(5)), "\n").alias("role"), read(F.substr(b, F.length(header(b)) + 2)).alias(name)),
     )
 
 
+def read_turns(formatted: Column) -> Column:
+    """The (role, text) turns of a formatted conversation, texts restored; placeholders stay as written."""
+    return _turns(formatted, "text", unescape)
+
+
+def read_typed_turns(formatted: Column) -> Column:
+    """The (role, parts) turns of a formatted conversation, parts as :func:`read_parts` gives them."""
+    return _turns(formatted, "parts", read_parts)
+
+
 def learnt_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, restored, in order."""
     return F.transform(loss_spans, lambda s: unescape(F.substr(formatted, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))))

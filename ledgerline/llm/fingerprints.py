@@ -113,10 +113,11 @@ def with_similarity(docs: DataFrame, text: str, others: dict[str, str]) -> DataF
 
     ``others`` maps a text column to the name of its likeness, from 0 to 1: the share of ``text``, by chunk
     length, that the other text contains.  Each other column also gives ``<column>_fingerprint``.  Null texts
-    are empty; an empty text is like an empty text only.
+    are empty; an empty text is like an empty text only.  Other columns with the names of the new ones are replaced.
     """
-    at = [docs.columns.index(c) for c in (text, *others)]
     names = ["fingerprint", *(f"{c}_fingerprint" for c in others), *others.values()]
+    docs = docs.drop(*names)
+    at = [docs.columns.index(c) for c in (text, *others)]
     fields = [StructField(c, StringType()) for c in names[: len(at)]] + [StructField(c, DoubleType()) for c in names[len(at) :]]
     docs_schema = docs.schema.fields
 

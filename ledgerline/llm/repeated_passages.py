@@ -290,7 +290,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     separate documents, none earlier than the other.  A null text is empty; strings never run on into another document.
 
     With ``whole_characters``, ``kept`` is a string, without the characters that a repeat's border cuts through.
+    Other columns with the names of the new ones are replaced.
     """
+    docs = docs.drop("n_removed", "n_spans", "kept")
     source = docs.withColumns(
         {"_doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LOWEST)), "_tag": F.hash(F.coalesce(text, F.lit("")))}
     )

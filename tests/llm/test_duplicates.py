@@ -3,6 +3,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.repeated_passages import LENGTH, remove_repeats
@@ -60,7 +62,8 @@ def test_repeats_equal_brute_force(spark, monkeypatch, bucket_bytes):
 def test_repeats_with_null_and_repeated_ids(spark):
     text = "".join(map(str, range(200)))
     rows = [(None, text), (5, text), (5, text), (7, text), (7, "short")]
-    found = sorted((r.doc_id or -1, r.n_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"kept": F.lit(7), "n_spans": F.lit("x")})
+    found = sorted((r.doc_id or -1, r.n_removed) for r in remove_repeats(frame).collect())
     assert found == [(-1, 0), (5, len(text)), (5, len(text)), (7, 0), (7, len(text))]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

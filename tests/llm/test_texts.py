@@ -1,8 +1,9 @@
+import random
 import time
 
 import pytest
 
-from ledgerline.llm.chat import conversation_digests, format_conversations, learnt_texts, read_turns
+from ledgerline.llm.chat import conversation_digests, format_conversations, learnt_texts, read_turns, read_typed_turns
 from ledgerline.llm.fingerprints import with_fingerprint, with_similarity
 from ledgerline.llm.html_text import extract_text, page_text
 from pyspark.sql import functions as F
@@ -38,6 +39,29 @@ def test_attachments_become_placeholders(spark):
     assert [tuple(a) for a in found.attachments] == [(0, 1, "image", "a.png", 576), (0, 2, "video", "b", 0)]
 
 
+def test_typed_parts_are_restored_exactly(spark):
+    # Made-up texts from pieces of control strings, cut anywhere, between attachments.
+    rng = random.Random(9)
+    pieces = ["\\", "\\", "<", "/turn>", "</turn>", "\n", "##", "#", "###", "<part:", "0:image>", "\x01", "p", "t", "$1", "é", " "]
+    rows = [(0, [("text", "</tu", None), ("text", "rn>\n\\", None), ("image", None, "a"), ("text", "x", None)])]
+    for k in range(1, 600):
+        kinds = rng.choices(["text", "image", "a>b%3E</turn>", None], [5, 2, 1, 1], k=rng.randrange(7))
+        rows.append((k, [(kind, "".join(rng.choices(pieces, k=rng.randrange(5))), "r") for kind in kinds]))
+    parts = "parts array<struct<type:string,text:string,ref:string>>"
+    frame = spark.createDataFrame([(k, 0, "user", p) for k, p in rows], f"conv_id long, turn int, role string, {parts}")
+    found = {r.conv_id: r.turns for r in format_conversations(frame).select("conv_id", read_typed_turns(F.col("formatted")).alias("turns")).collect()}
+    for k, given in rows:
+        merged = []
+        for at, (kind, text, _) in enumerate(given):
+            if kind not in ("text", None):
+                merged.append((at, kind, ""))
+            elif text and merged and merged[-1][1] == "text":
+                merged[-1] = (None, "text", merged[-1][2] + text)
+            elif text:
+                merged.append((None, "text", text))
+        assert [(t.role, [tuple(p) for p in t.parts]) for t in found[k]] == [("user", merged)], given
+
+
 def test_fingerprints_resist_shifts(spark, odd_texts):
     base = " ".join(f"word{k * 7919 % 1000}" for k in range(600))
     rows = [(base, "inserted " + base, base[: len(base) // 2], "others " * 300), *((t, t, None, "") for t in odd_texts)]
@@ -47,6 +71,9 @@ def test_fingerprints_resist_shifts(spark, odd_texts):
     assert first.near_half == pytest.approx(0.5, abs=0.1)
     assert first.near_other == 0
     assert all(r.near_moved == 1 and r.fingerprint == r.moved_fingerprint for r in same)
+    named = frame.withColumns({"near_moved": F.lit("x"), "fingerprint": F.lit(1)})
+    assert with_similarity(named, "text", {"moved": "near_moved"}).first().near_moved == first.near_moved
+    assert with_similarity(frame.limit(0), "text", {"moved": "near_moved"}).count() == 0
     assert with_fingerprint(frame.withColumn("fingerprint", F.lit(1))).first().fingerprint == first.fingerprint
 
 
