@@ -25,6 +25,7 @@ from ledgerline.operators import (
     runlog,
     segments,
     skew,
+    statements,
     timeline,
     versions,
 )
@@ -645,6 +646,35 @@ def restore_target_as_of(spark: SparkSession, tables_dir: str, as_of: str = "202
     return sinks.read_loaded(spark, target)
 
 
+# ---------------------------------------------------------------------------
+# Statements, audits and monthly summaries
+# ---------------------------------------------------------------------------
+
+
+def customer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A monthly account statement for every customer, quiet months included."""
+    txns, custs = _inputs(spark, tables_dir)
+    target = sinks.new_location(spark, "monthly_totals")
+    sinks.save(statements.monthly_totals(versions.dedup_transactions(txns)), target)
+    return statements.customer_statements(sinks.read_loaded(spark, target), versions.latest_customers(custs))
+
+
+def audit_sample(spark: SparkSession, tables_dir: str, sample_size: int = 25, seed: str = "audit") -> DataFrame:
+    """A repeatable random sample of the loaded transactions, the same number from every tier and month."""
+    txns, custs = _inputs(spark, tables_dir)
+    plan = batch.resolve_skew(txns, filters.scan_active_customers(custs), "auto")
+    target = sinks.new_location(spark, "processed_by_txn")
+    loads.merge_by_txn_id(spark, txns, custs, target, hot_keys=plan)
+    return statements.audit_sample(loads.read_merged(spark, target), sample_size, seed)
+
+
+def active_in_both_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many customers were active in both of any two months, from one stored summary a month."""
+    target = sinks.new_location(spark, "monthly_customers")
+    sinks.save(statements.monthly_customer_sketches(tables.read_transactions(spark, tables_dir)), target)
+    return statements.active_in_both_months(sinks.read_loaded(spark, target))
+
+
 # ---------------------------------------------------------------------------
 # Segments
 # ---------------------------------------------------------------------------
