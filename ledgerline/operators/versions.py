@@ -8,7 +8,7 @@ first and aggregated once.  Struct ordering puts null fields lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
@@ -79,6 +79,11 @@ def conflicting_versions(df: DataFrame, key: str = "txn_id") -> DataFrame:
     )
 
 
+def active_rank() -> Column:
+    """Which of two customer rows of the same time counts: active before inactive before unknown."""
+    return F.when(F.col("active") == F.lit(True), 0).when(F.col("active") == F.lit(False), 1).otherwise(2)
+
+
 def latest_customers(df: DataFrame, key: str = "customer_id") -> DataFrame:
     """One current row per non-null customer id: the latest ``updated_at`` (nulls lowest).
 
@@ -87,12 +92,11 @@ def latest_customers(df: DataFrame, key: str = "customer_id") -> DataFrame:
     sort keys, so it aggregates map-side.
     """
     newest_first = F.coalesce(-F.unix_micros("updated_at"), F.lit(_LONG_MAX))
-    active_rank = F.when(F.col("active") == F.lit(True), 0).when(F.col("active") == F.lit(False), 1).otherwise(2)
     name_rank = F.when(F.col("customer_name").isNull(), 0).otherwise(1)
     best = F.min(
         F.struct(
             newest_first.alias("k1"),
-            active_rank.alias("k2"),
+            active_rank().alias("k2"),
             name_rank.alias("k3"),
             F.col("customer_name").alias("k4"),
             "customer_name",
@@ -115,8 +119,7 @@ def customer_periods(df: DataFrame, key: str = "customer_id") -> DataFrame:
     Rows tied on ``updated_at`` count as one version: active true over false over null, then the smallest
     customer_name, null first.
     """
-    active_rank = F.when(F.col("active") == F.lit(True), 0).when(F.col("active") == F.lit(False), 1).otherwise(2)
-    best = F.min(F.struct(active_rank.alias("k"), "customer_name", "active")).alias("v")
+    best = F.min(F.struct(active_rank().alias("k"), "customer_name", "active")).alias("v")
     in_time = Window.partitionBy(key).orderBy(F.asc_nulls_first("updated_at"))
     return (
         df.where(F.col(key).isNotNull())

@@ -30,7 +30,7 @@ from ledgerline.operators import (
     versions,
 )
 from ledgerline.functions.dates import parse_batch_date, utc_instant
-from ledgerline.plans import batch, loads, recovery
+from ledgerline.plans import batch, history as customer_versions, loads, recovery
 from ledgerline.sources import sinks, tables
 
 
@@ -659,6 +659,16 @@ def customer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.customer_statements(sinks.read_loaded(spark, target), versions.latest_customers(custs))
 
 
+def customer_history(spark: SparkSession, tables_dir: str, cutoff: str = "2025-01-01") -> DataFrame:
+    """The customers' names and active flags over time: the export as of ``cutoff`` is merged first, then today's."""
+    custs = tables.read_customers(spark, tables_dir)
+    target = sinks.new_location(spark, "customer_history")
+    early = custs.where(F.col("updated_at").isNull() | (F.col("updated_at") < utc_instant(cutoff)))
+    customer_versions.merge_customer_history(spark, early, target)
+    customer_versions.merge_customer_history(spark, custs, target)
+    return customer_versions.read_customer_history(spark, target)
+
+
 def audit_sample(spark: SparkSession, tables_dir: str, sample_size: int = 25, seed: str = "audit") -> DataFrame:
     """A repeatable random sample of the loaded transactions, the same number from every tier and month."""
     txns, custs = _inputs(spark, tables_dir)
