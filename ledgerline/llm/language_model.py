@@ -124,7 +124,7 @@ class Trainer:
     ``noise`` draws serve all tokens of a step.  Every weight has a learning rate of its own.
     """
 
-    def __init__(self, model: LogBilinear, rate: float = 0.2, seed: int = 0, noise: int = 200):
+    def __init__(self, model: LogBilinear, rate: float = 0.2, seed: int = 0, noise: int = 128):
         self.model, self.rate, self.noise = model, rate, noise
         self.rng = np.random.Generator(np.random.PCG64(seed))
         self.squares = {k: np.ones(a.shape, np.float32) for k, a in vars(model).items() if k != "starts"}
@@ -152,18 +152,18 @@ class Trainer:
         # Likelier than as noise by so much, before the context is known.
         offset = getattr(self.model, bias)[low:high] - self.shares[vectors][low:high]
         drawn, times = self.draw(self.shares[vectors][low:high])
-        own_target = target.take(own, axis=0)
-        false, total = _exp(predicted @ target[drawn].T + offset[drawn] + np.log(times, dtype=np.float32))
+        own_target, drawn_target = target.take(own, axis=0), target.take(drawn, axis=0)
+        false, total = _exp(predicted @ drawn_target.T + (offset[drawn] + np.log(times, dtype=np.float32)))
         real = np.exp(np.clip(np.einsum("bd,bd->b", predicted, own_target) + offset[own], -60, 60))
-        total += real
-        false /= total[:, None]
-        real = real / total - 1
+        # Chances are ratios to this sum; dividing vectors by it is cheaper than dividing all of ``false``.
+        share = 1 / (total + real)
+        real = real * share - 1
         gradient, of_bias = np.zeros_like(target), np.zeros(high - low, np.float32)
-        gradient[drawn], of_bias[drawn] = false.T @ predicted, false.sum(axis=0)
+        gradient[drawn], of_bias[drawn] = false.T @ (predicted * share[:, None]), share @ false
         cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
         gradient[own[cuts]] += np.add.reduceat(real[:, None] * predicted, cuts, axis=0)
         of_bias[own[cuts]] += np.add.reduceat(real, cuts)
-        to_prediction = real[:, None] * own_target + false @ target[drawn]
+        to_prediction = real[:, None] * own_target + (false @ drawn_target) * share[:, None]
         self._update(vectors, slice(low, high), gradient)
         self._update(bias, slice(low, high), of_bias)
         return to_prediction
