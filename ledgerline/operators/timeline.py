@@ -12,18 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.sinks import new_location, save
+from ledgerline.sources.sinks import new_location, partitions_for, save
 
 
 def in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``df`` with a ``block`` number that rises with (keys, order); blocks have about the same number of rows.
 
+    There are more blocks in a larger input, not larger ones.  The rows of a key in one block share a partition.
+
     The rows are written to the shared scratch folder once, because where the cuts fall depends on a sample.
     """
-    placed = df.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    blocks = partitions_for(df)
+    placed = df.repartitionByRange(blocks, *keys, *order).withColumn("block", F.spark_partition_id())
     path = new_location(df.sparkSession, "blocks")
     save(placed, path)
-    return df.sparkSession.read.schema(placed.schema).parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path).repartition(blocks, *keys, "block")
 
 
 def match_refunds(current: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from ledgerline.operators import layout, skew
+from ledgerline.operators import history, layout, skew, timeline, versions
 from ledgerline.operators.filters import scan_active_customers, scan_transactions
 from ledgerline.plans.batch import detect_hot_keys, process_transactions
+from ledgerline.sources import sinks
 from ledgerline.sources.tables import read_customers, read_transactions
 from tests.frames import Rows, assert_same_rows
 
@@ -261,3 +262,18 @@ def test_approx_hot_keys_treats_null_ids_as_one_key(spark):
     assert set(got) == {None, "K1"}
     assert 300 <= got[None] <= 300 + 1000 // 51 + 1
     assert 200 <= got["K1"] <= 200 + 1000 // 51 + 1
+
+
+def test_tasks_stay_small_when_the_input_grows(spark, tmp_path):
+    rows = spark.range(0, 1_500_000, 1, 4).select(
+        F.col("id").alias("txn_id"), F.concat(F.lit("C"), F.col("id") % 900).alias("customer_id"), F.timestamp_seconds(F.hash("id")).alias("transaction_date"),
+        F.rand(1).alias("amount"), F.timestamp_seconds("id").alias("ingested_at"),
+    )
+    rows.write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    expected = sinks.partitions_for(log, megabytes=8)
+    assert expected >= 5 > spark.sparkContext.defaultParallelism
+    assert sinks.partitions_for(log, megabytes=4) > expected
+    assert versions.dedup_transactions(log).rdd.getNumPartitions() == expected
+    assert history.rank_within_customer(log).rdd.getNumPartitions() == expected
+    assert timeline.in_blocks(log, ["customer_id"], ["txn_id"]).agg(F.count_distinct("block")).first()[0] == expected
