@@ -189,3 +189,15 @@ def test_late_rows_and_windows_split_the_stream(spark, feed_parts):
         F.col("n").isNull() | (F.col("row_count") != F.col("n")) | (F.abs(F.col("total_amount") - F.col("s")) > 1e-6)
     )
     assert mismatched.count() == 0
+
+
+def test_first_arrivals_keep_their_ids_on_disk(spark, feed_parts):
+    rows, ids, chunk = feed_parts
+    folder, target, ckpt = _land(spark, rows, ids, chunk, upto=1), sinks.new_location(spark, "on_disk"), sinks.new_location(spark, "on_disk_ckpt")
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    query = streams.start_first_arrivals(streams.read_feed(spark, folder), target, ckpt)
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert spark.conf.get(name) == before
