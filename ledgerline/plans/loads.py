@@ -169,7 +169,7 @@ def qualified_versions(
     The current versions are computed once and kept in the shared checkpoint
     folder, since both results and the merge built on them read them again.
     """
-    current = dedup_transactions(arrivals).checkpoint(eager=True)
+    current = dedup_transactions(arrivals).drop("ingested_at").checkpoint(eager=True)
     seen = current.select("txn_id")
     start = utc_instant(batch_date)
     candidates = filter_positive_amount(current.where(F.col("transaction_date") >= start))
@@ -241,7 +241,7 @@ def _write_days(spark: SparkSession, rows: DataFrame, target: str) -> int:
     """Replace the ``txn_day`` partitions present in ``rows``; return the rows written (markers aside)."""
     source = new_location(spark, "rebuilt-days")
     obs = Observation()
-    save(rows.observe(obs, F.count(F.col("txn_id")).alias("rows")), source)
+    save(rows.observe(obs, F.count(F.col("txn_id")).alias("rows")), source, compression="zstd")
     _publish_days(spark, source, target)
     return int(obs.get.get("rows", 0) or 0)
 
