@@ -92,4 +92,5 @@ def customer_sessions(current: DataFrame, pause_seconds: float = 1800) -> DataFr
     local = local.withColumn("last", F.max("nth").over(Window.partitionBy("customer_id", "block")))
     at_border = F.col("nth").isin(1) | (F.col("nth") == F.col("last"))
     columns = ("customer_id", "session_start", "session_end", "txn_count", "purchase_total")
-    return local.where(~at_border).select(*columns).unionByName(_sessions(local.where(at_border).select(*columns), ["customer_id"], pause_seconds).select(*columns))
+    open_ended = local.where(at_border).select(*columns).repartition(partitions_for(current), "customer_id")
+    return local.where(~at_border).select(*columns).unionByName(_sessions(open_ended, ["customer_id"], pause_seconds).select(*columns))
