@@ -85,6 +85,18 @@ def test_first_arrivals_drop_a_repeat_after_sixty_days(spark):
     assert [r.amount for r in spark.read.parquet(target).collect()] == [1.0]
 
 
+def test_first_arrivals_restart_replays_no_earlier_micro_batch(spark, tmp_path):
+    folder, ckpt = sinks.new_location(spark, "replayed"), tmp_path / "replayed_ckpt"
+    for day in (1, 2, 3):
+        at = datetime(2025, 1, day, tzinfo=timezone.utc)
+        spark.createDataFrame([(day, "C001", at, 1.0, at)], TRANSACTION_SCHEMA).write.mode("append").parquet(folder)
+        streams.start_first_arrivals(streams.read_feed(spark, folder), str(tmp_path / "replayed"), str(ckpt)).awaitTermination()
+    stored = {f.name for f in (ckpt / "state" / "0" / "0").iterdir()}
+    # A whole state after each micro-batch, and no log of changes to go through.
+    assert {"1.zip", "2.zip", "3.zip"} <= stored
+    assert not [name for name in stored if name.endswith(".changelog")]
+
+
 def test_first_micro_batch_stopped_while_it_publishes(spark, feed_parts, tmp_path):
     rows, ids, chunk = feed_parts
     folder, target, ckpt = _land(spark, rows, ids, chunk, upto=2), str(tmp_path / "first"), tmp_path / "first_ckpt"
