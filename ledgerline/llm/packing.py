@@ -23,6 +23,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 _MAX_WORDS = 900_000
 # Small letters a to z and ß to ÿ in UTF-8: a word of them is never changed or split before its merges, whatever mark follows it.
 _SIMPLE = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])++").fullmatch
+# Such a word and the ASCII marks at its end, which are a match of their own.
+_MARKED = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])++)([!-/:-@\[-`{-~]++)").fullmatch
 #: Penalties in tokens of padding: a cut between sentences, and one inside a sentence.
 SENTENCE_CUT, FORCED_CUT = 6, 48
 
@@ -40,28 +42,41 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         settings = json.loads(self.tokenizer.to_str())
-        ends = (i for t, i in settings["model"]["vocab"].items() if t.removesuffix("</w>")[-1:] in (".", "!", "?"))
+        vocabulary, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix")
+        ends = (i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?"))
         self.sentence_ends = np.array(sorted(ends), np.uint32)
+        # Which tokens end a word, where the vocabulary tells.
+        self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_ends[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         # The same merges without the steps that leave a simple word as it is.
         settings |= {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
         self.merges = Tokenizer.from_str(json.dumps(settings))
         self.words: dict[bytes, bytes] = {}
 
     def _learn(self, new: set[bytes]) -> None:
-        # A final full stop or comma after a simple word is a match of its own.
-        marked = {w for w in new if w[-1:] in (b".", b",") and _SIMPLE(w, 0, len(w) - 1)}
-        unknown = {w[:-1] for w in marked} | {b".", b","} | (new - marked)
+        marked = {w: found.groups() for w in new if (found := _MARKED(w))}
+        unknown = {part for parts in marked.values() for part in parts} | (new - marked.keys())
         unknown -= self.words.keys()
         simple = [w for w in unknown if _SIMPLE(w)]
         for coder, words in ((self.merges, simple), (self.tokenizer, list(unknown.difference(simple)))):
             for k in range(0, len(words), 5000):
                 part = words[k : k + 5000]
-                encoded = coder.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(encoded.ids, "<u4").tobytes()
-                ends = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
+                ids, ends = self._ids([w.decode() for w in part], coder, one_match=coder is self.merges)
                 self.words.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
-        for w in marked:
-            self.words[w] = self.words[w[:-1]] + self.words[w[-1:]]
+        for w, (word, marks) in marked.items():
+            self.words[w] = self.words[word] + self.words[marks]
+
+    def _ids(self, words: list[str], coder, one_match: bool) -> tuple[bytes, list[int]]:
+        """Ids of all words, and the offsets of each word in them.  ``one_match``: no word is split before its merges."""
+        if one_match:
+            # Without tracking where each token came from; the last token of a word shows its end.
+            ids = np.array(coder.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.word_ends[ids]) + 1
+            if len(ends) == len(words):
+                return ids.tobytes(), [0, *(4 * ends).tolist()]
+        encoded = coder.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = 4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words) + 1))
+        return np.array(encoded.ids, "<u4").tobytes(), ends.tolist()
 
     @staticmethod
     def _split(text: str | None) -> list[bytes]:
@@ -127,8 +142,12 @@ def tail_lengths(size: int, length: int) -> list[int]:
 
 def cut_candidates(tokens: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where ``tokens`` may be cut, and the penalty of each: document ends (``ends``), sentence ends, forced cuts."""
-    sentences = np.flatnonzero(np.isin(tokens, sentence_ends)) + 1
-    found = np.union1d(np.union1d(sentences, ends), [0, len(tokens)])
+    ends_sentence = np.zeros(max(tokens.max(initial=0), sentence_ends.max(initial=0)) + 1, bool)
+    ends_sentence[sentence_ends] = True
+    cut = np.zeros(len(tokens) + 1, bool)
+    cut[1:] = ends_sentence[tokens]
+    cut[ends] = cut[0] = cut[-1] = True
+    found = np.flatnonzero(cut)
     gaps = np.diff(found)
     forced = [np.arange(found[k] + length, found[k + 1], length) for k in np.flatnonzero(gaps > length)]
     positions = np.union1d(found, np.concatenate(forced)) if forced else found

@@ -77,6 +77,14 @@ def test_word_ids_equal_those_of_whole_texts(word_tokenizer, text):
     assert np.frombuffer(word_tokenizer.encode([text, None])[0], "<u4").tolist() == expected
 
 
+def test_marks_after_a_word_are_learned_once(tokenizer_dir):
+    words = WordTokenizer(f"{tokenizer_dir}/word_bpe_49k.json")
+    text = "thonnd### übel### élan!!, thonnd' thonnd'! thonnd</w> ab<s> ab=~ übel"
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == expected
+    assert {b"thonnd", b"###", b"!!,", b"'!"} <= words.words.keys()
+
+
 def test_packing_of_no_documents(spark, tokenizer_dir):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), f"{tokenizer_dir}/word_bpe_49k.json").count() == 0
 
