@@ -1,12 +1,12 @@
 """Byte-level BPE as a finite-state transducer.
 
-The transducer reads the bytes of one split match and writes token ids.  Its states are built when first
-reached: a state is the last token written plus the bytes that could still become part of several different
-tokens, so a token leaves as soon as every continuation agrees on it, at most about one token length later.
+The transducer reads the bytes of one split match and writes token ids.  Its states are the tokens of the
+vocabulary: an arc reads the bytes of a token that may follow the last one and writes its id.  Arcs are
+checked when first met.
 
-Two facts make this work.  The last token of an encoded prefix is the only token that ends there and may
-follow the encoding of what lies before it; and whether one token may follow another depends on these two
-alone: their joined bytes must merge back into exactly the two.
+Two facts make this work.  Whether one token may follow another depends on these two alone: their joined bytes
+must merge back into exactly the two.  And only one path of such arcs leads from the start to any position of a
+match, so the first path that reaches its end is its encoding, and no position is visited twice.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from ledgerline.llm.columns import small_batches
 
 #: How text is cut before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words and states that one worker remembers.
-_MAX_WORDS, _MAX_STATES = 150_000, 250_000
+#: Words and arcs that one worker remembers.
+_MAX_WORDS, _MAX_ARCS = 300_000, 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,10 +36,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """The plain rule: join the adjacent pair of lowest rank, leftmost first, until none is left."""
+def merge_bytes(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[bytes]:
+    """The plain rule: join the adjacent pair of lowest rank, leftmost first, until none or only ``least`` parts are left."""
     parts = [piece[i : i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
+    while len(parts) > least:
         found = [(ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1)]
         rank, i = min(found)
         if rank == 1 << 60:
@@ -49,80 +49,70 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 
 class Transducer:
-    """Encodes the bytes of one split match at a time; states and arcs are kept once made."""
+    """Encodes the bytes of one split match at a time; arcs are kept once checked."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longer = {t[:k] for t in ranks for k in range(1, len(t))}
-        self._follows: dict[tuple[bytes, bytes], bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        # A state: the token before the pending bytes, the pending bytes, and the length of the last token of each of their prefixes.
-        self.states: list[tuple[bytes, bytes, tuple[int, ...] | bytes]] = [(b"", b"", b"\0")]
-        self.known = {self.states[0][:2]: 0}
-        self.arcs: dict[int, tuple[int, bytes]] = {}
+        self.ids = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
+        self.tokens = {rank: token for token, rank in ranks.items()} | {-1: b""}
+        # Length of the longest token that begins with these one to three bytes.
+        self.longest: dict[bytes, int] = {}
+        for token in ranks:
+            for k in range(1, 4):
+                self.longest[token[:k]] = max(len(token), self.longest.get(token[:k], 0))
+        self.arcs: dict[int, bool] = {}
+        self._halves: dict[bytes, list[bytes]] = {}
+
+    def halves(self, token: bytes) -> list[bytes]:
+        """The two parts that the last merge of a token joins; more if its bytes never merge into it."""
+        if token not in self._halves:
+            self._halves[token] = merge_bytes(token, self.ranks, least=2)
+        return self._halves[token]
 
     def follows(self, a: bytes, b: bytes) -> bool:
         """Whether token ``b`` may come right after token ``a`` (empty: at the start)."""
-        if (a, b) not in self._follows:
-            self._follows[a, b] = merge_bytes(a + b, self.ranks) == ([a, b] if a else [b])
-        return self._follows[a, b]
-
-    def _arc(self, state: int, byte: int) -> tuple[int, bytes]:
-        before, pending, last = self.states[state]
-        pending += bytes((byte,))
-        n = len(pending)
-        for i in range(n):
-            token = pending[i:]
-            if token in self.ranks and self.follows(pending[i - last[i] : i] if i else before, token):
-                break
-        else:
-            raise ValueError("the ranks do not describe a byte-level vocabulary")
-        last = last + bytes((n - i,)) if n - i < 256 and isinstance(last, bytes) else (*last, n - i)
-        written = b""
-        while pending not in self.longer:
-            first, n = self._first(last, len(pending)), len(pending)
-            if first == n or any(pending[j:] in self.longer and self._first(last, j) != first for j in range(1, n)):
+        if len(self.halves(b)) > 2:
+            return False
+        # Undo the merges of both tokens, latest first.  Parts that touch must not have merged before their own next merge.
+        ranks, limit = self.ranks, 1 << 60
+        while a:
+            if ranks.get(a + b, limit) < limit:
+                return False
+            if len(a) > 1 and (len(b) == 1 or ranks[a] > ranks[b]):
+                limit, a = ranks[a], self.halves(a)[1]
+            elif len(b) > 1:
+                limit, b = ranks[b] + 1, self.halves(b)[0]  # of equal ranks the left one merges first
+            else:
                 break
-            before, pending = pending[:first], pending[first:]
-            written += self.ranks[before].to_bytes(4, "little")
-            last = last[first:]
-        key = (before, pending)
-        if key not in self.known:
-            self.known[key] = len(self.states)
-            self.states.append((before, pending, last))
-        return self.known[key], written
-
-    @staticmethod
-    def _first(last: tuple[int, ...] | bytes, j: int) -> int:
-        """Length of the first token of the encoded prefix of ``j`` bytes."""
-        while j > last[j]:
-            j -= last[j]
-        return j
+        return True
 
     def encode(self, piece: bytes) -> bytes:
         """Ids of a match, as little-endian unsigned 32-bit integers."""
-        if piece in self.ranks:
-            return self.ranks[piece].to_bytes(4, "little")
-        if len(self.states) > _MAX_STATES:
-            self._reset()
-        if len(self._follows) > _MAX_STATES:
-            self._follows.clear()
-        arcs, state, out = self.arcs, 0, []
-        for byte in piece:
-            arc = arcs.get(state << 8 | byte)
-            if arc is None:
-                arc = arcs[state << 8 | byte] = self._arc(state, byte)
-            state, written = arc
-            if written:
-                out.append(written)
-        _, pending, last = self.states[state]
-        tail, j = [], len(pending)
-        while j:
-            tail.append(self.ranks[pending[j - last[j] : j]].to_bytes(4, "little"))
-            j -= last[j]
-        return b"".join([*out, *reversed(tail)])
+        ranks, arcs, longest = self.ranks, self.arcs, self.longest
+        if piece in ranks:
+            return self.ids[ranks[piece]]
+        if len(arcs) > _MAX_ARCS:
+            arcs.clear()
+        n, state, at, path = len(piece), -1, 0, []
+        end = min(n, longest.get(piece[:3], 2))
+        while at < n:
+            token = ranks.get(piece[at:end])
+            if token is not None:
+                arc = state << 32 | token
+                if arc not in arcs:
+                    arcs[arc] = self.follows(self.tokens[state], self.tokens[token])
+                if arcs[arc]:
+                    path.append(token)
+                    state, at = token, end
+                    end = min(n, at + longest.get(piece[at : at + 3], 2))
+                    continue
+            end -= 1
+            while end == at:  # no arc leads on from here: take a shorter token before
+                if not path:
+                    raise ValueError("the ranks do not describe a byte-level vocabulary")
+                end, at = at - 1, at - len(self.tokens[path.pop()])
+                state = path[-1] if path else -1
+        return b"".join([self.ids[token] for token in path])
 
 
 class Encoder:

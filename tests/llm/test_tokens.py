@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerline.llm.bpe import SPLIT_PATTERN, Encoder, decode_stream, decode_tokens, encode_texts, read_ranks
+from ledgerline.llm.bpe import SPLIT_PATTERN, Encoder, Transducer, decode_stream, decode_tokens, encode_texts, merge_bytes, read_ranks
 from ledgerline.llm.packing import WordTokenizer, best_cuts, pack_documents, tail_lengths
 
 
@@ -34,6 +34,31 @@ def test_ids_equal_plain_merging(coders, text):
     assert np.frombuffer(own.encode(text), "<u4").tolist() == known.encode_ordinary(text)
 
 
+def test_tokens_follow_each_other_as_in_plain_merging(coders):
+    transducer = coders[0].transducer
+    whole = [t for t in transducer.ranks if merge_bytes(t, transducer.ranks) == [t]]
+    split = [(t[:k], t[k:]) for t in whole[::40] for k in range(1, len(t)) if t[:k] in transducer.ranks and t[k:] in transducer.ranks]
+    for a, b in [*zip(whole[::23], whole[7::23]), *split]:
+        assert transducer.follows(a, b) == (merge_bytes(a + b, transducer.ranks) == [a, b])
+
+
+def test_new_words_of_known_parts_need_few_new_arcs(ranks_path):
+    transducer = Transducer(read_ranks(ranks_path))
+    parts = ["th", "on", "re", "ing", "ble", "qu", "ka", "zo"]
+    words = ["".join(parts[k // 8**i % 8] for i in range(6)) for k in range(0, 8**6, 97)]
+    for word in words[:1500]:
+        transducer.encode(word.encode())
+    arcs = len(transducer.arcs)
+    for word in words[1500:]:
+        transducer.encode(word.encode())
+    assert len(transducer.arcs) < 1.5 * arcs < 3000
+
+
+def test_long_matches_are_encoded_whole(coders):
+    for text in ("a" * 100_000, "ab" * 50_000 + "c", "=" * 99_999, "漢字" * 20_000):
+        assert np.frombuffer(coders[0].encode(text), "<u4").tolist() == coders[1].encode_ordinary(text)
+
+
 def test_encode_and_decode_whole_texts(spark, ranks_path, coders, odd_texts):
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string").selectExpr("*", "1 AS tokens", "2 AS decoded")
     rows = decode_tokens(encode_texts(docs, ranks_path), ranks_path).collect()
