@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from ledgerline.llm.words import word_digests
 END = np.uint64(0x45_4E_44)  # the token after the last word of a text
 CONTEXT = 5
 _PIECE = 64  # words whose vectors are averaged together
+_STRETCH = 16  # words learned in a row; a step of training mixes stretches of many texts
+_ROWS = 1024  # predictions compared with words at a time, so that the scores stay in the processor's cache
 
 
 @dataclass
@@ -53,10 +56,19 @@ class LogBilinear:
     def copy(self) -> LogBilinear:
         return LogBilinear(*(a.copy() for a in vars(self).values()))
 
-    def predict(self, before: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(before), self.context.shape[1]), np.float32)
-        for k in range(len(self.distance)):
-            out += self.context.take(before[:, k], axis=0) * self.distance[k]
+    def predict(self, entries: np.ndarray) -> np.ndarray:
+        """The prediction after every entry of a running text that has enough entries before it.
+
+        Neighbouring words share most of their context, so each entry's vector is looked up once.
+        """
+        reach = len(self.distance)
+        out = np.empty((len(entries) - reach + 1, self.context.shape[1]), np.float32)
+        for a in range(0, len(out), 4096):
+            part = out[a : a + 4096]
+            vectors = self.context.take(entries[a : a + len(part) + reach - 1], axis=0)
+            np.multiply(vectors[reach - 1 :], self.distance[0], out=part)
+            for k in range(1, reach):
+                part += vectors[reach - 1 - k : len(vectors) - k] * self.distance[k]
         return out
 
     def by_group(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int, int]]]:
@@ -70,32 +82,45 @@ class LogBilinear:
 
     def log_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability after the words ``before`` it, nearest first."""
+        reach = len(self.distance)
+        return self.log_shares(self.predict(before[:, ::-1].ravel())[::reach], word)
+
+    def log_shares(self, predicted: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Natural log of each word's probability under the prediction for its place."""
         order, group, spans = self.by_group(word)
-        sorted_word, found = word[order], np.empty(len(word), np.float32)
-        predicted = np.empty((len(word), self.context.shape[1]), np.float32)
-        for a in range(0, len(word), 4096):
-            part = slice(a, a + 4096)
-            predicted[part] = self.predict(before[order[part]])
-            found[part] = _log_share(predicted[part] @ self.group_target.T + self.group_bias, group[part])
+        found = np.empty(len(word), np.float32)
+        own_group = np.empty_like(group)
+        own_group[order] = group
+        for a in range(0, len(word), _ROWS):
+            part = slice(a, a + _ROWS)
+            found[part] = _log_share(predicted[part], self.group_target, self.group_bias, own_group[part])
         for first, end, low, high in spans:
-            target, bias = np.ascontiguousarray(self.target[low:high].T), self.bias[low:high]
-            for a in range(first, end, 1024):
-                part = slice(a, min(a + 1024, end))
-                found[part] += _log_share(predicted[part] @ target + bias, sorted_word[part] - low)
-        out = np.empty_like(found)
-        out[order] = found
-        return out
+            for a in range(first, end, _ROWS):
+                part = order[a : min(a + _ROWS, end)]
+                found[part] += _log_share(predicted.take(part, axis=0), self.target[low:high], self.bias[low:high], word[part] - low)
+        return found
+
+
+def _exp(scores: np.ndarray) -> np.ndarray:
+    """Exponentials, in place."""
+    return np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
 
 
-def _exp(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials, in place, and their sum in each row."""
-    np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
-    return scores, scores @ np.ones(scores.shape[1], np.float32)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(values.shape[1], values.dtype)
 
 
-def _log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-    weights, total = _exp(scores)
-    return np.log(weights[np.arange(len(own)), own] / total)
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return np.flatnonzero(first)
+
+
+def _log_share(predicted: np.ndarray, target: np.ndarray, bias: np.ndarray, own: np.ndarray) -> np.ndarray:
+    # Biases are logs of factors, which a product with the exponentials applies and adds up at once.
+    weights = _exp(predicted @ target.T)
+    return np.log(weights[np.arange(len(own)), own] / (weights @ np.exp(bias))) + bias[own]
 
 
 def start_model(shares: np.ndarray, size: int = 16) -> LogBilinear:
@@ -141,10 +166,11 @@ class Trainer:
     def draw(self, log_shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(entries, how often each was drawn) of ``noise`` draws, evenly spaced over the shares."""
         ends = np.cumsum(np.exp(log_shares))
-        points = (np.arange(self.noise) + self.rng.random()) * (ends[-1] / self.noise)
-        times = np.bincount(np.searchsorted(ends[:-1], points, side="right"), minlength=len(ends))
-        drawn = np.flatnonzero(times)
-        return drawn, times[drawn]
+        draws = np.ceil(ends * (self.noise / ends[-1]) - self.rng.random())  # up to the end of each entry's share
+        draws[-1] = self.noise
+        draws[1:] -= draws[:-1].copy()
+        drawn = np.flatnonzero(draws)
+        return drawn, draws[drawn]
 
     def _contrast(self, vectors: str, bias: str, low: int, high: int, predicted: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Tell ``own`` (sorted) from noise among the entries from ``low`` to ``high``; returns the gradient of ``predicted``."""
@@ -153,36 +179,58 @@ class Trainer:
         offset = getattr(self.model, bias)[low:high] - self.shares[vectors][low:high]
         drawn, times = self.draw(self.shares[vectors][low:high])
         own_target, drawn_target = target.take(own, axis=0), target.take(drawn, axis=0)
-        false, total = _exp(predicted @ drawn_target.T + (offset[drawn] + np.log(times, dtype=np.float32)))
-        real = np.exp(np.clip(np.einsum("bd,bd->b", predicted, own_target) + offset[own], -60, 60))
-        # Chances are ratios to this sum; dividing vectors by it is cheaper than dividing all of ``false``.
-        share = 1 / (total + real)
-        real = real * share - 1
+        real = np.exp(np.clip(_row_sums(predicted * own_target) + offset[own], -60, 60))
+        weights = np.exp(offset[drawn]) * times.astype(np.float32)
+        weighted = drawn_target * weights[:, None]
+        of_drawn, of_drawn_bias = np.zeros_like(drawn_target), np.zeros_like(weights)
+        to_prediction = np.empty_like(predicted)
+        for a in range(0, len(own), _ROWS):
+            part = slice(a, a + _ROWS)
+            false = _exp(predicted[part] @ drawn_target.T)
+            # Chances are ratios to this sum; dividing vectors by it is cheaper than dividing all of ``false``.
+            share = 1 / (false @ weights + real[part])
+            real[part] = real[part] * share - 1
+            of_drawn += false.T @ (predicted[part] * share[:, None])
+            of_drawn_bias += share @ false
+            to_prediction[part] = (false @ weighted) * share[:, None]
         gradient, of_bias = np.zeros_like(target), np.zeros(high - low, np.float32)
-        gradient[drawn], of_bias[drawn] = false.T @ (predicted * share[:, None]), share @ false
-        cuts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+        gradient[drawn], of_bias[drawn] = of_drawn * weights[:, None], of_drawn_bias * weights
+        cuts = _run_starts(own)
         gradient[own[cuts]] += np.add.reduceat(real[:, None] * predicted, cuts, axis=0)
         of_bias[own[cuts]] += np.add.reduceat(real, cuts)
-        to_prediction = real[:, None] * own_target + (false @ drawn_target) * share[:, None]
+        to_prediction += real[:, None] * own_target
         self._update(vectors, slice(low, high), gradient)
         self._update(bias, slice(low, high), of_bias)
         return to_prediction
 
-    def learn(self, before: np.ndarray, word: np.ndarray) -> None:
+    def learn(self, stretches: np.ndarray) -> None:
+        """Learn all words of some stretches of text, one a row, but for the ``CONTEXT`` entries that lead into each."""
         m = self.model
+        entries, is_word = stretches.ravel(), stretches != len(m.bias)
+        is_word[:, :CONTEXT] = False
+        places = np.flatnonzero(is_word)
+        word = entries[places]
         order, group, spans = m.by_group(word)
-        before, word = before[order], word[order]
-        predicted = m.predict(before)
+        word, after = word[order], places[order] - CONTEXT
+        predicted = m.predict(entries[:-1]).take(after, axis=0)
         to_prediction = self._contrast("group_target", "group_bias", 0, len(m.group_bias), predicted, group)
         for first, end, low, high in spans:
             to_prediction[first:end] += self._contrast("target", "bias", low, high, predicted[first:end], word[first:end] - low)
-        distance = np.stack([np.einsum("bd,bd->d", m.context.take(before[:, k], axis=0), to_prediction) for k in range(CONTEXT)])
-        seen = before.T.ravel().astype(np.int32)
-        by_seen = np.argsort(seen)
-        seen = seen[by_seen]
-        cuts = np.flatnonzero(np.r_[True, seen[1:] != seen[:-1]])
-        context = np.concatenate([to_prediction * m.distance[k] for k in range(CONTEXT)]).take(by_seen, axis=0)
-        self._update("context", seen[cuts], np.add.reduceat(context, cuts, axis=0))
+        # Back in the order of the text, every entry gets its part of the next predictions at once.
+        n = len(entries) - CONTEXT
+        at = np.full(n, len(word))
+        at[after] = np.arange(len(word))
+        back = np.append(to_prediction, np.zeros_like(to_prediction[:1]), axis=0).take(at, axis=0)
+        vectors, context = m.context.take(entries, axis=0), np.zeros((len(entries), back.shape[1]), np.float32)
+        distance = np.empty_like(m.distance)
+        for k in range(CONTEXT):
+            near = slice(CONTEXT - 1 - k, CONTEXT - 1 - k + n)
+            distance[k] = np.ones(n, np.float32) @ (vectors[near] * back)
+            context[near] += back * m.distance[k]
+        by_entry = np.argsort(entries)
+        seen = entries[by_entry]
+        cuts = _run_starts(seen)
+        self._update("context", seen[cuts], np.add.reduceat(context.take(by_entry, axis=0), cuts, axis=0))
         self._update("distance", slice(None), distance)
 
 
@@ -193,14 +241,19 @@ def tokens_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, np.insert(digests, at[1:], END), at + np.arange(len(at))
 
 
-def contexts(entries: np.ndarray, offsets: np.ndarray, beginning: int) -> np.ndarray:
-    """For every token the entries of the ``CONTEXT`` tokens before it, nearest first."""
-    position = np.arange(len(entries)) - np.repeat(offsets[:-1], np.diff(offsets))
-    out = np.full((len(entries), CONTEXT), beginning, np.int64)
-    for k in range(CONTEXT):
-        out[k + 1 :, k] = entries[: -k - 1]
-        out[position <= k, k] = beginning
-    return out
+def running_text(entries: np.ndarray, offsets: np.ndarray, beginning: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row, each after ``CONTEXT`` times ``beginning``, and the places of their tokens in it."""
+    places = np.arange(len(entries)) + np.repeat(np.arange(1, len(offsets)) * CONTEXT, np.diff(offsets))
+    out = np.full(len(entries) + CONTEXT * (len(offsets) - 1), beginning, np.int64)
+    out[places] = entries
+    return out, places
+
+
+def text_stretches(running: np.ndarray, beginning: int) -> np.ndarray:
+    """A running text cut into rows of ``_STRETCH`` entries, each after the ``CONTEXT`` entries before them."""
+    rows = -(-(len(running) - CONTEXT) // _STRETCH)
+    rest = np.full(rows * _STRETCH + CONTEXT - len(running), beginning)
+    return np.lib.stride_tricks.sliding_window_view(np.append(running, rest), CONTEXT + _STRETCH)[::_STRETCH]
 
 
 @dataclass
@@ -219,8 +272,22 @@ class Vocabulary:
         """(place in the table, whether it is the digest's own)."""
         if not len(self.digests):
             return np.zeros(len(digests), np.int64), np.zeros(len(digests), bool)
-        at = np.minimum(np.searchsorted(self.digests, digests), len(self.digests) - 1)
-        return at, self.digests[at] == digests
+        table, shift, starts, longest = self._by_leading_bits
+        at = starts.take((digests >> shift).view(np.int64))
+        for _ in range(longest):
+            at += table.take(at) < digests
+        at = np.minimum(at, len(self.digests) - 1)
+        return at, self.digests.take(at) == digests
+
+    @cached_property
+    def _by_leading_bits(self) -> tuple[np.ndarray, np.uint64, np.ndarray, int]:
+        """The digests and an end mark, the shift that leaves the leading bits, where the digests with each of these
+        start, and the most that share them: few, as digests are evenly spread."""
+        bits = len(self.digests).bit_length() + 2
+        shift = np.uint64(64 - bits)
+        starts = np.searchsorted(self.digests, np.arange(1 << bits, dtype=np.uint64) << shift)
+        longest = int(np.diff(starts, append=len(self.digests)).max())
+        return np.append(self.digests, np.uint64(2**64 - 1)), shift, starts, longest
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -283,10 +350,11 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> LogBil
             for _, digests, offsets in tokens_of(batch.column(0)):
                 at, own = words.find(digests)
                 entries = np.where(own, words.entries[at], 0) if len(words.entries) else np.zeros(len(digests), np.int64)
-                before = contexts(entries, offsets, n)
-                order = trainer.rng.permutation(len(entries))
-                for a in range(0, len(order), trainer.batch):
-                    trainer.learn(before[order[a : a + trainer.batch]], entries[order[a : a + trainer.batch]])
+                stretches = text_stretches(running_text(entries, offsets, n)[0], n)
+                order = trainer.rng.permutation(len(stretches))
+                step = -(-len(stretches) * trainer.batch // len(entries))
+                for a in range(0, len(order), step):
+                    trainer.learn(stretches[order[a : a + step]])
                 seen += np.bincount(entries, minlength=n + 1)
                 seen[n] += len(offsets) - 1
         if not seen.any():
@@ -357,7 +425,8 @@ def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", tex
                 at, own = words.find(digests)
                 entry = np.where(own, words.entries[at], 0) if len(words.entries) else np.zeros(len(digests), np.int64)
                 weight = np.where(own, np.log10(words.counts[at] + 0.1), 0.0) if len(words.entries) else np.zeros(len(digests))
-                chance = model.log_probabilities(contexts(entry, offsets, len(words.shares)), entry) / np.log(10)
+                running, places = running_text(entry, offsets, len(words.shares))
+                chance = model.log_shares(model.predict(running[:-1])[places - CONTEXT], entry) / np.log(10)
                 sums = lambda v: np.add.reduceat(v, offsets[:-1])
                 part = slice(first, first + len(offsets) - 1)
                 for k, v in (("n_tokens", np.ones(len(own))), ("n_known", own), ("weights", weight), ("tail_weights", weight * (entry == 0)), ("model", chance - np.log10(words.tail_mass) * (entry == 0))):

@@ -5,7 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import toxicity
-from ledgerline.llm.language_model import LogBilinear, Trainer, build_vocabulary, score_texts, start_model
+from ledgerline.llm.language_model import (
+    CONTEXT,
+    LogBilinear,
+    Trainer,
+    Vocabulary,
+    build_vocabulary,
+    running_text,
+    score_texts,
+    start_model,
+    text_stretches,
+)
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -126,6 +136,41 @@ def test_training_tells_words_from_noise(monkeypatch):
         assert getattr(model, name) == pytest.approx(getattr(start, name) - step, abs=1e-4)
 
 
+def test_training_looks_up_each_context_vector_once_a_step(monkeypatch):
+    rng = np.random.default_rng(9)
+    offsets = np.array([0, 1, 30, 31, 400])
+    words = rng.integers(0, 50, 400)
+    running, places = running_text(words, offsets, 50)
+    before = [[words[p - k] if p - k >= first else 50 for k in range(1, CONTEXT + 1)] for first, end in zip(offsets, offsets[1:]) for p in range(first, end)]
+    model = start_model(rng.dirichlet(np.ones(50)))
+    model.distance[:] = rng.standard_normal(model.distance.shape)
+    expected = sum(model.context[np.array(before)[:, k]] * model.distance[k] for k in range(CONTEXT))
+    assert model.predict(running[:-1])[places - CONTEXT] == pytest.approx(expected, abs=1e-5)
+
+    # Every word is learned once, from its own context, and each part of a step's gradient reaches the right vector.
+    trainer, learned, start = Trainer(model.copy()), [], model.copy()
+    contrast = lambda vectors, bias, low, high, predicted, own: learned.append(predicted) or np.full_like(predicted, float(vectors == "group_target"))
+    monkeypatch.setattr(trainer, "_contrast", contrast)
+    stretches = text_stretches(running, 50)
+    assert stretches.size < 1.5 * len(running)
+    trainer.learn(stretches)
+    assert np.sort(learned[0], axis=0) == pytest.approx(np.sort(expected, axis=0), abs=1e-5)
+    slope = np.zeros_like(start.context)
+    for k in range(CONTEXT):
+        np.add.at(slope, np.array(before)[:, k], start.distance[k])
+    assert trainer.model.context == pytest.approx(start.context - trainer.rate * slope / np.sqrt(1 + slope**2), abs=1e-4)
+
+
+def test_words_are_found_by_digest():
+    rng = np.random.default_rng(10)
+    digests = np.unique(np.r_[rng.integers(0, 2**64, 3000, np.uint64), np.uint64([0, 5, 2**64 - 1])])
+    for first in (0, 1):
+        vocabulary = Vocabulary(digests[first::2], *[np.zeros(0)] * 3, 0, 0, 0.0)
+        at, own = vocabulary.find(digests)
+        assert own.tolist() == [k % 2 == first for k in range(len(digests))]
+        assert at[own].tolist() == list(range(len(digests[first::2])))
+
+
 def test_noise_follows_the_shares():
     shares = np.array([0.5, 0.3, 0.15, 0.05])
     trainer = Trainer(start_model(np.array([0.5, 0.5])), noise=40)
